@@ -11,3 +11,14 @@ operators that work the same on tables and on streams:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Ship this package's functions (pandas UDFs, foreachBatch handlers) by value, so Python
+    # workers run them even where the package is not installed.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass

@@ -47,16 +47,12 @@ def with_rule_score(df: DataFrame, weights=None, block: float = settings.BLOCK_T
     )
 
 
-def model_inputs(df: DataFrame) -> DataFrame:
-    """Model features as doubles, flags 0/1 with null as 0, in model order."""
-    cols = {}
-    for name in MODEL_FEATURES:
-        c = F.col(name)
-        if name.startswith("is_"):
-            cols[name] = F.coalesce(c.cast("double"), F.lit(0.0))
-        else:
-            cols[name] = F.coalesce(c.cast("double"), F.lit(0.0))
-    return df.withColumns(cols)
+def model_inputs(df: DataFrame, prefix: str = "_f_") -> tuple[DataFrame, list[str]]:
+    """Model features as extra double columns (``prefix`` + name), flags 0/1 with null as 0,
+    in model order; returns the frame and the input column names."""
+    names = [prefix + n for n in MODEL_FEATURES]
+    cols = {prefix + n: F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in MODEL_FEATURES}
+    return df.withColumns(cols), names
 
 
 def summary(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
