@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cardlane.sources.sinks import replace_partitions
@@ -29,7 +30,10 @@ def read_batches(spark: SparkSession, path: str, schema=None, before: int | None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path)
+    try:
+        df = reader.parquet(path)
+    except AnalysisException:
+        return None  # the folder exists but no batch has written rows yet
     if before is not None:
         df = df.filter(F.col(LOAD_ID) < F.lit(int(before)))
     return df
