@@ -142,11 +142,8 @@ def _decode_udf(bodies: pd.Series) -> pd.DataFrame:
     for b in bodies:
         row = decode_record(bytes(b)) if b is not None else None
         out.append({"decoded": True, **row} if row else {"decoded": False})
-    frame = pd.DataFrame(out, columns=[f.name for f in DECODED_SCHEMA.fields])
-    frame["amount_cents"] = frame["amount_cents"].astype("Int64")
-    frame["decoded"] = frame["decoded"].astype(bool)
-    frame["is_international"] = frame["is_international"].astype("boolean")
-    return frame
+    names = [f.name for f in DECODED_SCHEMA.fields]
+    return pd.DataFrame({n: pd.Series([r.get(n) for r in out], dtype=object) for n in names})
 
 
 def header(schema_id: int = settings.AVRO_SCHEMA_ID) -> Column:
