@@ -68,6 +68,17 @@ def parse_event(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     return F.from_json(text, schema)
 
 
+def evaluate_once(expensive: Column) -> Column:
+    """Pin an expensive expression (a JSON parse) to the projection that computes it.
+
+    The optimizer copies a projected expression into any filter it pushes below that
+    projection, so a filter on parsed fields would parse every payload again (and before any
+    repartition that spreads the work). A nondeterministic guard that is always true keeps
+    filters above the projection, so each payload is parsed once.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), expensive)
+
+
 def utf8_text(binary: Column) -> Column:
     """Binary payload read as UTF-8 text."""
     return binary.cast("string")

@@ -27,7 +27,7 @@ def parsed_v2(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(
         "partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
         ev.utf8_text(F.col("key")).alias("kafka_key"),
-        ev.parse_event(ev.utf8_text(F.col("value")), ev.EVENT_SCHEMA_V2).alias("data"),
+        ev.evaluate_once(ev.parse_event(ev.utf8_text(F.col("value")), ev.EVENT_SCHEMA_V2)).alias("data"),
     ).select("partition", "offset", "kafka_timestamp", "kafka_key", "data.*")
 
 

@@ -30,7 +30,7 @@ def parse_envelopes(envelopes: DataFrame, schema=ev.EVENT_SCHEMA) -> DataFrame:
         F.col("offset"),
         F.col("timestamp").alias("kafka_timestamp"),
         ev.utf8_text(F.col("key")).alias("kafka_key"),
-        ev.parse_event(ev.utf8_text(F.col("value")), schema).alias("data"),
+        ev.evaluate_once(ev.parse_event(ev.utf8_text(F.col("value")), schema)).alias("data"),
     )
 
 

@@ -52,7 +52,7 @@ def explode_files(versions: DataFrame) -> DataFrame:
     Unparseable files yield one row with null ``r`` and ``parsed`` false; empty arrays yield none.
     """
     with_records = versions.select(
-        F.col("path").alias("source_file"), "landed_at", parsed_records(F.col("body")).alias("records")
+        F.col("path").alias("source_file"), "landed_at", ev.evaluate_once(parsed_records(F.col("body"))).alias("records")
     )
     parsed = with_records.filter(F.col("records").isNotNull()).select(
         "source_file", "landed_at", F.lit(True).alias("parsed"), F.posexplode("records").alias("pos", "r")

@@ -16,13 +16,22 @@ def read(spark: SparkSession, folder: str, name: str, columns: list[str] | None
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores (a few large files)
+    round-robin over all cores before CPU-heavy parsing. Inputs already split at least that
+    finely (the normal case for large tables) are returned unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Archived broker messages: key, value, topic, partition, offset, timestamp."""
-    return read(spark, folder, "envelopes", ENVELOPE_COLUMNS)
+    return spread(read(spark, folder, "envelopes", ENVELOPE_COLUMNS))
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read(spark, folder, "landing_files", ["path", "landed_at", "body"])
+    """Landing-file notifications: path, landed_at and the whole body."""
+    return spread(read(spark, folder, "landing_files", ["path", "landed_at", "body"]))
 
 
 def clean_country(col):
