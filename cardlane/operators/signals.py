@@ -37,10 +37,12 @@ NO_ACCOUNT_SPREAD = 4096
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast a dimension only after checking that it holds at most ``max_rows`` rows;
     beyond that it is joined by shuffle (adaptive execution may still pick broadcast from
-    measured sizes)."""
+    measured sizes). ``max_rows=None`` means the caller already decided."""
+    if max_rows is None:
+        return dim
     return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
 
 
@@ -55,7 +57,7 @@ def with_signals(
     hot_threshold: int = DEFAULT_HOT_THRESHOLD,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     velocity_seconds: int = settings.VELOCITY_WINDOW_SECONDS,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add the signal columns to ``rows`` (which need transaction_id, account_id_token,
     event_ts, merchant_id, amount_cents and metadata as JSON text; other columns are kept).

@@ -154,7 +154,7 @@ def _usd(col: str = "amount_dollars"):
 def monthly_compliance(spark: SparkSession, folder: str, key=None) -> DataFrame:
     """Per calendar month: transactions, distinct cardholders, US-dollar volume, dispute rate."""
     prepare(spark)
-    fct = write_fct(spark, folder, job_dir(spark, "monthly_compliance"), key)
+    fct = fct_frame(spark, folder, job_dir(spark, "monthly_compliance"), key)
     month = F.trunc(F.to_date(F.col("event_ts")), "month").alias("event_month")
     holder = F.when(F.col("account_id_token") != "", F.col("account_id_token"))
     chargeback = F.upper(F.trim(F.col("event_type"))) == "CHARGEBACK"
@@ -173,7 +173,7 @@ def monthly_compliance(spark: SparkSession, folder: str, key=None) -> DataFrame:
 def executive_kpis(spark: SparkSession, folder: str, key=None) -> DataFrame:
     """Per event date: transactions, active accounts, US-dollar volume, average ticket, block rate."""
     prepare(spark)
-    fct = write_fct(spark, folder, job_dir(spark, "executive_kpis"), key)
+    fct = fct_frame(spark, folder, job_dir(spark, "executive_kpis"), key)
     holder = F.when(F.col("account_id_token") != "", F.col("account_id_token"))
     agg = fct.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -198,7 +198,7 @@ def monthly_cardholders_approx(spark: SparkSession, folder: str, rsd: float = 0.
     cost does not depend on how many cardholders there are; ``rsd`` is its relative error.
     """
     prepare(spark)
-    fct = write_fct(spark, folder, job_dir(spark, "monthly_cardholders_approx"), key)
+    fct = fct_frame(spark, folder, job_dir(spark, "monthly_cardholders_approx"), key)
     month = F.trunc(F.to_date(F.col("event_ts")), "month").alias("event_month")
     holder = F.when(F.col("account_id_token") != "", F.col("account_id_token"))
     return fct.groupBy(month).agg(

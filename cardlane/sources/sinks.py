@@ -25,19 +25,15 @@ def job_key(key: str | bytes | None = None) -> tuple[str | bytes, bool]:
     return settings.PUBLIC_TEST_KEY, True
 
 
-def write_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
-    cluster_by: str = "transaction_id",
-) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write a Parquet table, optionally partitioned (for example by event_date).
 
-    Before a partitioned write the rows are range-partitioned on the partition columns and
-    then ``cluster_by``, so each task writes a contiguous run of dates (few files per date)
-    while a very large date is still split over several tasks by the second key.
+    A partitioned write is rebalanced on its partition columns first: rows of one date go to
+    the same tasks (few files per date), and adaptive execution splits a very large date over
+    several tasks and merges small ones, without a sampling pass over the input.
     """
     if partition_by:
-        keys = [*partition_by, *([cluster_by] if cluster_by in df.columns else [])]
-        df = df.repartitionByRange(*keys)
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -48,10 +44,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     """Overwrite exactly the partitions present in ``df``; others stay untouched.
 
     This is what makes a retried write idempotent: rerunning it rewrites the same partitions.
-    Rows are hashed on the partition columns first, so each partition is written by one task
-    (callers pass bounded inputs such as a micro-batch capped by the trigger).
+    Rows are rebalanced on the partition columns first, so each partition is written by few
+    tasks.
     """
-    df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def as_messages(df: DataFrame, key_col: str, topic: str) -> DataFrame:
