@@ -107,7 +107,8 @@ def retention(
         .agg(F.count(F.lit(1)).alias("row_count"))
         .withColumn("expired", F.col("event_date") <= F.lit(horizon))
     )
-    report = report.persist()
+    sinks.write_table(report, f"{out}/retention_report")
+    report = spark.read.parquet(f"{out}/retention_report").select("event_date", "row_count", "expired")
     expired = [r.event_date for r in report.filter("expired").select("event_date").collect()]
     _drop_partitions(spark, path, "event_date", expired)
     return report

@@ -98,3 +98,19 @@ def test_countries_from_current_versions(spark):
     out = {r.transaction_id: (r.card_country, r.merchant_country) for r in signals.with_signals(
         rows, current_accounts(accounts), current_merchants(merchants)).collect()}
     assert out == {"x": ("FR", "DE"), "y": (None, None)}
+
+
+def test_staged_table_matches_brute_force(spark, data_dir):
+    import os
+
+    from cardlane.plans import fraud, staging
+
+    folder = os.path.join(data_dir, "odd")
+    stg = staging.stg_transactions(spark, folder)
+    rows = [
+        (r.transaction_id, r.account_id_token, r.event_ts, r.merchant_id, r.amount_cents,
+         json.loads(r.metadata).get("device_fingerprint") if r.metadata else None)
+        for r in stg.collect()
+    ]
+    got = collect(fraud.int_transaction_signals(spark, folder))
+    assert got == brute_force(rows)
