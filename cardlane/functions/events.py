@@ -105,7 +105,7 @@ def normalize_currency(col: Column) -> Column:
     return F.upper(F.trim(col))
 
 
-def _literal_map(mapping: dict) -> Column:
+def literal_map(mapping: dict) -> Column:
     items = []
     for k, v in mapping.items():
         items += [F.lit(k), F.lit(v)]
@@ -114,7 +114,7 @@ def _literal_map(mapping: dict) -> Column:
 
 def mcc_category(code: Column, categories: dict[str, str] | None = None) -> Column:
     """Exact-match category of a merchant category code; unknown or null gives OTHER."""
-    m = _literal_map(categories or settings.MCC_CATEGORIES)
+    m = literal_map(categories or settings.MCC_CATEGORIES)
     return F.coalesce(F.when(code.isNotNull(), F.try_element_at(m, code)), F.lit(settings.DEFAULT_CATEGORY))
 
 

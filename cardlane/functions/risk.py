@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardlane import settings
-from cardlane.functions.events import _literal_map
+from cardlane.functions.events import literal_map
 
 
 def high_risk_amount(cents: Column, threshold: int = settings.HIGH_RISK_AMOUNT_CENTS) -> Column:
@@ -28,7 +28,7 @@ def night(hour: Column) -> Column:
 
 
 def category_risk(category: Column, risks: dict[str, float] | None = None) -> Column:
-    m = _literal_map(risks or settings.CATEGORY_RISK)
+    m = literal_map(risks or settings.CATEGORY_RISK)
     return F.coalesce(F.when(category.isNotNull(), F.try_element_at(m, category)), F.lit(settings.DEFAULT_RISK))
 
 

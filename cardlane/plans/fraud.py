@@ -79,13 +79,6 @@ def score_transactions(spark: SparkSession, folder: str, model_path: str | None
     return scored_transactions(spark, folder, out, key, model_path).select(*SCORE_COLUMNS)
 
 
-def _stored_scores(spark: SparkSession, folder: str, name: str, key=None) -> DataFrame:
-    """Scores written once and read back, so summaries and routes do not recompute them."""
-    out = job_dir(spark, name)
-    sinks.write_table(score_transactions(spark, folder, out=out, key=key), f"{out}/scores", ["event_date"], mode="overwrite")
-    return spark.read.parquet(f"{out}/scores").select(*SCORE_COLUMNS)
-
-
 def fraud_summary(spark: SparkSession, folder: str, key=None) -> DataFrame:
     """Totals blocked and sent to review, block rate and mean score over scored transactions."""
     prepare(spark)

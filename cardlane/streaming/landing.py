@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cardlane.sources import landing
 from cardlane.streaming.batches import read_batches, write_batch

@@ -4,7 +4,6 @@ import hmac
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cardlane.functions.tokens import python_token, resolve_key, token
 
