@@ -31,7 +31,7 @@ def labelled(scored: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.join(outcomes(labels), "transaction_id", "inner").withColumn("label", F.col("is_fraud").cast("double"))
 
 
-def fit(train: DataFrame, seed: int = 7, max_iter: int = 40, max_depth: int = 4) -> PipelineModel:
+def fit(train: DataFrame, seed: int = 7, max_iter: int = 20, max_depth: int = 3) -> PipelineModel:
     """Gradient-boosted trees over the seven model features."""
     prepared, inputs = model_inputs(train)
     pipeline = Pipeline(
