@@ -131,3 +131,8 @@ def metadata_json(metadata: Column) -> Column:
 def metadata_from_text(text: Column) -> Column:
     """Text holding a JSON object to a map of text; anything else is null."""
     return F.from_json(text, METADATA_TYPE)
+
+
+def metadata_variant(text: Column) -> Column:
+    """Metadata JSON text as a semi-structured VARIANT value; text that is not JSON gives null."""
+    return F.try_parse_json(text)

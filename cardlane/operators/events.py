@@ -54,20 +54,25 @@ def iso_utc(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def with_event_defaults(rows: DataFrame) -> DataFrame:
-    """Replace null fields by the event defaults; a missing event time becomes the broker time."""
+def complete_events(events: DataFrame, now: Column | None = None, new_ids: bool = True) -> DataFrame:
+    """Complete partial event records before publishing: a random UUID where the id is
+    missing (when ``new_ids``), the clock ``now`` (default: the current time) as ISO-8601 UTC
+    where the event time is missing, and the event defaults for the other optional fields.
+    Passing ``now`` and ``new_ids=False`` makes the result repeatable."""
+    clock = iso_utc(now if now is not None else F.current_timestamp())
     d = settings.EVENT_DEFAULTS
-    return rows.withColumns(
-        {
-            "currency": F.coalesce("currency", F.lit(d["currency"])),
-            "merchant_category_code": F.coalesce("merchant_category_code", F.lit(d["merchant_category_code"])),
-            "event_type": F.coalesce("event_type", F.lit(d["event_type"])),
-            "card_last_four": F.coalesce("card_last_four", F.lit(d["card_last_four"])),
-            "is_international": F.coalesce("is_international", F.lit(d["is_international"])),
-            "metadata": F.coalesce("metadata", F.create_map().cast(ev.METADATA_TYPE)),
-            "event_timestamp": F.coalesce("event_timestamp", iso_utc(F.col("kafka_timestamp"))),
-        }
-    )
+    filled = {
+        "currency": F.coalesce("currency", F.lit(d["currency"])),
+        "merchant_category_code": F.coalesce("merchant_category_code", F.lit(d["merchant_category_code"])),
+        "event_type": F.coalesce("event_type", F.lit(d["event_type"])),
+        "card_last_four": F.coalesce("card_last_four", F.lit(d["card_last_four"])),
+        "is_international": F.coalesce("is_international", F.lit(d["is_international"])),
+        "metadata": F.coalesce("metadata", F.create_map().cast(ev.METADATA_TYPE)),
+        "event_timestamp": F.coalesce("event_timestamp", clock),
+    }
+    if new_ids:
+        filled["transaction_id"] = F.coalesce("transaction_id", F.expr("uuid()"))
+    return events.withColumns(filled)
 
 
 def publishable(envelopes: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def publishable(envelopes: DataFrame) -> DataFrame:
     ``violations``: the contract fields each event breaks (empty when it may be published)."""
     rows = parsed_v2(envelopes).filter(F.col("transaction_id").isNotNull())
     rows = keep_first(rows, "transaction_id", ["partition", "offset"])
-    rows = with_event_defaults(rows)
+    rows = complete_events(rows, now=F.col("kafka_timestamp"), new_ids=False)
     checks = [F.when(~check(F.col(name)), F.lit(name)) for name, check in PUBLISH_CONTRACT.items()]
     return rows.withColumn("violations", F.array_compact(F.array(*checks)))
 

@@ -104,3 +104,35 @@ def test_avro_rejects_bad_bytes(spark):
     )
     got = {r.offset: (r.schema_id, r.decoded, r.transaction_id) for r in avro.decode(env).collect()}
     assert got == {1: (102, True, "t"), 2: (102, False, None), 3: (102, False, None), 4: (102, False, None)}
+
+
+def test_complete_events(spark):
+    import datetime as dt
+    import re
+
+    from cardlane.functions import events as evf
+
+    rows = spark.createDataFrame(
+        [(None, "ACC-1", 5, None, "MER-1", None, None, None, None, None, None)],
+        evf.EVENT_SCHEMA,
+    )
+    now = F.lit(dt.datetime(2026, 2, 1, 12, 0, 0, 5))
+    out = events.complete_events(rows, now=now).first()
+    assert re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", out.transaction_id)
+    assert out.event_timestamp == "2026-02-01T12:00:00.000005"
+    assert (out.currency, out.merchant_category_code, out.event_type, out.card_last_four, out.is_international, out.metadata) == (
+        "USD", "5411", "AUTHORIZATION", "0000", False, {}
+    )
+    ids = events.complete_events(spark.createDataFrame([(None,)] * 10, "transaction_id string").withColumns(
+        {c: F.lit(None) for c in ["currency", "merchant_category_code", "event_type", "card_last_four", "is_international", "metadata", "event_timestamp"]}
+    ).withColumn("metadata", F.lit(None).cast("map<string,string>")).withColumn("is_international", F.lit(None).cast("boolean"))
+      .withColumn("event_timestamp", F.lit(None).cast("string")), now=now)
+    assert ids.select("transaction_id").distinct().count() == 10
+
+
+def test_metadata_variant(spark):
+    from cardlane.functions import events as evf
+
+    df = spark.createDataFrame([('{"a": "1", "b": {"c": 2}}',), ("not json",), (None,)], "m string")
+    out = df.select(F.to_json(evf.metadata_variant(F.col("m"))).alias("j")).collect()
+    assert json.loads(out[0].j) == {"a": "1", "b": {"c": 2}} and out[1].j is None and out[2].j is None
