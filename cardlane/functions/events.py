@@ -79,6 +79,16 @@ def evaluate_once(expensive: Column) -> Column:
     return F.when(F.spark_partition_id() >= F.lit(0), expensive)
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete JSON object.
+
+    ``from_json`` keeps the fields parsed before a break inside a nested object (its partial
+    results), so a payload cut off inside ``metadata`` would still show its id; this check
+    reads the whole document and fails on any truncation.
+    """
+    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
 def utf8_text(binary: Column) -> Column:
     """Binary payload read as UTF-8 text."""
     return binary.cast("string")

@@ -23,11 +23,14 @@ PUBLISH_CONTRACT = {
 
 
 def parsed_v2(envelopes: DataFrame) -> DataFrame:
-    """Coordinates, broker time, key text and the payload under the newer event version."""
+    """Coordinates, broker time, key text and the payload under the newer event version;
+    fields are null unless the payload is one complete JSON object."""
+    text = ev.utf8_text(F.col("value"))
+    parsed = ev.evaluate_once(F.when(ev.is_json_object(text), ev.parse_event(text, ev.EVENT_SCHEMA_V2)))
     return envelopes.select(
         "partition", "offset", F.col("timestamp").alias("kafka_timestamp"),
         ev.utf8_text(F.col("key")).alias("kafka_key"),
-        ev.evaluate_once(ev.parse_event(ev.utf8_text(F.col("value")), ev.EVENT_SCHEMA_V2)).alias("data"),
+        parsed.alias("data"),
     ).select("partition", "offset", "kafka_timestamp", "kafka_key", "data.*")
 
 

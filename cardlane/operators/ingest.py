@@ -24,13 +24,16 @@ DLQ_COLUMNS = ["kafka_key_token", "kafka_timestamp", "dlq_reason", "partition",
 
 
 def parse_envelopes(envelopes: DataFrame, schema=ev.EVENT_SCHEMA) -> DataFrame:
-    """Coordinates, broker time, the key as text and the parsed payload struct ``data``."""
+    """Coordinates, broker time, the key as text, the parsed payload struct ``data`` and
+    ``well_formed`` (the payload is one complete JSON object)."""
+    text = ev.utf8_text(F.col("value"))
     return envelopes.select(
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("kafka_timestamp"),
         ev.utf8_text(F.col("key")).alias("kafka_key"),
-        ev.evaluate_once(ev.parse_event(ev.utf8_text(F.col("value")), schema)).alias("data"),
+        ev.evaluate_once(ev.parse_event(text, schema)).alias("data"),
+        ev.evaluate_once(ev.is_json_object(text)).alias("well_formed"),
     )
 
 
@@ -77,11 +80,12 @@ def classify(
 
     Columns: the raw-table columns, ``partition``, ``offset``, ``kafka_timestamp``, ``kafka_key``
     (raw key text; never written), ``is_valid``, ``is_conforming`` and ``dlq_reason`` (null for
-    conforming rows). Valid means the payload parsed with a non-null ``transaction_id``.
+    conforming rows). Valid means the payload is one complete JSON object with a non-null
+    ``transaction_id``.
     """
     parsed = parse_envelopes(envelopes)
-    flat = parsed.select("partition", "offset", "kafka_timestamp", "kafka_key", "data.*")
-    valid = F.col("transaction_id").isNotNull()
+    flat = parsed.select("partition", "offset", "kafka_timestamp", "kafka_key", "well_formed", "data.*")
+    valid = F.col("transaction_id").isNotNull() & F.col("well_formed")
     enriched = flat.select(
         "partition",
         "offset",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,3 +79,35 @@ def dlq_rate(spark: SparkSession, folder: str, key=None) -> DataFrame:
         rate.alias("dlq_rate_pct"),
         (rate > F.lit(settings.DLQ_RATE_TARGET_PCT)).alias("breach"),
     )
+
+
+def _sql(name: str) -> str:
+    with open(os.path.join(os.path.dirname(__file__), name)) as f:
+        return f.read()
+
+
+# Message routing in DuckDB SQL (a WITH clause ending in ``routed``), shared by the checks below.
+ROUTING_SQL = _sql("routing.sql")
+
+# Daily dead-letter rate in DuckDB SQL over the envelopes table.
+DLQ_RATE_SQL = ROUTING_SQL + """
+SELECT CAST(kafka_timestamp AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS messages,
+       count(*) FILTER (WHERE NOT is_conforming) AS dead_letters,
+       count(*) FILTER (WHERE NOT is_valid) AS parse_failures,
+       100.0::DOUBLE * count(*) FILTER (WHERE NOT is_conforming) / count(*) AS dlq_rate_pct,
+       100.0::DOUBLE * count(*) FILTER (WHERE NOT is_conforming) / count(*) > 0.01 AS breach
+FROM routed
+GROUP BY 1
+"""
+
+# Batch ingest audit in DuckDB SQL over the envelopes table.
+DEDUP_AUDIT_SQL = ROUTING_SQL + """
+SELECT count(*) AS messages,
+       count(*) FILTER (WHERE NOT is_valid) AS parse_failures,
+       count(*) FILTER (WHERE is_valid AND NOT is_conforming) AS constraint_violations,
+       count(*) FILTER (WHERE is_conforming) AS conforming,
+       count(DISTINCT transaction_id) FILTER (WHERE is_conforming) AS rows_kept,
+       count(*) FILTER (WHERE is_conforming) - count(DISTINCT transaction_id) FILTER (WHERE is_conforming) AS duplicates_dropped
+FROM routed
+"""

@@ -40,15 +40,16 @@ def test_payload_routes(spark):
         None,                                                              # null -> dead
         b"\x00\x00\x00\x00e\x02ab",                                        # framed binary -> dead
         event(),                                                           # conforming
+        event()[:-25],                                                     # cut inside metadata -> dead
     ]
     out = classify(spark, payloads).orderBy("offset").collect()
     reasons = [r.dlq_reason for r in out]
     assert reasons == [
         "CONSTRAINT_VIOLATION", "CONSTRAINT_VIOLATION", None, "PARSE_FAILURE", "PARSE_FAILURE",
-        "PARSE_FAILURE", "PARSE_FAILURE", "PARSE_FAILURE", "PARSE_FAILURE", None,
+        "PARSE_FAILURE", "PARSE_FAILURE", "PARSE_FAILURE", "PARSE_FAILURE", None, "PARSE_FAILURE",
     ]
     assert out[2].transaction_id == "7"
-    last = out[-1]
+    last = out[-2]
     assert last.currency == "USD" and last.account_id == "[TOKENIZED]"
     assert last.is_international is False and last.is_high_value is False
     assert str(last.amount_dollars) == "12.50"
