@@ -83,7 +83,7 @@ def reference_rows(folder):
     }
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
 def test_backfill_matches_reference(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
     got = {
