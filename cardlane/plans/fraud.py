@@ -64,7 +64,19 @@ def score(
     return scoring.with_rule_score(featured)
 
 
-def scored_transactions(spark: SparkSession, folder: str, out: str, key=None, model_path: str | None = None) -> DataFrame:
+MODEL_PATH_CONF = "spark.cardlane.fraudModelPath"
+
+
+def configured_model(spark: SparkSession, model_path: str | None = None) -> str | None:
+    """The model to score with: the argument, else the session setting
+    ``spark.cardlane.fraudModelPath``, else none (rules)."""
+    return model_path or spark.conf.get(MODEL_PATH_CONF, None) or None
+
+
+def scored_transactions(
+    spark: SparkSession, folder: str, out: str, key=None, model_path: str | None = None, rules_only: bool = False
+) -> DataFrame:
+    model_path = None if rules_only else configured_model(spark, model_path)
     raw = write_raw(spark, folder, out, key)
     accounts, merchants = dimensions(spark, folder)
     with_hist = signals.with_signals(raw, accounts, merchants)

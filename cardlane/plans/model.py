@@ -17,7 +17,8 @@ HOLDOUT_FROM = "2026-01-15 00:00:00"
 def _scores(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
     """Rule scores written once under ``out`` and read back."""
     path = f"{out}/scores"
-    sinks.write_table(scored_transactions(spark, folder, out, key).select(*SCORE_COLUMNS), path, ["event_date"], mode="overwrite")
+    scored = scored_transactions(spark, folder, out, key, rules_only=True).select(*SCORE_COLUMNS)
+    sinks.write_table(scored, path, ["event_date"], mode="overwrite")
     return spark.read.parquet(path).select(*SCORE_COLUMNS)
 
 

@@ -61,3 +61,17 @@ def test_single_class_gives_no_auc(spark):
     data = fraud_model.labelled(featured.drop("is_fraud"), labels)
     model = fraud_model.fit(featured_rows(spark, 100).withColumn("label", F.col("is_fraud").cast("double")), max_iter=3)
     assert fraud_model.auc(model, data) is None
+
+
+def test_model_named_in_configuration(spark):
+    from cardlane.plans.fraud import MODEL_PATH_CONF, configured_model
+
+    assert configured_model(spark, "/explicit") == "/explicit"
+    spark.conf.set(MODEL_PATH_CONF, "/from/settings")
+    try:
+        assert configured_model(spark) == "/from/settings"
+        df = featured_rows(spark, 10).drop("is_fraud")
+        assert {r.fraud_model_version for r in score(df, configured_model(spark)).collect()} == {"rule_based_v1"}
+    finally:
+        spark.conf.unset(MODEL_PATH_CONF)
+    assert configured_model(spark) is None
