@@ -1,4 +1,4 @@
-"""The transaction event contract and the column functions that read and enrich it."""
+"""The transaction event schema and the column functions that read and enrich it."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ from cardlane.functions.tokens import card_token
 from cardlane.operators.ingest import keep_first
 
 EVOLVED_COLUMNS = ["partition", "offset", *ev.EVENT_FIELDS, "schema_version", "wallet_type"]
-PUBLISH_CONTRACT = {
+PUBLISH_REQUIRED = {
     "account_id": lambda c: c.isNotNull() & (c != F.lit("")),
     "merchant_id": lambda c: c.isNotNull() & (c != F.lit("")),
     "amount_cents": lambda c: c.isNotNull(),
@@ -80,16 +80,16 @@ def complete_events(events: DataFrame, now: Column | None = None, new_ids: bool
 
 def publishable(envelopes: DataFrame) -> DataFrame:
     """Valid messages, one per transaction id (lowest partition, offset), defaults filled, with
-    ``violations``: the contract fields each event breaks (empty when it may be published)."""
+    ``violations``: the required fields each event lacks (empty when it may be published)."""
     rows = parsed_v2(envelopes).filter(F.col("transaction_id").isNotNull())
     rows = keep_first(rows, "transaction_id", ["partition", "offset"])
     rows = complete_events(rows, now=F.col("kafka_timestamp"), new_ids=False)
-    checks = [F.when(~check(F.col(name)), F.lit(name)) for name, check in PUBLISH_CONTRACT.items()]
+    checks = [F.when(~check(F.col(name)), F.lit(name)) for name, check in PUBLISH_REQUIRED.items()]
     return rows.withColumn("violations", F.array_compact(F.array(*checks)))
 
 
 def publish_messages(events: DataFrame) -> DataFrame:
-    """Events meeting the contract as messages keyed by account id: canonical JSON of the 11 fields."""
+    """Events with every required field as messages keyed by account id: canonical JSON of the 11 fields."""
     ok = events.filter(F.size("violations") == 0)
     return ok.select(
         "partition", "offset", F.col("account_id").alias("key"),

@@ -27,7 +27,7 @@ def tokenize_card(spark: SparkSession, folder: str, key=None) -> DataFrame:
 def publish_events(spark: SparkSession, folder: str, out: str | None = None, kafka_options: dict | None = None) -> DataFrame:
     """Republish valid events as canonical JSON keyed by account id, with defaults filled.
 
-    Events breaking the contract go to a reject table with the fields they break; an audit
+    Events missing a required field go to a reject table naming those fields; an audit
     row counts published and rejected events. Messages are keyed by account id so the broker
     keeps each account's order.
     """

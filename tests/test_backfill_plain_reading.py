@@ -56,7 +56,7 @@ def event_ts(text):
     return ts
 
 
-def reference_rows(folder):
+def plain_rows(folder):
     table = pq.read_table(os.path.join(folder, "envelopes.parquet"), columns=["value", "partition", "offset"]).to_pylist()
     best = {}
     for m in table:
@@ -84,14 +84,14 @@ def reference_rows(folder):
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
-def test_backfill_matches_reference(spark, data_dir, name):
+def test_backfill_matches_plain_reading(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
     got = {
         r.transaction_id: (r.account_id_token, r.amount_cents, r.currency, r.merchant_id, r.event_type, r.event_ts,
                            r.kafka_partition, r.kafka_offset, r.is_international)
         for r in ingest.raw_backfill(spark, folder).collect()
     }
-    want = reference_rows(folder)
+    want = plain_rows(folder)
     assert set(got) == set(want)
     diffs = [t for t in want if got[t] != want[t]]
     assert not diffs, [(t, got[t], want[t]) for t in diffs[:5]]

@@ -18,7 +18,7 @@ def ev(**over):
     return json.dumps(base)
 
 
-def test_publish_defaults_and_contract(spark):
+def test_publish_defaults_and_required_fields(spark):
     env = envelope_rows(spark, [
         ("k", ev(transaction_id="a"), 0, 1, T0),
         ("k", ev(transaction_id="a", amount_cents=99), 0, 2, T0),

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardlane.plans import staging
-from tests.test_backfill_reference import LIMITS, as_text, event_ts
+from tests.test_backfill_plain_reading import LIMITS, as_text, event_ts
 
 TEXT = ["transaction_id", "account_id_token", "currency", "merchant_id", "merchant_category_code", "event_type",
         "event_timestamp", "card_last_four"]
@@ -45,7 +45,7 @@ def amount(v):
     return None
 
 
-def reference(folder):
+def plain_rows(folder):
     files = pq.read_table(os.path.join(folder, "landing_files.parquet")).to_pylist()
     seen, out = set(), {}
     for f in files:
@@ -69,12 +69,12 @@ def reference(folder):
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_landing_matches_reference(spark, data_dir, name):
+def test_landing_matches_plain_reading(spark, data_dir, name):
     folder = os.path.join(data_dir, name)
     got = {
         (r.source_file, r.landed_at, r.file_row_number): (r.transaction_id, r.amount_cents, r.currency, r.event_ts)
         for r in staging.landing_auto_ingest(spark, folder).collect()
     }
-    want = reference(folder)
+    want = plain_rows(folder)
     assert set(got) == set(want)
     assert [k for k in want if got[k] != want[k]] == []

@@ -18,7 +18,7 @@ def rows_frame(spark, rows):
 
 
 def brute_force(rows, velocity=300):
-    """Reference signals computed row by row in plain Python."""
+    """Signals computed row by row in plain Python."""
     out = {}
     by_acct = {}
     for r in rows:
