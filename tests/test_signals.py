@@ -114,3 +114,43 @@ def test_staged_table_matches_brute_force(spark, data_dir):
     ]
     got = collect(fraud.int_transaction_signals(spark, folder))
     assert got == brute_force(rows)
+
+
+class _State:
+    """In-memory stand-in for a streaming group state."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_keyed_state_history_over_batches_matches_brute_force():
+    import pandas as pd
+
+    from cardlane.streaming.history import account_history
+
+    rows = sorted((r for r in sample_rows(120, seed=21) if r[1] == "hot"), key=lambda r: (r[2], r[0]))
+    state, got = _State(), {}
+    for part in (rows[:40], rows[40:41], rows[41:]):
+        pdf = pd.DataFrame({
+            "transaction_id": [r[0] for r in part], "account_id_token": "hot",
+            "event_ts": pd.to_datetime([r[2] for r in part]), "event_date": [r[2].date() for r in part],
+            "merchant_id": [r[3] for r in part], "amount_cents": [r[4] for r in part], "mcc_category": "OTHER",
+            "metadata": [json.dumps({"device_fingerprint": r[5]}) if r[5] is not None else None for r in part],
+            "kafka_partition": 0, "kafka_offset": range(len(part)),
+        })
+        for out in account_history(("hot",), iter([pdf]), state):
+            for r in out.itertuples():
+                prev = None if r.previous_txn_timestamp is None or pd.isna(r.previous_txn_timestamp) else pd.Timestamp(r.previous_txn_timestamp).to_pydatetime()
+                got[r.transaction_id] = (prev, bool(r.is_new_merchant), int(r.velocity_5min), int(r.velocity_amount_5min), bool(r.device_fingerprint_changed))
+    assert got == brute_force(rows)
