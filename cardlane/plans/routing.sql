@@ -2,7 +2,7 @@
 -- read as UTF-8 JSON (one object; exact, case-sensitive names; mistyped fields null), valid
 -- when transaction_id is present, conforming when the raw table's rules hold.
 WITH raw AS (
-    SELECT "partition", "offset", "timestamp" AS kafka_timestamp, TRY(decode(value)) AS t
+    SELECT "partition", "offset", "timestamp" AS kafka_timestamp, key, TRY(decode(value)) AS t
     FROM envelopes
 ), valid_json AS (
     SELECT *, CASE WHEN json_valid(t) THEN t END AS j
@@ -11,7 +11,7 @@ WITH raw AS (
     SELECT *, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o
     FROM valid_json
 ), fields AS (
-    SELECT "partition", "offset", kafka_timestamp,
+    SELECT "partition", "offset", kafka_timestamp, key,
         CASE WHEN coalesce(json_type(o, '$.transaction_id'), 'NULL') <> 'NULL'
              THEN json_extract_string(o, '$.transaction_id') END AS transaction_id,
         CASE WHEN json_type(o, '$.amount_cents') IN ('BIGINT', 'UBIGINT')
