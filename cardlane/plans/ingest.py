@@ -113,7 +113,7 @@ FROM routed
 """
 
 
-def _hmac_sql(text: str, key: str) -> str:
+def hmac_sql(text: str, key: str) -> str:
     """HMAC-SHA256 of a UTF-8 text expression as lowercase hex, in DuckDB SQL (RFC 2104 from two
     sha256 calls); the pads are derived from ``key`` here, so use it only for public keys."""
     k = key.encode("utf-8")
@@ -127,7 +127,7 @@ def _hmac_sql(text: str, key: str) -> str:
 # Dead letters in DuckDB SQL over the envelopes table, keyed by the token of the message key
 # under the public test key.
 DEAD_LETTER_QUEUE_SQL = ROUTING_SQL + f"""
-SELECT CASE WHEN key IS NULL OR octet_length(key) = 0 THEN '' ELSE {_hmac_sql("decode(key)", settings.PUBLIC_TEST_KEY)} END AS kafka_key_token,
+SELECT CASE WHEN key IS NULL OR octet_length(key) = 0 THEN '' ELSE {hmac_sql("decode(key)", settings.PUBLIC_TEST_KEY)} END AS kafka_key_token,
        kafka_timestamp AT TIME ZONE 'UTC' AS kafka_timestamp,
        CASE WHEN NOT is_valid THEN 'PARSE_FAILURE' ELSE 'CONSTRAINT_VIOLATION' END AS dlq_reason,
        "partition", "offset"

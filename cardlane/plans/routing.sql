@@ -16,6 +16,8 @@ WITH raw AS (
              THEN json_extract_string(o, '$.transaction_id') END AS transaction_id,
         CASE WHEN json_type(o, '$.amount_cents') IN ('BIGINT', 'UBIGINT')
              THEN TRY_CAST(json_extract_string(o, '$.amount_cents') AS BIGINT) END AS amount_cents,
+        CASE WHEN coalesce(json_type(o, '$.account_id'), 'NULL') <> 'NULL'
+             THEN json_extract_string(o, '$.account_id') END AS account_id,
         CASE WHEN coalesce(json_type(o, '$.currency'), 'NULL') <> 'NULL'
              THEN upper(trim(json_extract_string(o, '$.currency'), ' ')) END AS currency,
         CASE WHEN coalesce(json_type(o, '$.merchant_id'), 'NULL') <> 'NULL'

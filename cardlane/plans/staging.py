@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cardlane import settings
 from cardlane.functions.events import event_time
 from cardlane.operators import staging
-from cardlane.plans.ingest import classified_envelopes
+from cardlane.plans.ingest import ROUTING_SQL, classified_envelopes, hmac_sql
 from cardlane.session import job_dir, prepare
 from cardlane.sources import landing, sinks, tables
 from cardlane.streaming.landing import LandingLoader
@@ -154,3 +155,67 @@ def volume_anomaly(spark: SparkSession, folder: str, threshold: float = 3.0, out
     z = F.when(F.col("baseline_stddev").isNotNull() & (F.col("baseline_stddev") != 0),
                (F.col("txn_count") - F.col("baseline_mean")) / F.col("baseline_stddev"))
     return stats.withColumn("z_score", z).withColumn("is_anomaly", F.coalesce(F.abs(F.col("z_score")) >= F.lit(threshold), F.lit(False)))
+
+
+def _sql(name: str) -> str:
+    with open(os.path.join(os.path.dirname(__file__), name)) as f:
+        return f.read()
+
+
+# The staging table in DuckDB SQL (a WITH clause ending in ``stg``) over envelopes and
+# landing_files, with account tokens under the public test key.
+STAGING_SQL = ROUTING_SQL + _sql("staging.sql").replace(
+    "{account_token}", hmac_sql("account_id", settings.PUBLIC_TEST_KEY)
+)
+
+# Rows per event date of the staging table and whether the date is past the 90-day horizon.
+RETENTION_SQL = STAGING_SQL + """
+SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS row_count, CAST(event_ts AS DATE) <= DATE '2025-12-01' AS expired
+FROM stg
+GROUP BY 1
+"""
+
+# Hourly volume against the 24 preceding hours of the staging table.
+VOLUME_ANOMALY_SQL = STAGING_SQL + """
+, counts AS (
+    SELECT date_trunc('hour', event_ts) AS hour_start, count(*) AS n FROM stg GROUP BY 1
+), hours AS (
+    SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM counts
+), series AS (
+    SELECT h.hour_start, coalesce(c.n, 0) AS txn_count FROM hours h LEFT JOIN counts c USING (hour_start)
+), stats AS (
+    SELECT hour_start, txn_count,
+           avg(txn_count) OVER w AS baseline_mean,
+           stddev_samp(txn_count) OVER w AS baseline_stddev
+    FROM series
+    WINDOW w AS (ORDER BY hour_start ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+)
+SELECT hour_start, txn_count, baseline_mean, baseline_stddev,
+       CASE WHEN baseline_stddev IS NOT NULL AND baseline_stddev <> 0 THEN (txn_count - baseline_mean) / baseline_stddev END AS z_score,
+       coalesce(abs(CASE WHEN baseline_stddev IS NOT NULL AND baseline_stddev <> 0 THEN (txn_count - baseline_mean) / baseline_stddev END) >= 3, false) AS is_anomaly
+FROM stats
+"""
+
+# Transaction ids with more than one staging candidate.
+KEY_AUDIT_SQL = STAGING_SQL + """
+SELECT transaction_id,
+       count(*) AS candidate_rows,
+       count(*) FILTER (WHERE source = 'stream') AS stream_rows,
+       count(*) FILTER (WHERE source = 'file') AS file_rows,
+       count(DISTINCT struct_pack(a := account_id_token, b := amount_cents, c := currency, d := merchant_id,
+                                  e := merchant_category_code, f := event_type, g := event_ts)) AS distinct_versions
+FROM candidates
+GROUP BY transaction_id
+HAVING count(*) > 1
+"""
+
+# Monthly compliance figures over the staged transactions.
+MONTHLY_COMPLIANCE_SQL = STAGING_SQL + """
+SELECT CAST(date_trunc('month', event_ts) AS DATE) AS event_month,
+       count(*) AS transactions,
+       count(DISTINCT account_id_token) FILTER (WHERE account_id_token <> '') AS cardholders,
+       CAST(coalesce(sum(amount_cents) FILTER (WHERE currency = 'USD'), 0) / 100 AS DECIMAL(38, 2)) AS volume_usd,
+       100.0::DOUBLE * count(*) FILTER (WHERE upper(trim(event_type)) = 'CHARGEBACK') / count(*) AS dispute_rate
+FROM stg
+GROUP BY 1
+"""
