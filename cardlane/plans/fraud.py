@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlane.operators import ingest, scoring, signals
 from cardlane.operators.staging import STG_COLUMNS
-from cardlane.plans.ingest import classified_envelopes
-from cardlane.plans.staging import read_staging, write_staging
+from cardlane import settings
+from cardlane.plans.ingest import ROUTING_SQL, classified_envelopes, hmac_sql
+from cardlane.plans.staging import STAGING_SQL, read_staging, write_staging
 from cardlane.session import job_dir, prepare
 from cardlane.sources import sinks, tables
 
@@ -210,3 +212,112 @@ def monthly_cardholders_approx(spark: SparkSession, folder: str, rsd: float = 0.
         F.count(F.lit(1)).alias("transactions"),
         F.approx_count_distinct(holder, rsd).alias("cardholders_approx"),
     )
+
+
+def _sql(name: str) -> str:
+    with open(os.path.join(os.path.dirname(__file__), name)) as f:
+        return f.read()
+
+
+_SCORING = _sql("scoring.sql")
+_TOKEN = hmac_sql("account_id", settings.PUBLIC_TEST_KEY)
+
+# Scores of the deduplicated broker transactions in DuckDB SQL (a WITH clause ending in ``labelled``).
+RAW_SCORES_SQL = ROUTING_SQL + f"""
+, base AS (
+    SELECT transaction_id, CASE WHEN account_id IS NULL OR account_id = '' THEN '' ELSE {_TOKEN} END AS account_id_token,
+           event_ts, CAST(event_ts AS DATE) AS event_date, merchant_id, merchant_category_code, amount_cents,
+           device_fingerprint, currency, event_type
+    FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY "partition", "offset") AS rn FROM routed WHERE is_conforming)
+    WHERE rn = 1
+)
+""" + _SCORING
+
+# Scores of the staged transactions in DuckDB SQL (a WITH clause ending in ``labelled``).
+STAGED_SCORES_SQL = STAGING_SQL + """
+, base AS (
+    SELECT transaction_id, account_id_token, event_ts, CAST(event_ts AS DATE) AS event_date, merchant_id,
+           merchant_category_code, amount_cents, device_fingerprint, currency, event_type
+    FROM stg
+)
+""" + _SCORING
+
+# The scoring job's rows in DuckDB SQL.
+SCORE_TRANSACTIONS_SQL = RAW_SCORES_SQL + """
+SELECT transaction_id, account_id_token, event_ts, event_date, amount_cents, mcc_category, card_country, merchant_country,
+       previous_txn_timestamp, is_new_merchant, is_high_risk_amount, is_cross_border, txn_hour_utc, is_night_transaction,
+       mcc_risk_score, days_since_last_txn, fraud_score, fraud_label, fraud_model_version
+FROM labelled
+"""
+
+# Fraud summary of the scoring job in DuckDB SQL.
+FRAUD_SUMMARY_SQL = RAW_SCORES_SQL + """
+SELECT count(*) AS total_transactions,
+       count(*) FILTER (WHERE fraud_label = 'BLOCK') AS blocked,
+       count(*) FILTER (WHERE fraud_label = 'REVIEW') AS review_queue,
+       ((2000000 * count(*) FILTER (WHERE fraud_label = 'BLOCK')::HUGEINT + greatest(count(*), 1))
+           // (2 * greatest(count(*), 1)))::DOUBLE / 10000 AS block_rate_pct,
+       ((2 * coalesce(sum(round(fraud_score * 1e10)::HUGEINT), 0) + greatest(count(*), 1) * 1000000)
+           // (2 * greatest(count(*), 1) * 1000000))::DOUBLE / 10000 AS avg_fraud_score
+FROM labelled
+"""
+
+# Daily fraud summary of the scoring job in DuckDB SQL.
+DAILY_FRAUD_SUMMARY_SQL = RAW_SCORES_SQL + """
+SELECT event_date,
+       count(*) AS total_transactions,
+       count(*) FILTER (WHERE fraud_label = 'BLOCK') AS blocked,
+       count(*) FILTER (WHERE fraud_label = 'REVIEW') AS review_queue,
+       ((2000000 * count(*) FILTER (WHERE fraud_label = 'BLOCK')::HUGEINT + count(*)) // (2 * count(*)))::DOUBLE / 10000 AS block_rate_pct,
+       ((2 * sum(round(fraud_score * 1e10)::HUGEINT) + count(*) * 1000000) // (2 * count(*) * 1000000))::DOUBLE / 10000 AS avg_fraud_score
+FROM labelled
+GROUP BY event_date
+"""
+
+# Routes of the scored transactions in DuckDB SQL.
+ROUTE_DECISIONS_SQL = RAW_SCORES_SQL + """
+SELECT transaction_id, fraud_label, fraud_score,
+       CASE fraud_label WHEN 'ALLOW' THEN 'PASS' WHEN 'REVIEW' THEN 'REVIEW_QUEUE' ELSE 'DECLINE' END AS route
+FROM labelled
+"""
+
+# Rule back-test against fraud outcomes in DuckDB SQL.
+RULE_BACKTEST_SQL = RAW_SCORES_SQL + """
+, outcomes AS (
+    SELECT transaction_id, is_fraud FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY labeled_at DESC, is_fraud DESC) AS rn FROM fraud_labels
+    ) WHERE rn = 1
+), counts AS (
+    SELECT l.fraud_label, count(*) AS transactions, count(o.is_fraud) AS labelled, count(*) FILTER (WHERE o.is_fraud) AS fraud
+    FROM labelled l LEFT JOIN outcomes o USING (transaction_id)
+    GROUP BY 1
+)
+SELECT k.fraud_label, coalesce(c.transactions, 0) AS transactions, coalesce(c.labelled, 0) AS labelled, coalesce(c.fraud, 0) AS fraud,
+       CASE WHEN coalesce(c.labelled, 0) > 0 THEN 100.0::DOUBLE * c.fraud / c.labelled END AS fraud_rate_pct
+FROM (VALUES ('ALLOW'), ('REVIEW'), ('BLOCK')) AS k(fraud_label) LEFT JOIN counts c USING (fraud_label)
+"""
+
+# Per-transaction signals of the staged transactions in DuckDB SQL.
+INT_TRANSACTION_SIGNALS_SQL = STAGED_SCORES_SQL + """
+SELECT transaction_id, account_id_token, event_ts, merchant_id, amount_cents, card_country, merchant_country,
+       previous_txn_timestamp, is_new_merchant, velocity_5min, velocity_amount_5min, is_high_velocity,
+       device_fingerprint, device_fingerprint_changed
+FROM labelled
+"""
+
+# Daily executive figures over the staged and scored transactions in DuckDB SQL.
+EXECUTIVE_KPIS_SQL = STAGED_SCORES_SQL + """
+, daily AS (
+    SELECT event_date, count(*) AS transactions,
+           count(DISTINCT account_id_token) FILTER (WHERE account_id_token <> '') AS active_accounts,
+           CAST(coalesce(sum(amount_cents) FILTER (WHERE currency = 'USD'), 0) AS DECIMAL(38, 0)) / 100 AS usd,
+           count(*) FILTER (WHERE currency = 'USD') AS usd_rows,
+           count(*) FILTER (WHERE fraud_label = 'BLOCK') AS blocked
+    FROM labelled
+    GROUP BY event_date
+)
+SELECT event_date, transactions, active_accounts, CAST(usd AS DECIMAL(38, 2)) AS volume_usd,
+       CASE WHEN usd_rows > 0 THEN CAST(round(CAST(usd AS DECIMAL(38, 2)) / usd_rows, 2) AS DECIMAL(38, 2)) END AS avg_ticket_usd,
+       ((2000000 * blocked::HUGEINT + transactions) // (2 * transactions))::DOUBLE / 10000 AS block_rate_pct
+FROM daily
+"""

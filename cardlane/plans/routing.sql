@@ -29,7 +29,10 @@ WITH raw AS (
         CASE WHEN coalesce(json_type(o, '$.card_last_four'), 'NULL') <> 'NULL'
              THEN json_extract_string(o, '$.card_last_four') END AS card_last_four,
         CASE WHEN coalesce(json_type(o, '$.event_timestamp'), 'NULL') <> 'NULL'
-             THEN json_extract_string(o, '$.event_timestamp') END AS event_timestamp
+             THEN json_extract_string(o, '$.event_timestamp') END AS event_timestamp,
+        CASE WHEN json_type(o, '$.metadata') = 'OBJECT'
+                  AND coalesce(json_type(o, '$.metadata.device_fingerprint'), 'NULL') <> 'NULL'
+             THEN json_extract_string(o, '$.metadata.device_fingerprint') END AS device_fingerprint
     FROM obj
 ), timed AS (
     SELECT *,

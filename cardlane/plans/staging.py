@@ -219,3 +219,23 @@ SELECT CAST(date_trunc('month', event_ts) AS DATE) AS event_month,
 FROM stg
 GROUP BY 1
 """
+
+# Quarantine of the file feed: unparseable file versions and records breaking the table rules.
+LANDING_REJECTS_SQL = STAGING_SQL + """
+, array_sizes AS (
+    SELECT path, landed_at, json_array_length(body) AS n FROM shaped WHERE body_type = 'ARRAY'
+), parsed_files AS (
+    SELECT path, landed_at FROM array_files
+    UNION SELECT path, landed_at FROM line_files
+    UNION SELECT path, landed_at FROM array_sizes WHERE n = 0
+), unparseable AS (
+    SELECT v.path, v.landed_at FROM versions v ANTI JOIN parsed_files p USING (path, landed_at)
+)
+SELECT path AS source_file, landed_at, NULL::BIGINT AS file_row_number, NULL::VARCHAR AS transaction_id,
+       'UNPARSEABLE_FILE' AS reason
+FROM unparseable
+UNION ALL
+SELECT r.path, r.landed_at, r.pos::BIGINT, r.transaction_id, 'CONSTRAINT_VIOLATION'
+FROM record_timed r
+ANTI JOIN file_candidates f ON f.source_file = r.path AND f.arrived_at = r.landed_at AND f.file_row_number = r.pos
+"""

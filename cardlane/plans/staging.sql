@@ -4,7 +4,7 @@
 , stream_candidates AS (
     SELECT transaction_id,
            CASE WHEN account_id IS NULL OR account_id = '' THEN '' ELSE {account_token} END AS account_id_token,
-           amount_cents, currency, merchant_id, merchant_category_code, event_type, event_ts,
+           amount_cents, currency, merchant_id, merchant_category_code, event_type, event_ts, device_fingerprint,
            'stream' AS source, kafka_timestamp AT TIME ZONE 'UTC' AS arrived_at,
            "partition" AS kafka_partition, "offset" AS kafka_offset,
            NULL::VARCHAR AS source_file, NULL::BIGINT AS file_row_number
@@ -48,7 +48,10 @@
         CASE WHEN coalesce(json_type(o, '$.merchant_category_code'), 'NULL') <> 'NULL' THEN json_extract_string(o, '$.merchant_category_code') END AS merchant_category_code,
         CASE WHEN coalesce(json_type(o, '$.event_type'), 'NULL') <> 'NULL' THEN json_extract_string(o, '$.event_type') END AS event_type,
         CASE WHEN coalesce(json_type(o, '$.card_last_four'), 'NULL') <> 'NULL' THEN json_extract_string(o, '$.card_last_four') END AS card_last_four,
-        CASE WHEN coalesce(json_type(o, '$.event_timestamp'), 'NULL') <> 'NULL' THEN json_extract_string(o, '$.event_timestamp') END AS event_timestamp
+        CASE WHEN coalesce(json_type(o, '$.event_timestamp'), 'NULL') <> 'NULL' THEN json_extract_string(o, '$.event_timestamp') END AS event_timestamp,
+        CASE WHEN json_type(o, '$.metadata') = 'OBJECT' THEN json_extract(o, '$.metadata')
+             WHEN json_type(o, '$.metadata') = 'VARCHAR' AND json_valid(json_extract_string(o, '$.metadata'))
+             THEN json_extract_string(o, '$.metadata')::JSON END AS meta
     FROM records
 ), record_timed AS (
     SELECT *,
@@ -56,11 +59,16 @@
              THEN TRY_CAST(CASE WHEN regexp_matches(event_timestamp, '(Z|[+-]\d{2}:\d{2})$') THEN event_timestamp
                                 ELSE event_timestamp || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_ts
     FROM record_fields
+), record_devices AS (
+    SELECT *,
+        CASE WHEN json_type(meta) = 'OBJECT' AND coalesce(json_type(meta, '$.device_fingerprint'), 'NULL') <> 'NULL'
+             THEN json_extract_string(meta, '$.device_fingerprint') END AS device_fingerprint
+    FROM record_timed
 ), file_candidates AS (
     SELECT transaction_id, account_id_token, amount_cents, currency, merchant_id, merchant_category_code, event_type, event_ts,
-           'file' AS source, landed_at AS arrived_at, NULL::INTEGER AS kafka_partition, NULL::BIGINT AS kafka_offset,
+           device_fingerprint, 'file' AS source, landed_at AS arrived_at, NULL::INTEGER AS kafka_partition, NULL::BIGINT AS kafka_offset,
            path AS source_file, pos::BIGINT AS file_row_number
-    FROM record_timed
+    FROM record_devices
     WHERE transaction_id IS NOT NULL AND account_id_token IS NOT NULL AND account_id_token <> ''
       AND event_ts IS NOT NULL AND amount_cents IS NOT NULL AND currency IS NOT NULL AND merchant_id IS NOT NULL
       AND merchant_category_code IS NOT NULL AND event_type IS NOT NULL
