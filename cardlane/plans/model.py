@@ -26,12 +26,21 @@ def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read(spark, folder, "fraud_labels", ["transaction_id", "is_fraud", "labeled_at"])
 
 
-def train(spark: SparkSession, folder: str, out: str, holdout_from: str = HOLDOUT_FROM, key=None) -> tuple[DataFrame, str]:
+def train(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    holdout_from: str = HOLDOUT_FROM,
+    key=None,
+    scored: DataFrame | None = None,
+) -> tuple[DataFrame, str]:
     """Fit on labelled transactions before ``holdout_from``, test on the rest, save the model.
 
-    Returns the one-row report and the saved model's path.
+    ``scored`` is the written rule-scored table when the caller already has it; otherwise it is
+    built here. Returns the one-row report and the saved model's path.
     """
-    scored = _scores(spark, folder, out, key)
+    if scored is None:
+        scored = _scores(spark, folder, out, key)
     data = fraud_model.labelled(scored, _labels(spark, folder)).persist()
     cut = event_time(F.lit(holdout_from))
     train_df = data.filter(F.col("event_ts") < cut)
@@ -69,9 +78,10 @@ def model_score(spark: SparkSession, folder: str, model_path: str | None = None,
     labels follow the same thresholds, and the rules take over when no model loads."""
     prepare(spark)
     out = out or job_dir(spark, "model_score")
-    if model_path is None:
-        _, model_path = train(spark, folder, out, key=key)
+    # The rule-scored table is written once and serves both training and scoring.
     scored = _scores(spark, folder, out, key)
+    if model_path is None:
+        _, model_path = train(spark, folder, out, key=key, scored=scored)
     rescored = score(scored.drop("fraud_score", "fraud_label", "fraud_model_version"), model_path)
     return rescored.select("transaction_id", "fraud_score", "fraud_label", "fraud_model_version")
 
