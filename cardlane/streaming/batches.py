@@ -6,9 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cardlane import settings
 from cardlane.sources.sinks import replace_partitions
 
 LOAD_ID = "load_id"
+# Messages per parsing task when a micro-batch is spread.
+ROWS_PER_TASK = 2_000
+
+
+def spread_batch(batch: DataFrame, max_rows: int = settings.MAX_MESSAGES_PER_TRIGGER, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Spread a micro-batch read in few splits (one arriving file, or few broker partitions)
+    round-robin before parsing. The trigger caps a batch at ``max_rows`` messages, so the
+    target is at most ``max_rows / rows_per_task`` tasks and never more than the cores: a large
+    cluster does not cut a small batch into thousands of tiny tasks. A batch already split that
+    finely is returned without a shuffle."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    target = max(1, min(cores, -(-max_rows // rows_per_task)))
+    return batch.repartition(target) if batch.rdd.getNumPartitions() < target else batch
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlane import settings
 from cardlane.operators import ingest
 from cardlane.sources.sinks import as_messages, job_key
-from cardlane.streaming.batches import LOAD_ID, path_exists, write_batch
+from cardlane.streaming.batches import LOAD_ID, path_exists, spread_batch, write_batch
 
 
 class IngestBatchWriter:
@@ -31,7 +31,7 @@ class IngestBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         loaded_at = F.timestamp_micros(F.lit(int(time.time() * 1_000_000)))
-        routed = ingest.classify(batch, self.key, self.native, ingested_at=loaded_at).persist()
+        routed = ingest.classify(spread_batch(batch), self.key, self.native, ingested_at=loaded_at).persist()
         try:
             if routed.isEmpty():
                 return
