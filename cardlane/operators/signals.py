@@ -46,6 +46,15 @@ def broadcast_if_small(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_
     return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write a small derived table (here the hot accounts, at most rows / threshold) to the
+    checkpoint folder once, so the branches that use it read it instead of each scanning and
+    aggregating the rows again. Without a checkpoint folder the plan is kept as it is."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def _has_account() -> F.Column:
     return F.col("account_id_token").isNotNull() & (F.col("account_id_token") != F.lit(""))
 
@@ -80,7 +89,7 @@ def with_signals(
         .filter(F.col("_n") > F.lit(hot_threshold))
         .select("account_id_token", F.lit(True).alias("_hot"))
     )
-    base = base.join(F.broadcast(hot), "account_id_token", "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+    base = base.join(F.broadcast(_stored(hot)), "account_id_token", "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
 
     ts_us = F.unix_micros(F.col("event_ts"))
     bucket = (
