@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 from pathlib import Path
-
-import numpy as np
+from unicodedata import is_normalized
 
 TOKENIZER = "word_bpe_49k.json"
 #: Distinct words whose ids a task remembers; beyond it, it starts afresh.
@@ -20,6 +21,27 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)).read_text()
 
 
+#: Marks that are never in one token with a letter or digit before them.
+MARKS = b".,:;!?%*$#&|"
+
+
+def word_vocabulary(vocabulary: str) -> str:
+    """The tokenizer without its text clean-up and word splitting, which leave a word of lower-case
+    letters as it is but take most of the time."""
+    parts = json.loads(vocabulary)
+    steps = parts["pre_tokenizer"].get("pretokenizers", [parts["pre_tokenizer"]]) if parts["pre_tokenizer"] else []
+    parts |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [p for p in steps if p["type"] != "Split"]}}
+    return json.dumps(parts)
+
+
+def is_plain(word: bytes) -> bool:
+    """Whether a word has lower-case letters only, in their composed form."""
+    if word.isascii():
+        return word.isalpha() and word.islower()
+    text = word.decode()
+    return text.isalpha() and text == text.lower() and is_normalized("NFC", text)
+
+
 class TextEncoder:
     """Encodes texts without special tokens; ids are little-endian unsigned 32-bit integers.
 
@@ -33,27 +55,35 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        apart, once, upper = self._ids(["xyzzy\n\t xyzzy", "xyzzy", "XYZZY"])
-        self.by_word = apart == once + once
-        self.folds_case = upper == once
+        apart, once, upper, marked, mark = self._ids(["xyzzy\n\t xyzzy", "xyzzy", "XYZZY", "xyzzy!!", "!!"])
+        self.by_word = apart == once + once and marked == once + mark and upper == once
+        self.word_tokenizer = Tokenizer.from_str(word_vocabulary(vocabulary)) if self.by_word else self.tokenizer
         self.known: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
-    def _words(self, text: bytes) -> list[bytes]:
-        # A special token's text may contain capitals, and begins with "<".
-        if self.folds_case and text.isascii() and b"<" not in text:
-            text = text.lower()
-        return text.split()
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words; what stands before closing marks only once, whatever marks follow."""
+        stems = {w: w.rstrip(MARKS) for w in words}
+        stems = {w: s if s[-1:].isalnum() or s.decode()[-1:].isalpha() else w for w, s in stems.items()}
+        parts = set(stems.values()) | {w[len(s) :] for w, s in stems.items()}
+        new = {s for s in parts if s not in self.stems}
+        plain = [s for s in new if is_plain(s)]
+        other = list(new.difference(plain))
+        self.stems.update(zip(plain, self._ids([s.decode() for s in plain], self.word_tokenizer)))
+        self.stems.update(zip(other, self._ids([s.decode() for s in other])))
+        self.known.update({w: self.stems[s] + self.stems[w[len(s) :]] for w, s in stems.items()})
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
             return self._ids([t.decode() for t in texts])
-        words = [self._words(t) for t in texts]
+        # Fewer distinct words in lower case; but special tokens may have capitals, and begin with "<".
+        words = [(t.lower() if t.isascii() and b"<" not in t else t).split() for t in texts]
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, self._ids([w.decode() for w in new])))
+            self.stems.clear()
+        self._learn({w for w in set().union(*words) if w not in self.known})
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
