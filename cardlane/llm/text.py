@@ -74,14 +74,16 @@ class ByteHasher:
 
     FACTOR = 0x9E3779B97F4A7C15
     SPACES = bytes([0x20, *range(0x09, 0x0E)])
+    #: All of ASCII but letters and digits.
+    MARKS = bytes(c for c in range(128) if not chr(c).isalnum())
 
-    def __init__(self, fold_case: bool = True) -> None:
+    def __init__(self, fold_case: bool = True, separators: bytes = SPACES) -> None:
         value = mix(np.arange(1, 257, dtype=np.uint64))
         if fold_case:
             value[ord("A") : ord("Z") + 1] = value[ord("a") : ord("z") + 1]
         self.value = value
         self.is_space = np.zeros(256, bool)
-        self.is_space[list(self.SPACES)] = True
+        self.is_space[list(separators)] = True
         self._grow(1 << 14)
 
     def _grow(self, n: int) -> None:
@@ -102,7 +104,7 @@ class ByteHasher:
         return mix((sums[ends] - sums[starts]) * self.inverse[starts])
 
     def word_bounds(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of the words: runs without space, tab or line break."""
+        """Starts and ends of the words: runs without a separator."""
         space = np.ones(len(codes) + 2, bool)
         space[1:-1] = self.is_space[codes]
         edges = np.flatnonzero(space[1:] != space[:-1])
