@@ -19,7 +19,7 @@ from cardlane.llm.text import ByteHasher, mix
 from cardlane.session import table_path
 
 #: Words inserted, dropped or replaced, per word of the item.
-MAX_EDIT_SHARE = 0.2
+MAX_EDIT_SHARE = 0.15
 #: Shorter items say too little to tell a leak from chance.
 MIN_ITEM_WORDS = 8
 #: Places sampled of an embedding, and independent embeddings. An item with a tenth of its words
@@ -27,6 +27,8 @@ MIN_ITEM_WORDS = 8
 SAMPLED, REPEATS = 4, 16
 #: Items compared in one pass over a text.
 ITEMS_AT_ONCE = 20_000
+#: Texts searched at once.
+TEXTS_AT_ONCE = 1000
 
 FOUND = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, edits: bigint>>"
 
@@ -45,62 +47,68 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(best[end] // scale), int(best[end] % scale), end
 
 
+class Walks:
+    """Random walks over a line of words: each step stays on its word or moves to the next one, as
+    the word and the step decide. Two lines that differ in a few words soon walk in step again."""
+
+    def __init__(self, n_symbols: int, steps: int) -> None:
+        rng = np.random.default_rng(1)
+        # Bit j % 62 of a word's number j // 62 says whether the walk moves on at step j.
+        self.moves = rng.integers(0, 1 << 62, (REPEATS, steps // 62 + 1, n_symbols + 1))
+
+    def over(self, line: np.ndarray, repeat: int) -> np.ndarray:
+        return self.moves[repeat][:, line]
+
+
 class Size:
     """Items of similar length, searched for by windows that begin at every ``stride``-th word."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], n_symbols: int) -> None:
+    def __init__(self, items: list[tuple[int, np.ndarray]], walks: Walks) -> None:
         shortest = min(len(words) for _, words in items)
         self.stride = max(1, shortest // 4)
         self.window = shortest - self.stride + 1
         self.edits = int(MAX_EDIT_SHARE * max(len(words) for _, words in items))
-        rng = np.random.default_rng(len(items))
-        self.samples = [np.sort(rng.choice(2 * self.window, SAMPLED, replace=False)) for _ in range(REPEATS)]
-        # Bit j % 64 of a symbol's word j // 64 says whether the walk moves on at step j.
-        self.moves = rng.integers(0, 1 << 63, (REPEATS, 2 * self.window // 64 + 1, n_symbols + 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.moves = mix(self.moves)
-        starts = [(i, at) for i, _ in items for at in range(self.stride)]
-        self.item, self.at = np.array(starts).T
-        text = np.concatenate([words for _, words in items])
-        base = dict(zip([i for i, _ in items], np.cumsum([0, *[len(words) for _, words in items]])))
-        begin = np.array([base[i] + at for i, at in starts])
+        # A walk of 3/2 of the window's words hardly ever leaves it.
+        rng = np.random.default_rng(shortest)
+        self.samples = [set(rng.choice(3 * self.window // 2, SAMPLED, replace=False).tolist()) for _ in range(REPEATS)]
+        self.item = np.repeat([i for i, _ in items], self.stride)
+        self.at = np.tile(np.arange(self.stride), len(items))
+        line = np.concatenate([words for _, words in items] + [np.zeros(2 * self.window, np.int64)])
+        ends = np.cumsum([len(words) for _, words in items])
+        begin = np.repeat(ends - [len(words) for _, words in items], self.stride) + self.at
         self.keys = []
         for r in range(REPEATS):
-            keys = self.embed(text, begin, r)
+            keys = self.embed(line, walks.over(line, r), begin, r)
             order = np.argsort(keys)
             self.keys.append((keys[order], order))
 
-    def embed(self, symbols: np.ndarray, begin: np.ndarray, repeat: int) -> np.ndarray:
-        """Hash of the sampled places of each window's embedding. A walk stays on a word or moves to
-        the next one, as the word and the step decide, and writes down the word at each step."""
-        at, end = begin.copy(), begin + self.window
-        padded = np.append(symbols, 0)
-        key, taken = np.zeros(len(begin), np.uint64), set(self.samples[repeat].tolist())
+    def embed(self, line: np.ndarray, moves: np.ndarray, begin: np.ndarray, repeat: int) -> np.ndarray:
+        """Hash of the words at the sampled steps of each window's walk."""
+        at, taken = begin.copy(), self.samples[repeat]
+        key = np.zeros(len(begin), np.uint64)
         for step in range(max(taken) + 1):
-            word = np.where(at < end, padded[at], 0)
             if step in taken:
-                key = key * np.uint64(0xD1342543DE82EF95) + word.astype(np.uint64) + np.uint64(1)
-            at += ((self.moves[repeat, step // 64][word] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-            np.minimum(at, end, out=at)
+                key = key * np.uint64(0xD1342543DE82EF95) + line[at].view(np.uint64) + np.uint64(1)
+            move = moves[step // 62][at]
+            move >>= step % 62
+            move &= 1
+            at += move
         return mix(key)
 
-    def candidates(self, symbols: np.ndarray) -> np.ndarray:
-        """Pairs of an item and the word of the text where it may begin."""
-        if len(symbols) < self.window:
-            symbols = np.append(symbols, np.zeros(self.window - len(symbols), np.int64))
-        known = np.concatenate([[0], np.cumsum(symbols > 0)])
-        begin = np.arange(0, len(symbols) - self.window + 1, self.stride)
-        # A window with more foreign words than edits are allowed can't hold an item.
-        begin = begin[known[begin + self.window] - known[begin] >= self.window - self.edits]
-        found = [np.empty((0, 2), np.int64)]
-        for r in range(REPEATS if len(begin) else 0):
-            keys, order = self.keys[r]
-            own = self.embed(symbols, begin, r)
-            low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-            n = high - low
-            if n.any():
-                which = order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                found.append(np.stack([self.item[which], np.repeat(begin, n) - self.at[which]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+    def windows(self, known: np.ndarray, texts: list[tuple[int, int]]) -> np.ndarray:
+        """Starts of the windows in each text (start, end) that may hold an item: those with no more
+        foreign words than edits are allowed. ``known`` counts the items' words up to each place."""
+        begin = np.concatenate([np.arange(start, end, self.stride) for start, end in texts])
+        return begin[known[begin + self.window] - known[begin] >= self.window - self.edits]
+
+    def candidates(self, line: np.ndarray, moves: np.ndarray, begin: np.ndarray, repeat: int) -> np.ndarray:
+        """Pairs of an item and the word where it may begin."""
+        keys, order = self.keys[repeat]
+        own = self.embed(line, moves, begin, repeat)
+        low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+        n = high - low
+        which = order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        return np.stack([self.item[which], np.repeat(begin, n) - self.at[which]], axis=1)
 
 
 class ItemFinder:
@@ -114,12 +122,14 @@ class ItemFinder:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.vocabulary & np.uint64((1 << 20) - 1)] = True
         self.items = [self.symbols(w) for w in words]
+        self.different = [set(w.tolist()) for w in self.items]
         usable = sorted((len(w), i) for i, w in enumerate(words) if len(w) >= MIN_ITEM_WORDS)
-        self.sizes = []
+        groups = []
         while usable:
-            group = [i for n, i in usable if 2 * n <= 3 * usable[0][0]]
-            self.sizes.append(Size([(i, self.items[i]) for i in group], len(self.vocabulary)))
-            usable = usable[len(group) :]
+            groups.append([i for n, i in usable if 4 * n <= 5 * usable[0][0]])
+            usable = usable[len(groups[-1]) :]
+        self.walks = Walks(len(self.vocabulary), max((3 * len(words[g[0]]) // 2 for g in groups), default=0))
+        self.sizes = [Size([(i, self.items[i]) for i in g], self.walks) for g in groups]
 
     def symbols(self, words: np.ndarray) -> np.ndarray:
         """Numbers of words from 1; 0 for those in no item."""
@@ -131,21 +141,42 @@ class ItemFinder:
         out[likely[same]] = at[same] + 1
         return out
 
-    def find(self, text: str | None) -> list[dict]:
-        """The items in a text, each with its place of fewest edits."""
-        symbols = self.symbols(self.hasher.words((text or "").encode())) if self.sizes else []
-        best: dict[int, tuple[int, int, int]] = {}
-        for size in self.sizes:
-            for i, begin in size.candidates(symbols).tolist():
-                item = self.items[i]
-                allowed = int(MAX_EDIT_SHARE * len(item))
-                if best.get(i, (allowed + 1,))[0] == 0:
-                    continue
-                low = max(0, begin - allowed)
-                edits, start, end = edit_distance(item, symbols[low : begin + len(item) + allowed])
-                if edits <= allowed:
-                    best[i] = min(best.get(i, (edits, low + start, end - start)), (edits, low + start, end - start))
-        return [{"item_id": self.ids[i], "first_word": at, "n_words": n, "edits": edits} for i, (edits, at, n) in sorted(best.items())]
+    def find(self, texts: list[str | None]) -> list[list[dict]]:
+        """The items in each text, each with its place of fewest edits.
+
+        Texts are searched as one, with gaps between them that no item can bridge.
+        """
+        best: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
+        if not self.sizes:
+            return [[] for _ in texts]
+        gap = np.zeros(2 * max(len(w) for w in self.items), np.int64)
+        parts = [self.symbols(self.hasher.words((t or "").encode())) for t in texts]
+        line = np.concatenate([gap, *[x for p in parts for x in (p, gap)]])
+        starts = np.cumsum([len(gap), *[len(p) + len(gap) for p in parts]])[:-1]
+        places = [(start, start + len(p)) for start, p in zip(starts.tolist(), parts)]
+        known = np.concatenate([[0], np.cumsum(line > 0)])
+        windows = [size.windows(known, places) for size in self.sizes]
+        found = [np.empty((0, 2), np.int64)]
+        for r in range(REPEATS):
+            moves = self.walks.over(line, r)
+            found += [size.candidates(line, moves, begin, r) for size, begin in zip(self.sizes, windows)]
+        pairs = np.unique(np.concatenate(found), axis=0)
+        of = np.maximum(np.searchsorted(starts, pairs[:, 1] + self.sizes[0].window // 2, "right") - 1, 0)
+        for (i, begin), text in zip(pairs.tolist(), of.tolist()):
+            item, (first, last) = self.items[i], places[text]
+            allowed = int(MAX_EDIT_SHARE * len(item))
+            least = best[text].get(i, (allowed + 1, 0, 0))
+            if least[0] == 0:
+                continue
+            low = max(first, begin - allowed)
+            part = line[low : min(begin + len(item) + allowed, last)]
+            # Each edit removes one of the item's different words at most.
+            if len(self.different[i].difference(part.tolist())) > allowed:
+                continue
+            edits, start, end = edit_distance(item, part)
+            if edits <= allowed:
+                best[text][i] = min(least, (edits, low - first + start, end - start))
+        return [[{"item_id": self.ids[i], "first_word": at, "n_words": n, "edits": edits} for i, (edits, at, n) in sorted(b.items())] for b in best]
 
 
 def items_in(text, items: list[tuple[int | None, str]]):
@@ -155,7 +186,8 @@ def items_in(text, items: list[tuple[int | None, str]]):
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = ItemFinder(items)
         for texts in batches:
-            yield pd.Series([finder.find(t) for t in texts])
+            runs = [texts[at : at + TEXTS_AT_ONCE].tolist() for at in range(0, len(texts), TEXTS_AT_ONCE)]
+            yield pd.Series([found for run in runs for found in finder.find(run)])
 
     return find(text)
 

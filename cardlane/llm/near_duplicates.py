@@ -1,14 +1,13 @@
 """Find documents whose sets of five-word shingles are nearly the same.
 
 An LSH forest proposes pairs: MinHash signatures are sorted in several orders, and neighbours that
-share a long enough prefix are compared. Where very many share one, the prefix must be longer. The
-pairs are then confirmed on the full shingle sets, and links joined to components.
+share a long enough prefix are compared. Where very many share one, the prefix must be longer. All
+links are confirmed on the full shingle sets and then joined to components.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +28,13 @@ ORDERS = 16
 MIN_DEPTH, MAX_DEPTH = 5, 12
 #: More neighbours than this with one prefix need a longer one.
 CROWD = 400
-#: Estimates use SKETCH values; one under UNLIKELY rules a link out (4.5 standard errors), and from
-#: SURE on, documents are tied together by few links instead of all.
+#: Up to FEW neighbours are compared in pairs, if a sketch of so many values doesn't rule a link out
+#: (UNLIKELY is 4.5 standard errors below the limit). More of them are compared as one group.
+FEW = 6
 SKETCH = 64
-UNLIKELY, SURE = 0.65, 0.93
+UNLIKELY = 0.65
+
+LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def shingles(hasher: ByteHasher, text: bytes) -> np.ndarray:
@@ -100,45 +102,43 @@ def crowds(shared: np.ndarray, low: int, high: int, depth: int):
             yield from ((at, min(b, at + CROWD)) for at in range(a, b - CROWD // 2, CROWD // 2))
 
 
-def worth_comparing(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs to confirm, given the estimated similarity of each row to each.
-
-    Rows that are surely alike form clusters, and each row of one is paired with the row through
-    which it was reached. Between clusters, every pair that may be linked is taken.
-    """
-    n = len(alike)
-    if n == 2:
-        return (np.array([0]), np.array([1])) if alike[0, 1] >= UNLIKELY else (np.array([], int),) * 2
-    cluster, reached = np.full(n, -1), np.arange(n)
-    for start in range(n):
-        if cluster[start] >= 0:
-            continue
-        cluster[start], edge = start, [start]
+def forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all rows which a matrix of links connects, one less than there are."""
+    reached, seen = np.arange(len(linked)), np.zeros(len(linked), bool)
+    for start in range(len(linked)):
+        edge = [] if seen[start] else [start]
+        seen[start] = True
         while edge:
             at = edge.pop()
-            new = np.flatnonzero((alike[at] >= SURE) & (cluster < 0))
-            cluster[new], reached[new] = start, at
+            new = np.flatnonzero(linked[at] & ~seen)
+            seen[new], reached[new] = True, at
             edge.extend(new.tolist())
-    tied = np.flatnonzero(reached != np.arange(n))
-    a, b = np.nonzero(np.triu((alike >= UNLIKELY) & (cluster[:, None] != cluster), 1))
-    return np.concatenate([tied, a]), np.concatenate([reached[tied], b])
+    tied = np.flatnonzero(reached != np.arange(len(linked)))
+    return tied, reached[tied]
 
 
 def neighbours(batches):
-    """Pairs to confirm among sorted rows; rows that share a short prefix are handled together."""
+    """Groups to confirm among sorted rows. Few neighbours are paired off if their sketches agree;
+    many make one group. Rows that share a short prefix are handled together."""
     held: list[pa.RecordBatch] = []
 
-    def pairs(rows: pa.Table):
+    def groups(rows: pa.Table):
         place, sketch = matrix(rows.column("place").combine_chunks(), ">u2"), matrix(rows.column("sketch").combine_chunks(), "u1")
         whole = rows.column("whole").to_numpy()
         shared = np.concatenate([[0], np.cumprod(place[1:] == place[:-1], axis=1).sum(axis=1) - 1])
-        found = []
+        found, members = [], []
         for a, b in crowds(shared, 0, len(rows), MIN_DEPTH):
+            if b - a > FEW:
+                members.append(np.sort(whole[a:b]))
+                continue
             part = sketch[a:b]
-            alike = np.stack([(part == row).mean(axis=1) for row in part])
-            found.append(whole[a:b][np.stack(worth_comparing(alike))])
-        both = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1) if found else np.empty((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["a", "b"])
+            first, second = np.triu_indices(b - a, 1)
+            alike = (part[first] == part[second]).mean(axis=1) >= UNLIKELY
+            found.append(np.stack([whole[a:b][first[alike]], whole[a:b][second[alike]]], axis=1))
+        pairs = np.unique(np.sort(np.concatenate([*found, np.empty((0, 2), np.int64)]), axis=1), axis=0)
+        # A group's number follows from its members, so that other orders find the same one.
+        numbers = [np.repeat(windows(pairs.ravel().view(np.uint64), 2)[::2], 2)] + [np.repeat(mix(m.view(np.uint64)).sum(), len(m)) for m in members]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(numbers).view(np.int64)), pa.array(np.concatenate([pairs.ravel(), *members]))], names=["group", "whole"])
 
     def prefix(batch, at):
         return batch.column("place")[at].as_py()[: 2 + 2 * MIN_DEPTH]
@@ -147,18 +147,18 @@ def neighbours(batches):
         if not batch.num_rows:
             continue
         if held and (prefix(held[-1], -1) != prefix(batch, 0) or sum(b.num_rows for b in held) > 200_000):
-            yield pairs(pa.Table.from_batches(held))
+            yield groups(pa.Table.from_batches(held))
             held = []
         # rows of the last prefix wait for the next batch
         keys = matrix(batch.column("place"), "u1")[:, : 2 + 2 * MIN_DEPTH]
         other = np.flatnonzero((keys != keys[-1]).any(axis=1))
         cut = int(other[-1]) + 1 if len(other) else 0
         if cut:
-            yield pairs(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            yield groups(pa.Table.from_batches([*held, batch.slice(0, cut)]))
             held = []
         held.append(batch.slice(cut))
     if held:
-        yield pairs(pa.Table.from_batches(held))
+        yield groups(pa.Table.from_batches(held))
 
 
 def digest_sets():
@@ -166,24 +166,52 @@ def digest_sets():
     return lambda texts: [pa.array([shingles(hasher, t).tobytes() for t in texts], pa.binary())]
 
 
-@F.pandas_udf(T.BooleanType())
-def are_linked(first: pd.Series, second: pd.Series) -> pd.Series:
-    """Whether two full shingle sets are similar enough."""
-
-    def linked(a: bytes, b: bytes) -> bool:
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        both = np.sort(np.concatenate([a, b]))
-        shared = int((both[1:] == both[:-1]).sum())
-        return 100 * shared >= LINK_PERCENT * (len(both) - shared)
-
-    return pd.Series([linked(a, b) for a, b in zip(first, second)])
-
-
-def candidate_pairs(signatures: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different sets that the forest proposes; ``signatures``: whole, signature."""
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share, by products of blocks of the membership matrix."""
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = count[column] > 1
+    row, column = row[common], np.cumsum(count > 1)[column[common]] - 1
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[row[a:b], column[a:b] - low] = 1
+        shared += held @ held.T
+    return shared
+
+
+def confirm(batches):
+    """Links of each group, from its full shingle sets; rows come sorted by group."""
+
+    def links(whole: list[int], sets: list[np.ndarray]):
+        shared, size = shared_counts(sets), np.array([len(s) for s in sets])
+        a, b = forest(100 * shared >= LINK_PERCENT * (size[:, None] + size - shared))
+        return [(whole[i], whole[j]) for i, j in zip(a.tolist(), b.tolist())]
+
+    group, whole, sets = None, [], []
+    for batch in batches:
+        found = []
+        for number, one, shingled in zip(*(c.to_pylist() for c in batch.columns)):
+            if number != group:
+                if whole:
+                    found += links(whole, sets)
+                group, whole, sets = number, [], []
+            whole.append(one)
+            sets.append(np.frombuffer(shingled, np.uint64))
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], LINKS)
+    if whole:
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links(whole, sets)], LINKS)
+
+
+def candidate_groups(signatures: DataFrame) -> DataFrame:
+    """Groups of different sets that the forest proposes to compare: group, whole. ``signatures``:
+    whole, signature."""
     placed = signatures.mapInArrow(in_orders, "whole long, place binary, sketch binary")
     ranged = placed.repartitionByRange("place", "sketch").sortWithinPartitions("place", "sketch")
-    return ranged.mapInArrow(neighbours, "a long, b long").distinct()
+    return ranged.mapInArrow(neighbours, "group long, whole long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -196,15 +224,14 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("whole", T.LongType()), T.StructField("signature", T.BinaryType())]
     digests = stored(map_texts(texts, digest_signatures, fields), "signatures")
     full = digests.where("whole is not null")
-    pairs = stored(candidate_pairs(full.select("whole", "signature").dropDuplicates(["whole"])), "pairs")
+    groups = stored(candidate_groups(full.select("whole", "signature").dropDuplicates(["whole"])), "groups")
 
-    # One text for each set that is in a pair, and its full set of shingles.
-    named = pairs.select(F.col("a").alias("whole")).union(pairs.select("b")).distinct()
-    chosen = full.groupBy("whole").agg(F.min(F.struct("doc_id", "text_hash")).alias("doc")).join(named, "whole")
+    # One text for each set that is in a group, and its full set of shingles.
+    chosen = full.groupBy("whole").agg(F.min(F.struct("doc_id", "text_hash")).alias("doc")).join(groups.select("whole").distinct(), "whole")
     source = docs.select(text_row().alias("doc"), "text").join(chosen, "doc").select("whole", "text")
-    sets = stored(map_texts(source, digest_sets, [T.StructField("found", T.BinaryType())]).dropDuplicates(["whole"]), "shingles")
-    first, second = sets.select(F.col("whole").alias("a"), F.col("found").alias("first")), sets.select(F.col("whole").alias("b"), F.col("found").alias("second"))
-    links = pairs.join(first, "a").join(second, "b").where(are_linked("first", "second")).select("a", "b")
+    sets = map_texts(source, digest_sets, [T.StructField("found", T.BinaryType())]).dropDuplicates(["whole"])
+    compared = groups.join(sets, "whole").select("group", "whole", "found")
+    links = compared.repartition("group").sortWithinPartitions("group").mapInArrow(confirm, "a long, b long")
 
     grouped = full.select("whole", "doc_id").join(components(links).withColumnRenamed("id", "whole"), "whole", "left")
     grouped = grouped.select("whole", "doc_id", F.coalesce("component", "whole").alias("component"))

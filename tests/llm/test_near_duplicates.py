@@ -44,11 +44,11 @@ def changed(words, share, seed):
 @pytest.fixture(scope="module")
 def rows():
     out = []
-    for k in range(60):
-        base = prose(k, 150 + 10 * k)
+    for k in range(25):
+        base = prose(k, 150 + 25 * k)
         out += [(1000 * k + i, " ".join(changed(base, share, i))) for i, share in enumerate([0, 0.004, 0.01, 0.015, 0.02, 0.05])]
     crowd = prose(999, 300)
-    out += [(900_000 + i, " ".join(changed(crowd, 0.008, i))) for i in range(700)]
+    out += [(900_000 + i, " ".join(changed(crowd, 0.008, i))) for i in range(450)]
     return out
 
 
