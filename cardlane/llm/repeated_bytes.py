@@ -130,19 +130,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     repeated row repeats all its strings.
     """
     fields = [T.StructField(n, T.ArrayType(T.LongType())) for n in ("anchor", "around", "place", "first", "last")]
-    digests = stored(map_texts(docs.select(text_row().alias("doc"), "text"), lambda: digest_anchors(length), fields), "anchors")
-    each = digests.select("doc", F.explode(F.arrays_zip(*[f.name for f in fields])).alias("a")).select("doc", "a.*")
-    different = each.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place", "first", "last")).alias("at"))
+    digests = stored(map_texts(docs.select(text_row().alias("doc"), "text"), lambda: digest_anchors(length), fields).withColumn("row", F.monotonically_increasing_id()), "anchors")
+    each = digests.select("row", F.explode(F.arrays_zip(*[f.name for f in fields])).alias("a")).select("row", "a.*")
+    different = each.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "place", "first", "last")).alias("at"))
     shared = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    asked = different.join(shared, "anchor").groupBy("at.doc").agg(F.collect_list(F.struct("anchor", "around", "at.place", "at.first", "at.last", F.lit(length).alias("length"))).alias("asked"))
+    asked = different.join(shared, "anchor").groupBy("at.row").agg(F.collect_list(F.struct("anchor", "around", "at.place", "at.first", "at.last", F.lit(length).alias("length"))).alias("asked"))
     texts = docs.select(text_row().alias("doc"), F.col("text").cast("binary").alias("text"))
-    pieces = texts.join(asked, "doc").select("text", "asked").mapInArrow(surroundings, "anchor long, around long, place long, bytes binary")
+    rows = digests.select("row", "doc")
+    pieces = texts.join(asked.join(rows, "row"), "doc").select("text", "asked").mapInArrow(surroundings, "anchor long, around long, place long, bytes binary")
     partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare(length), "anchor long, around long, starts array<bigint>")
     wholly = different.where("n > 1").select("anchor", "around", F.lit(None).cast("array<bigint>").alias("starts"))
-    repeated = stored(partly.join(wholly, ["anchor", "around"], "left_anti").unionByName(wholly), "repeated")
-    found = each.join(repeated, ["anchor", "around"]).groupBy("doc").agg(F.collect_list(F.struct("first", "last", "starts")).alias("found"))
-    rows = docs.select("doc_id", text_row().alias("doc"), F.col("text").cast("binary").alias("text")).join(found, "doc", "left")
-    return rows.select("doc_id", "text", "found").mapInArrow(remove_covered(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    # A surrounding names its anchor, so its own hash tells it from all others.
+    repeated = stored(partly.join(wholly, "around", "left_anti").select("around", "starts").union(wholly.select("around", "starts")), "repeated")
+    found = each.select("row", "around", "first", "last").join(repeated, "around").groupBy("row").agg(F.collect_list(F.struct("first", "last", "starts")).alias("found"))
+    found = found.join(rows, "row").dropDuplicates(["doc"]).select("doc", "found")
+    out = docs.select("doc_id", text_row().alias("doc"), F.col("text").cast("binary").alias("text")).join(found, "doc", "left")
+    return out.select("doc_id", "text", "found").mapInArrow(remove_covered(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
