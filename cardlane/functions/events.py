@@ -58,6 +58,21 @@ _ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 _INTEGER_TEXT_PATTERN = r"^-?\d{1,19}$"
 
 
+#: Spark's JSON reader otherwise takes text in single quotes, too.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def is_one_value(text: Column) -> Column:
+    """True when the text is a single JSON value with nothing after it.
+
+    Spark's reader stops at the end of the first value. So the text is read inside an array and
+    inside an object; whatever follows the value breaks one of them or adds to it.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def parse_event(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     """Parse JSON text into the event struct.
 
@@ -65,7 +80,7 @@ def parse_event(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     value as its JSON text. Null, empty, malformed or non-object text gives a struct whose
     fields are all null (or a null struct).
     """
-    return F.from_json(text, schema)
+    return F.from_json(text, schema, STRICT_JSON)
 
 
 def evaluate_once(expensive: Column) -> Column:
@@ -84,9 +99,9 @@ def is_json_object(text: Column) -> Column:
 
     ``from_json`` keeps the fields parsed before a break inside a nested object (its partial
     results), so a payload cut off inside ``metadata`` would still show its id; this check
-    reads the whole document and fails on any truncation.
+    reads the whole document and fails on any truncation, and on anything after the object.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False)) & is_one_value(text)
 
 
 def utf8_text(binary: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlane import settings
@@ -55,6 +55,14 @@ def model_inputs(df: DataFrame, prefix: str = "_f_") -> tuple[DataFrame, list[st
     return df.withColumns(cols), names
 
 
+def half_up(part: Column, whole: Column, places: int) -> Column:
+    """``part / whole`` rounded half up, in whole numbers: a quotient that was rounded before would
+    be rounded twice. ``whole`` is positive."""
+    twice = F.abs(part).cast("decimal(28,10)") * F.lit(2 * 10**places) + whole
+    steps = F.call_function("div", twice, 2 * whole)
+    return F.signum(part).cast("decimal(1,0)") * steps / F.lit(10**places)
+
+
 def summary(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Totals, blocked, review queue, block rate (percent) and mean score, rounded half up to
     four places; zeros when there are no rows (global form)."""
@@ -66,8 +74,8 @@ def summary(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
     ]
     grouped = scored.groupBy(*by).agg(*aggs) if by else scored.agg(*aggs)
     total = F.col("total_transactions")
-    rate = F.round(F.lit(100).cast("decimal(20,10)") * F.col("blocked") / F.greatest(total, F.lit(1)), 4)
-    mean = F.round(F.coalesce(F.col("_score_sum") / F.greatest(total, F.lit(1)), F.lit(0)), 4)
+    rate = half_up(100 * F.col("blocked"), F.greatest(total, F.lit(1)), 4)
+    mean = half_up(F.coalesce("_score_sum", F.lit(0)), F.greatest(total, F.lit(1)), 4)
     return grouped.select(
         *(by or []),
         "total_transactions", "blocked", "review_queue",

@@ -189,8 +189,8 @@ def executive_kpis(spark: SparkSession, folder: str, key=None) -> DataFrame:
         F.count_if(F.col("currency") == "USD").alias("_usd_rows"),
         F.count_if(F.col("fraud_label") == "BLOCK").alias("_blocked"),
     )
-    avg_ticket = F.when(F.col("_usd_rows") > 0, F.round(F.col("volume_usd") / F.col("_usd_rows"), 2))
-    rate = F.round(F.lit(100).cast("decimal(20,0)") * F.col("_blocked") / F.col("transactions"), 4)
+    avg_ticket = F.when(F.col("_usd_rows") > 0, scoring.half_up(F.col("volume_usd"), F.col("_usd_rows"), 2))
+    rate = scoring.half_up(100 * F.col("_blocked"), F.col("transactions"), 4)
     return agg.select(
         "event_date", "transactions", "active_accounts", "volume_usd",
         avg_ticket.cast("decimal(38,2)").alias("avg_ticket_usd"),

@@ -36,12 +36,12 @@ def parsed_records(body: Column) -> Column:
     is a JSON object.
     """
     schema = ev.LANDING_RECORD_SCHEMA
-    as_array = F.from_json(body, T.ArrayType(schema))
+    as_array = F.from_json(body, T.ArrayType(schema), ev.STRICT_JSON)
     lines = F.filter(F.split(body, "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")) != F.lit(""))
-    all_objects = F.forall(lines, lambda line: F.json_object_keys(line).isNotNull())
-    as_lines = F.transform(lines, lambda line: F.from_json(line, schema))
+    all_objects = F.forall(lines, ev.is_json_object)
+    as_lines = F.transform(lines, lambda line: F.from_json(line, schema, ev.STRICT_JSON))
     return (
-        F.when(F.json_array_length(body).isNotNull(), as_array)
+        F.when(F.json_array_length(body).isNotNull() & ev.is_one_value(body), as_array)
         .when((F.size(lines) > 0) & all_objects, as_lines)
     )
 

@@ -34,7 +34,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    w = df.write.mode(mode)
+    # Whatever the session's setting, an overwrite leaves no partition of an earlier run behind.
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -25,17 +27,27 @@ def spread_batch(batch: DataFrame, max_rows: int = settings.MAX_MESSAGES_PER_TRI
     return batch.repartition(target) if batch.rdd.getNumPartitions() < target else batch
 
 
+def load_number(spark: SparkSession, batch_id: int) -> int:
+    """Number of a micro-batch that no other stream query shares: the query's id, which lasts as
+    long as its checkpoint, in the upper half and the batch in the lower. Outside a stream query it
+    is the batch's own number."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return ((crc32(query.encode()) >> 1 if query else 0) << 32) + int(batch_id)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``load_id = batch_id``.
+    """Write one micro-batch's rows under a ``load_id`` of its own.
 
     Partitions are (``partition_by``..., ``load_id``) and written with dynamic overwrite, so a
-    retry of the same batch replaces its own files and touches nothing else.
+    retry of the same batch replaces its own files and touches nothing else. A query that starts
+    over with a new checkpoint adds to the rows of the old one.
     """
-    replace_partitions(df.withColumn(LOAD_ID, F.lit(int(batch_id))), path, [*(partition_by or []), LOAD_ID])
+    replace_partitions(df.withColumn(LOAD_ID, F.lit(load_number(df.sparkSession, batch_id))), path, [*(partition_by or []), LOAD_ID])
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, before: int | None = None) -> DataFrame | None:
-    """Rows written by earlier micro-batches (``load_id < before``), or None if nothing yet."""
+    """Rows written by micro-batches before ``before`` and by other stream queries, or None if
+    nothing yet."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,7 +61,8 @@ def read_batches(spark: SparkSession, path: str, schema=None, before: int | None
     except AnalysisException:
         return None  # the folder exists but no batch has written rows yet
     if before is not None:
-        df = df.filter(F.col(LOAD_ID) < F.lit(int(before)))
+        own = load_number(spark, before)
+        df = df.filter((F.col(LOAD_ID) < F.lit(own)) | (F.shiftright(F.col(LOAD_ID).cast("long"), 32) != F.lit(own >> 32)))
     return df
 
 
