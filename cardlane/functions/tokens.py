@@ -59,13 +59,14 @@ def _udf_token(col: Column, key: bytes) -> Column:
     @F.pandas_udf(T.StringType())
     def _token(values: pd.Series) -> pd.Series:
         def one(v):
-            if v is None or v == "":
+            if not v:
                 return ""
-            return hmac.new(key, v.encode("utf-8"), hashlib.sha256).hexdigest()
+            return hmac.new(key, v, hashlib.sha256).hexdigest()
 
         return values.map(one)
 
-    return _token(col)
+    # As bytes: text that is not UTF-8 could not be sent to Python.
+    return _token(F.encode(col, "UTF-8"))
 
 
 def token(col: Column | str, key: str | bytes | None = None, native: bool = False) -> Column:

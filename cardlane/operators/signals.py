@@ -43,7 +43,7 @@ def broadcast_if_small(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_
     measured sizes). ``max_rows=None`` means the caller already decided."""
     if max_rows is None:
         return dim
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
 def _stored(df: DataFrame) -> DataFrame:

@@ -50,8 +50,8 @@ def dlq_replay(spark: SparkSession, folder: str, out: str | None = None, key=Non
     """Replay parse-failure dead letters after the parser fix.
 
     Dead letters are found again in the archived messages by (partition, offset), repaired and
-    re-parsed. Recovered rows are appended to a raw table as the backfill enriches them; the
-    rest stay dead. Replaying twice gives the same rows.
+    re-parsed. Recovered rows are written to a raw table as the backfill enriches them; the
+    rest stay dead, and so do those that now parse but break the table's rules. Replaying twice gives the same rows.
     """
     prepare(spark)
     out = out or job_dir(spark, "dlq_replay")
@@ -63,7 +63,7 @@ def dlq_replay(spark: SparkSession, folder: str, out: str | None = None, key=Non
     routed = ingest.classify(repaired, k, native).persist()
     try:
         sinks.write_table(ingest.dedup_raw(ingest.raw_rows(routed)), f"{out}/raw_transactions", ["event_date"], mode="overwrite")
-        sinks.write_table(routed.filter(~F.col("is_valid")).select("partition", "offset", "kafka_timestamp"), f"{out}/still_dead", mode="overwrite")
+        sinks.write_table(routed.filter(~F.col("is_conforming")).select("partition", "offset", "kafka_timestamp", "dlq_reason"), f"{out}/still_dead", mode="overwrite")
         sinks.write_table(
             routed.select("partition", "offset", F.col("is_valid").alias("replayed"),
                           F.when(F.col("is_valid"), F.col("transaction_id")).alias("transaction_id")),

@@ -12,7 +12,7 @@ from cardlane.operators import ingest, scoring, signals
 from cardlane.operators.staging import STG_COLUMNS
 from cardlane import settings
 from cardlane.plans.ingest import ROUTING_SQL, classified_envelopes, hmac_sql
-from cardlane.plans.staging import STAGING_SQL, read_staging, write_staging
+from cardlane.plans.staging import STAGING_SQL, write_staging
 from cardlane.session import job_dir, prepare
 from cardlane.sources import sinks, tables
 
@@ -44,8 +44,7 @@ def write_raw(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame
     """Deduplicated raw rows written partitioned by event_date and read back."""
     path = f"{out}/raw_transactions"
     raw = ingest.dedup_raw(ingest.raw_rows(classified_envelopes(spark, folder, key)))
-    sinks.write_table(raw, path, ["event_date"], mode="overwrite")
-    return spark.read.parquet(path).select(*ingest.RAW_COLUMNS)
+    return sinks.write_table(raw, path, ["event_date"]).select(*ingest.RAW_COLUMNS)
 
 
 def score(
@@ -113,8 +112,7 @@ def route_decisions(spark: SparkSession, folder: str, key=None) -> DataFrame:
     prepare(spark)
     out = job_dir(spark, "route_decisions")
     scored = score_transactions(spark, folder, out=out, key=key)
-    sinks.write_table(scoring.routes(scored), f"{out}/routes", ["route"], mode="overwrite")
-    return spark.read.parquet(f"{out}/routes").select("transaction_id", "fraud_label", "fraud_score", "route")
+    return sinks.write_table(scoring.routes(scored), f"{out}/routes", ["route"]).select("transaction_id", "fraud_label", "fraud_score", "route")
 
 
 def rule_backtest(spark: SparkSession, folder: str, key=None) -> DataFrame:
@@ -130,21 +128,19 @@ def int_transaction_signals(spark: SparkSession, folder: str, out: str | None =
     merchant, five-minute velocity and device change."""
     prepare(spark)
     out = out or job_dir(spark, "int_transaction_signals")
-    stg = read_staging(spark, write_staging(spark, folder, out, key))
+    stg = write_staging(spark, folder, out, key)
     accounts, merchants = dimensions(spark, folder)
     return signals.with_signals(stg, accounts, merchants).select(*signals.SIGNAL_COLUMNS)
 
 
 def fct_frame(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
-    stg = read_staging(spark, write_staging(spark, folder, out, key))
+    stg = write_staging(spark, folder, out, key)
     accounts, merchants = dimensions(spark, folder)
     return scoring.with_rule_score(scoring.with_features(signals.with_signals(stg, accounts, merchants))).select(*FCT_COLUMNS)
 
 
 def write_fct(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
-    path = f"{out}/fct_transactions"
-    sinks.write_table(fct_frame(spark, folder, out, key), path, ["event_date"], mode="overwrite")
-    return spark.read.parquet(path).select(*FCT_COLUMNS)
+    return sinks.write_table(fct_frame(spark, folder, out, key), f"{out}/fct_transactions", ["event_date"]).select(*FCT_COLUMNS)
 
 
 def fct_transactions(spark: SparkSession, folder: str, out: str | None = None, key=None) -> DataFrame:

@@ -34,11 +34,10 @@ def raw_backfill(spark: SparkSession, folder: str, out: str | None = None, key=N
     routed = ingest.classify(tables.envelopes(spark, folder), k, native).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         raw = ingest.dedup_raw(ingest.raw_rows(routed))
-        sinks.write_table(raw, f"{out}/raw_transactions", ["event_date"], mode="overwrite")
+        stored = sinks.write_table(raw, f"{out}/raw_transactions", ["event_date"])
         sinks.write_table(ingest.dead_letters(routed, k, native), f"{out}/dead_letters", mode="overwrite")
     finally:
         routed.unpersist()
-    stored = spark.read.parquet(f"{out}/raw_transactions")
     return stored.select(*ingest.RAW_COLUMNS)
 
 

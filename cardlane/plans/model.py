@@ -18,8 +18,7 @@ def _scores(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
     """Rule scores written once under ``out`` and read back."""
     path = f"{out}/scores"
     scored = scored_transactions(spark, folder, out, key, rules_only=True).select(*SCORE_COLUMNS)
-    sinks.write_table(scored, path, ["event_date"], mode="overwrite")
-    return spark.read.parquet(path).select(*SCORE_COLUMNS)
+    return sinks.write_table(scored, path, ["event_date"]).select(*SCORE_COLUMNS)
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,22 +46,17 @@ def candidates(spark: SparkSession, folder: str, key=None) -> DataFrame:
     return stream.unionByName(files)
 
 
-def write_staging(spark: SparkSession, folder: str, out: str, key=None) -> str:
-    """Build the staging table and write it partitioned by event_date; returns its path."""
-    path = f"{out}/stg_transactions"
-    sinks.write_table(staging.staging(candidates(spark, folder, key)), path, ["event_date"], mode="overwrite")
-    return path
-
-
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*staging.STG_COLUMNS)
+def write_staging(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
+    """Build the staging table and write it to ``stg_transactions`` in ``out``, by event_date."""
+    table = staging.staging(candidates(spark, folder, key))
+    return sinks.write_table(table, f"{out}/stg_transactions", ["event_date"]).select(*staging.STG_COLUMNS)
 
 
 def stg_transactions(spark: SparkSession, folder: str, out: str | None = None, key=None) -> DataFrame:
     """Staging layer: one current row per transaction from the stream and the file feed."""
     prepare(spark)
     out = out or job_dir(spark, "stg_transactions")
-    return read_staging(spark, write_staging(spark, folder, out, key))
+    return write_staging(spark, folder, out, key)
 
 
 def merge_late(
@@ -75,12 +70,10 @@ def merge_late(
     cut = event_time(F.lit(cutoff))
     cands = candidates(spark, folder, key)
     target = staging.latest_per_transaction(cands.filter(F.col("arrived_at") < cut))
-    sinks.write_table(target, f"{out}/target", ["event_date"], mode="overwrite")
-    target = spark.read.parquet(f"{out}/target")
+    target = sinks.write_table(target, f"{out}/target", ["event_date"])
     updates = cands.filter(F.col("arrived_at") >= cut)
     merged = staging.upsert(target, updates)
-    sinks.write_table(merged, f"{out}/merged", ["event_date"], mode="overwrite")
-    return spark.read.parquet(f"{out}/merged").select(*staging.STG_COLUMNS)
+    return sinks.write_table(merged, f"{out}/merged", ["event_date"]).select(*staging.STG_COLUMNS)
 
 
 def key_audit(spark: SparkSession, folder: str, key=None) -> DataFrame:
@@ -100,18 +93,16 @@ def retention(
     """
     prepare(spark)
     out = out or job_dir(spark, "retention")
-    path = write_staging(spark, folder, out, key)
+    table = write_staging(spark, folder, out, key)
     horizon = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
     report = (
-        spark.read.parquet(path)
-        .groupBy("event_date")
+        table.groupBy("event_date")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .withColumn("expired", F.col("event_date") <= F.lit(horizon))
     )
-    sinks.write_table(report, f"{out}/retention_report")
-    report = spark.read.parquet(f"{out}/retention_report").select("event_date", "row_count", "expired")
+    report = sinks.write_table(report, f"{out}/retention_report").select("event_date", "row_count", "expired")
     expired = [r.event_date for r in report.filter("expired").select("event_date").collect()]
-    _drop_partitions(spark, path, "event_date", expired)
+    _drop_partitions(spark, f"{out}/stg_transactions", "event_date", expired)
     return report
 
 
@@ -134,7 +125,7 @@ def volume_anomaly(spark: SparkSession, folder: str, threshold: float = 3.0, out
     """
     prepare(spark)
     out = out or job_dir(spark, "volume_anomaly")
-    stg = read_staging(spark, write_staging(spark, folder, out, key))
+    stg = write_staging(spark, folder, out, key)
     hour = F.floor(F.unix_seconds("event_ts") / 3600).cast("bigint")
     counts = stg.groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("txn_count")).persist()
     bounds = counts.agg(F.min("h").alias("lo"), F.max("h").alias("hi")).first()

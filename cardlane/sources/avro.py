@@ -70,7 +70,8 @@ def encode_record(row: dict) -> bytes:
         elif kind == "boolean":
             out.append(1 if v else 0)
         else:
-            entries = json.loads(v) if v else {}
+            # The record's map holds text only, so entries without a value are left out.
+            entries = {k: text for k, text in json.loads(v or "{}").items() if text is not None}
             if entries:
                 _put_long(out, len(entries))
                 for k in sorted(entries):

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlane import settings
-from cardlane.functions.tokens import KEY_ENV_VAR
+from cardlane.functions.tokens import resolve_key
 
 
 def job_key(key: str | bytes | None = None) -> tuple[str | bytes, bool]:
     """The key a job tokenizes with, and whether it may be evaluated natively.
 
-    An explicit key or the one in the environment is treated as secret (evaluated in a UDF
-    that keeps it out of plans); the public test key is evaluated natively.
+    The key is the given one or the one in the environment; without either the job fails. It is
+    treated as secret (evaluated in a UDF that keeps it out of plans), unless it is the public key
+    of the sample tables, which is evaluated natively.
     """
-    if key is not None:
-        return key, False
-    env = os.environ.get(KEY_ENV_VAR)
-    if env:
-        return env, False
-    return settings.PUBLIC_TEST_KEY, True
+    key = resolve_key(key)
+    return key, key == settings.PUBLIC_TEST_KEY.encode()
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a Parquet table, optionally partitioned (for example by event_date).
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write a Parquet table, optionally partitioned (for example by event_date), and read it back;
+    a table without rows keeps its columns.
 
     A partitioned write is rebalanced on its partition columns first: rows of one date go to
     the same tasks (few files per date), and adaptive execution splits a very large date over
@@ -39,6 +35,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -1,9 +1,9 @@
-"""Stream deduplication across micro-batches within an event-time horizon.
+"""Stream deduplication across micro-batches within a time horizon.
 
-Repeats of a transaction id whose event times lie within ``delay`` of each other are dropped,
-whatever micro-batches they arrive in. The state keeps each id until the watermark passes
-its event time plus ``delay``. Rows arriving behind the watermark are dropped by Spark, so
-this runs beside the raw path, never in front of it; staging resolves late data.
+Repeats of a transaction id that reach the broker within ``delay`` of each other are dropped,
+whatever micro-batches they arrive in. The state keeps each id until the watermark passes its
+broker time plus ``delay``. The watermark follows broker time, not the time of the event, so a
+transaction that is reported late is kept like any other.
 """
 
 from __future__ import annotations
@@ -16,15 +16,16 @@ from cardlane.sources.sinks import job_key
 
 
 def dedup_within_horizon(rows: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    return rows.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["transaction_id"])
+    """``rows`` need transaction_id and kafka_timestamp."""
+    return rows.withWatermark("kafka_timestamp", delay).dropDuplicatesWithinWatermark(["transaction_id"])
 
 
 def start(envelopes: DataFrame, out: str, checkpoint: str, key=None, delay: str = "10 minutes", trigger: dict | None = None):
     """Conforming transactions, deduplicated within the horizon, appended to Parquet at ``out``
     (the file sink commits each batch once)."""
     k, native = job_key(key)
-    rows = ingest.raw_rows(ingest.classify(envelopes, k, native))
-    deduped = dedup_within_horizon(rows, delay)
+    rows = ingest.classify(envelopes, k, native).filter("is_conforming")
+    deduped = dedup_within_horizon(rows, delay).select(*ingest.RAW_COLUMNS)
     writer = deduped.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return writer.outputMode("append").trigger(**(trigger or {"processingTime": settings.TRIGGER_INTERVAL})).start()
 

@@ -1,14 +1,21 @@
 """Rules that keep tables whole: restarts, rebuilds, strict input and single rounding."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardlane.functions.events import is_json_object
+from cardlane.functions.tokens import KEY_ENV_VAR, python_token, token
 from cardlane.operators.monitor import exact_percentiles
 from cardlane.operators.scoring import half_up
+from cardlane.plans import events, fraud, ingest, staging
+from cardlane.sources.avro import decode_record, encode_record
 from cardlane.sources.landing import parsed_records
-from cardlane.sources.sinks import write_table
+from cardlane.sources.sinks import job_key, write_table
+from cardlane.streaming import dedup
 from cardlane.streaming.batches import write_batch
+from tests.conftest import envelope_rows
 
 
 def test_stream_with_a_new_checkpoint_keeps_earlier_rows(spark, tmp_path):
@@ -64,3 +71,55 @@ def test_percentiles_without_shuffle_reuse(spark):
         assert got == want
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_jobs_without_a_key_fail(monkeypatch):
+    monkeypatch.delenv(KEY_ENV_VAR)
+    with pytest.raises(ValueError):
+        job_key()
+    assert job_key("made up for the test") == (b"made up for the test", False)
+
+
+def test_secret_key_takes_text_that_is_not_utf8(spark):
+    rows = spark.sql("select cast(x'41FF42' as string) as t union all select 'a' union all select ''")
+    got = [{r[0] for r in rows.select(token("t", "made up for the test", native)).collect()} for native in (True, False)]
+    assert got[0] == got[1] and len(got[0]) == 3 and {python_token("a", "made up for the test"), ""} < got[0]
+
+
+def test_jobs_on_tables_without_rows(spark, small, tmp_path):
+    for name in ("envelopes", "landing_files", "accounts", "merchants"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    row = fraud.fraud_summary(spark, str(tmp_path)).first()
+    assert (row.total_transactions, row.blocked, row.review_queue) == (0, 0, 0)
+    for job in (ingest.raw_backfill, staging.stg_transactions, staging.merge_late, staging.retention, fraud.fct_transactions, fraud.route_decisions):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_replayed_message_is_in_exactly_one_table(spark, tmp_path):
+    # Made up for the test: upper-case names that the repair mends; the second has no amount.
+    good = '{"TRANSACTION_ID": "a", "account_id": "x", "amount_cents": 5, "currency": "USD", "merchant_id": "m", "merchant_category_code": "5411", "event_type": "PURCHASE", "event_timestamp": "2026-01-01T00:00:00Z", "card_last_four": "1234"}'
+    values = [good, '{"TRANSACTION_ID": "b"}', "{broken"]
+    envelope_rows(spark, [("k", v, 0, i, "2026-01-01T00:00:00") for i, v in enumerate(values)]).write.parquet(str(tmp_path / "envelopes.parquet"))
+    out = str(tmp_path / "out")
+    assert sorted((r.offset, r.replayed) for r in events.dlq_replay(spark, str(tmp_path), out).collect()) == [(0, True), (1, True), (2, False)]
+    assert [r.kafka_offset for r in spark.read.parquet(f"{out}/raw_transactions").collect()] == [0]
+    assert sorted(r.offset for r in spark.read.parquet(f"{out}/still_dead").collect()) == [1, 2]
+
+
+def test_record_leaves_out_metadata_without_a_value():
+    row = dict.fromkeys(["transaction_id", "account_id", "currency", "merchant_id", "merchant_category_code", "event_type", "event_timestamp", "card_last_four"], "x")
+    row |= {"amount_cents": 1, "is_international": False, "metadata": '{"a": null, "b": "c"}'}
+    assert decode_record(encode_record(row))["metadata"] == '{"b": "c"}'
+
+
+def test_stream_keeps_late_transactions_and_drops_repeats(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # Each file is a batch: a first event, a repeat five minutes later, and one that happened a day before it was sent.
+    arrivals = [("a", "12:00", "2026-01-02"), ("b", "12:04", "2026-01-02"), ("a", "12:05", "2026-01-02"), ("late", "12:30", "2026-01-01")]
+    schema = "transaction_id string, kafka_timestamp timestamp, event_ts timestamp"
+    for name, at, day in arrivals:
+        row = spark.createDataFrame([(name, f"2026-01-02 {at}:00", f"{day} 12:00:00")], "a string, b string, c string")
+        row.select(F.col("a").alias("transaction_id"), F.to_timestamp("b").alias("kafka_timestamp"), F.to_timestamp("c").alias("event_ts")).coalesce(1).write.mode("append").parquet(source)
+    stream = dedup.dedup_within_horizon(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source))
+    stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.transaction_id for r in spark.read.parquet(out).collect()) == ["a", "b", "late"]
