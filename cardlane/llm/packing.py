@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cardlane.llm.storage import documents, stored
 from cardlane.llm.text import lists, map_texts
-from cardlane.llm.tokens import TextEncoder, tokenizer_json
+from cardlane.llm.tokens import text_encoder, tokenizer_json
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -31,7 +31,7 @@ PLACE = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField(
 
 def cut_documents(vocabulary: str, capacity: int, end_id: int):
     """Encode texts, append the end id and cut what is longer than a sequence."""
-    encoder = TextEncoder(vocabulary)
+    encoder = text_encoder(vocabulary)
     end = np.array([end_id], "<u4").tobytes()
 
     def digest(texts):

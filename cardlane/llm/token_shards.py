@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlane.llm.storage import documents, stored
 from cardlane.llm.text import mix
-from cardlane.llm.tokens import TextEncoder, tokenizer_json
+from cardlane.llm.tokens import text_encoder, tokenizer_json
 
 END_ID = 2
 #: A shard is closed once its ids take this many bytes.
@@ -93,7 +93,7 @@ def write_shards(docs: DataFrame, tokenizer: str | None = None, end_id: int = EN
     vocabulary = tokenizer_json(tokenizer)
 
     def shards(batches):
-        encoder, part = TextEncoder(vocabulary), TaskContext.get().partitionId()
+        encoder, part = text_encoder(vocabulary), TaskContext.get().partitionId()
         kind = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         keys, ids, size, number = [], [], 0, 0
 
@@ -131,7 +131,7 @@ ARROW_SHARD = pa.schema([
 def read_documents(batches):
     """Each document of the shards, found through the index where it has an id."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
             shard, keys = TokenShard(row), row["doc_ids"]
             nulls = keys.count(None)
             known = np.array(keys[nulls:], np.int64)

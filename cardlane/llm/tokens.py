@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from functools import lru_cache
 from pathlib import Path
 from unicodedata import is_normalized
 
 TOKENIZER = "word_bpe_49k.json"
-#: Distinct words whose ids a task remembers; beyond it, it starts afresh.
-MAX_REMEMBERED = 1_000_000
+#: Distinct words whose ids a worker process remembers; beyond it, it starts afresh.
+MAX_REMEMBERED = 500_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -87,3 +88,9 @@ class TextEncoder:
             self.stems.clear()
         self._learn({w for w in set().union(*words) if w not in self.known})
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this worker process, which keeps it and the words it has met for later tasks."""
+    return TextEncoder(vocabulary)
