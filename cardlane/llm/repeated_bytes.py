@@ -192,7 +192,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     fields = [T.StructField(n, T.ArrayType(T.LongType())) for n in ("anchor", "around", "first", "last")]
     digests = stored(map_texts(docs.select(text_row().alias("doc"), "text"), lambda: digest_anchors(length), fields).withColumn("row", F.monotonically_increasing_id()), "anchors")
     each = digests.select("row", F.explode(F.arrays_zip(*[f.name for f in fields])).alias("a")).select("row", "a.*")
-    different = each.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("at"))
+    different = stored(each.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("at")), "surroundings")
     shared = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     asked = different.join(shared, "anchor").groupBy("at.row").agg(F.collect_list(F.struct("anchor", "around", "at.first", "at.last")).alias("asked"))
     texts = docs.select(text_row().alias("doc"), F.col("text").cast("binary").alias("text"))
