@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 
 from cardlane.session import job_dir, table_path
 
+#: Setting under which Spark deletes the shuffle files of a query at its end.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared working folder and read it back.
 
     Later branches read the written rows instead of computing them again, and generated row
-    numbers are fixed from here on. Empty tables keep their columns.
+    numbers are fixed from here on. Empty tables keep their columns. The written rows replace the
+    shuffles that made them, whose files are deleted.
     """
-    path = job_dir(df.sparkSession, "corpus", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = job_dir(spark, "corpus", name)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
