@@ -7,6 +7,8 @@ links are confirmed on the full shingle sets and then joined to components.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +22,37 @@ from cardlane.llm.text import ByteHasher, map_texts, mix, windows
 SHINGLE_WORDS = 5
 #: Documents are linked from this similarity (shared shingles in all shingles), in percent.
 LINK_PERCENT = 85
+#: Of documents linked from this similarity, a corpus keeps one.
+DROP_PERCENT = 80
 
-#: MinHash values of a signature, and sorted orders of them. At a similarity of 0.85, two documents
-#: share the first MIN_DEPTH values of at least one order with probability 0.9999.
+#: MinHash values of a signature, and sorted orders of them. Two documents at the limit share the
+#: first values of at least one order with a probability of over 1 - MISSED (see ``least_depth``).
 VALUES = 128
 ORDERS = 16
-MIN_DEPTH, MAX_DEPTH = 5, 12
+MAX_DEPTH = 12
+MISSED = 0.0003
 #: More neighbours than this with one prefix need a longer one.
 CROWD = 400
 #: Up to FEW neighbours are compared in pairs, if a sketch of so many values doesn't rule a link out
-#: (UNLIKELY is 4.5 standard errors below the limit). More of them are compared as one group.
+#: (by so many standard errors below the limit). More of them are compared as one group.
 FEW = 6
 SKETCH = 64
-UNLIKELY = 0.65
+ERRORS = 4.5
 
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
+def least_depth(percent: int) -> int:
+    """Length of the prefixes that are compared: 5 for a limit of 85 %, 4 for 80 %."""
+    return max(1, int(np.log(1 - MISSED ** (1 / ORDERS)) / np.log(percent / 100))) if percent < 100 else MAX_DEPTH
+
+
+def unlikely(percent: int) -> float:
+    """Share of equal sketch values below which a link is ruled out."""
+    limit = percent / 100
+    return limit - ERRORS * (limit * (1 - limit) / SKETCH) ** 0.5
+
+
 def shingles(hasher: ByteHasher, text: bytes) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles; a shorter text is one shingle as a whole."""
     words = hasher.words(text)
@@ -117,23 +133,24 @@ def forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tied, reached[tied]
 
 
-def neighbours(batches):
+def neighbours(batches, percent: int):
     """Groups to confirm among sorted rows. Few neighbours are paired off if their sketches agree;
     many make one group. Rows that share a short prefix are handled together."""
     held: list[pa.RecordBatch] = []
+    depth, least = least_depth(percent), unlikely(percent)
 
     def groups(rows: pa.Table):
         place, sketch = matrix(rows.column("place").combine_chunks(), ">u2"), matrix(rows.column("sketch").combine_chunks(), "u1")
         whole = rows.column("whole").to_numpy()
         shared = np.concatenate([[0], np.cumprod(place[1:] == place[:-1], axis=1).sum(axis=1) - 1])
         found, members = [], []
-        for a, b in crowds(shared, 0, len(rows), MIN_DEPTH):
+        for a, b in crowds(shared, 0, len(rows), depth):
             if b - a > FEW:
                 members.append(np.sort(whole[a:b]))
                 continue
             part = sketch[a:b]
             first, second = np.triu_indices(b - a, 1)
-            alike = (part[first] == part[second]).mean(axis=1) >= UNLIKELY
+            alike = (part[first] == part[second]).mean(axis=1) >= least
             found.append(np.stack([whole[a:b][first[alike]], whole[a:b][second[alike]]], axis=1))
         pairs = np.unique(np.sort(np.concatenate([*found, np.empty((0, 2), np.int64)]), axis=1), axis=0)
         # A group's number follows from its members, so that other orders find the same one.
@@ -141,7 +158,7 @@ def neighbours(batches):
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(numbers).view(np.int64)), pa.array(np.concatenate([pairs.ravel(), *members]))], names=["group", "whole"])
 
     def prefix(batch, at):
-        return batch.column("place")[at].as_py()[: 2 + 2 * MIN_DEPTH]
+        return batch.column("place")[at].as_py()[: 2 + 2 * depth]
 
     for batch in batches:
         if not batch.num_rows:
@@ -150,7 +167,7 @@ def neighbours(batches):
             yield groups(pa.Table.from_batches(held))
             held = []
         # rows of the last prefix wait for the next batch
-        keys = matrix(batch.column("place"), "u1")[:, : 2 + 2 * MIN_DEPTH]
+        keys = matrix(batch.column("place"), "u1")[:, : 2 + 2 * depth]
         other = np.flatnonzero((keys != keys[-1]).any(axis=1))
         cut = int(other[-1]) + 1 if len(other) else 0
         if cut:
@@ -183,12 +200,12 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def confirm(batches):
+def confirm(batches, percent: int):
     """Links of each group, from its full shingle sets; rows come sorted by group."""
 
     def links(whole: list[int], sets: list[np.ndarray]):
         shared, size = shared_counts(sets), np.array([len(s) for s in sets])
-        a, b = forest(100 * shared >= LINK_PERCENT * (size[:, None] + size - shared))
+        a, b = forest(100 * shared >= percent * (size[:, None] + size - shared))
         return [(whole[i], whole[j]) for i, j in zip(a.tolist(), b.tolist())]
 
     group, whole, sets = None, [], []
@@ -206,16 +223,16 @@ def confirm(batches):
         yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links(whole, sets)], LINKS)
 
 
-def candidate_groups(signatures: DataFrame) -> DataFrame:
+def candidate_groups(signatures: DataFrame, percent: int) -> DataFrame:
     """Groups of different sets that the forest proposes to compare: group, whole. ``signatures``:
     whole, signature."""
     placed = signatures.mapInArrow(in_orders, "whole long, place binary, sketch binary")
     ranged = placed.repartitionByRange("place", "sketch").sortWithinPartitions("place", "sketch")
-    return ranged.mapInArrow(neighbours, "group long, whole long").distinct()
+    return ranged.mapInArrow(partial(neighbours, percent=percent), "group long, whole long").distinct()
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every row's doc_id, text_hash, n_shingles, component_id and kept.
+def group_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
+    """Every row's doc_id, text_hash, n_shingles, component_id and kept; links begin at ``percent``.
 
     component_id is the smallest id reachable over links, the row's own included; ids that are
     null count only where there is no other. Texts without words are linked with nothing.
@@ -224,14 +241,14 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("whole", T.LongType()), T.StructField("signature", T.BinaryType())]
     digests = stored(map_texts(texts, digest_signatures, fields), "signatures")
     full = digests.where("whole is not null")
-    groups = stored(candidate_groups(full.select("whole", "signature").dropDuplicates(["whole"])), "groups")
+    groups = stored(candidate_groups(full.select("whole", "signature").dropDuplicates(["whole"]), percent), "groups")
 
     # One text for each set that is in a group, and its full set of shingles.
     chosen = full.groupBy("whole").agg(F.min(F.struct("doc_id", "text_hash")).alias("doc")).join(groups.select("whole").distinct(), "whole")
     source = docs.select(text_row().alias("doc"), "text").join(chosen, "doc").select("whole", "text")
     sets = map_texts(source, digest_sets, [T.StructField("found", T.BinaryType())]).dropDuplicates(["whole"])
     compared = groups.join(sets, "whole").select("group", "whole", "found")
-    links = compared.repartition("group").sortWithinPartitions("group").mapInArrow(confirm, "a long, b long")
+    links = compared.repartition("group").sortWithinPartitions("group").mapInArrow(partial(confirm, percent=percent), "a long, b long")
 
     grouped = full.select("whole", "doc_id").join(components(links).withColumnRenamed("id", "whole"), "whole", "left")
     grouped = grouped.select("whole", "doc_id", F.coalesce("component", "whole").alias("component"))
@@ -241,9 +258,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = DROP_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates; repeated rows count as one."""
-    kept = group_near_duplicates(docs).where("kept").select(F.struct("doc_id", "text_hash").alias("doc")).distinct()
+    kept = group_near_duplicates(docs, percent).where("kept").select(F.struct("doc_id", "text_hash").alias("doc")).distinct()
     joined = docs.alias("d").join(kept.alias("k"), text_row("d") == F.col("k.doc"))
     return joined.select(F.struct("d.*").alias("row"), "k.doc").dropDuplicates(["doc"]).select("row.*")
 

@@ -70,6 +70,17 @@ def test_one_of_each_stays(make_docs):
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_copies_between_the_two_limits_are_grouped_only_by_the_lower_one(make_docs):
+    rows = []
+    for k in range(40):
+        words = prose(3000 + k, 204)
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join("new" if i in (30, 80, 130, 180) else w for i, w in enumerate(words)))]
+    one, other = plain_set(rows[0][1]), plain_set(rows[1][1])
+    assert 0.8 <= len(one & other) / len(one | other) < 0.85
+    assert near_duplicates.keep_one_of_each(make_docs(rows)).count() == 40
+    assert near_duplicates.group_near_duplicates(make_docs(rows)).where("kept").count() == 80
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(50)] + [(7, 7), (500, 501), (501, 500)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
