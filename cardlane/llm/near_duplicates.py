@@ -1,8 +1,9 @@
 """Find documents whose sets of five-word shingles are nearly the same.
 
 An LSH forest proposes pairs: MinHash signatures are sorted in several orders, and neighbours that
-share a long enough prefix are compared. Where very many share one, the prefix must be longer. All
-links are confirmed on the full shingle sets and then joined to components.
+share a long enough prefix are compared. Where very many share one, the prefix must be longer first;
+what such a crowd's links leave apart is then searched by its rarest shingles, which misses no link.
+All links are confirmed on the full shingle sets and then joined to components.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ VALUES = 128
 ORDERS = 16
 MAX_DEPTH = 12
 MISSED = 0.0003
-#: More neighbours than this with one prefix need a longer one.
+#: More neighbours than this with one prefix are a crowd, and need a longer one at first.
 CROWD = 400
 #: Up to FEW neighbours are compared in pairs, if a sketch of so many values doesn't rule a link out
 #: (by so many standard errors below the limit). More of them are compared as one group.
@@ -39,6 +40,9 @@ FEW = 6
 SKETCH = 64
 ERRORS = 4.5
 
+#: Shingles are counted in so many buckets.
+BUCKETS = 1 << 16
+
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -135,7 +139,8 @@ def forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def neighbours(batches, percent: int):
     """Groups to confirm among sorted rows. Few neighbours are paired off if their sketches agree;
-    many make one group. Rows that share a short prefix are handled together."""
+    many make one group. Rows that share a short prefix are handled together. Crowds are also named
+    as a whole, by one number for each prefix."""
     held: list[pa.RecordBatch] = []
     depth, least = least_depth(percent), unlikely(percent)
 
@@ -155,7 +160,15 @@ def neighbours(batches, percent: int):
         pairs = np.unique(np.sort(np.concatenate([*found, np.empty((0, 2), np.int64)]), axis=1), axis=0)
         # A group's number follows from its members, so that other orders find the same one.
         numbers = [np.repeat(windows(pairs.ravel().view(np.uint64), 2)[::2], 2)] + [np.repeat(mix(m.view(np.uint64)).sum(), len(m)) for m in members]
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(numbers).view(np.int64)), pa.array(np.concatenate([pairs.ravel(), *members]))], names=["group", "whole"])
+        starts = np.concatenate([np.flatnonzero(shared < depth), [len(rows)]])
+        crowded = np.diff(starts) > CROWD
+        # The first and the last prefix may have more rows elsewhere.
+        crowded[[0, -1]] = True
+        crowded = np.repeat(crowded, np.diff(starts))
+        numbers.append(windows(place[crowded, : 1 + depth].astype(np.uint64).ravel(), 1 + depth)[:: 1 + depth])
+        members.append(whole[crowded])
+        group, one = np.concatenate(numbers).view(np.int64), np.concatenate([pairs.ravel(), *members])
+        return pa.RecordBatch.from_arrays([pa.array(group), pa.array(one), pa.array(np.arange(len(one)) >= len(one) - crowded.sum())], names=["group", "whole", "crowd"])
 
     def prefix(batch, at):
         return batch.column("place")[at].as_py()[: 2 + 2 * depth]
@@ -224,11 +237,79 @@ def confirm(batches, percent: int):
 
 
 def candidate_groups(signatures: DataFrame, percent: int) -> DataFrame:
-    """Groups of different sets that the forest proposes to compare: group, whole. ``signatures``:
-    whole, signature."""
+    """Groups of different sets that the forest proposes to compare, and crowds: group, whole, crowd.
+    ``signatures``: whole, signature."""
     placed = signatures.mapInArrow(in_orders, "whole long, place binary, sketch binary")
     ranged = placed.repartitionByRange("place", "sketch").sortWithinPartitions("place", "sketch")
-    return ranged.mapInArrow(partial(neighbours, percent=percent), "group long, whole long").distinct()
+    return ranged.mapInArrow(partial(neighbours, percent=percent), "group long, whole long, crowd boolean").distinct()
+
+
+def confirmed(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within groups (group, whole) of sets (whole, found)."""
+    compared = groups.join(sets, "whole").select("group", "whole", "found")
+    return compared.repartition("group").sortWithinPartitions("group").mapInArrow(partial(confirm, percent=percent), "a long, b long")
+
+
+def split_crowds(crowds: DataFrame, linked: DataFrame) -> DataFrame:
+    """Members (whole, component) of the crowds (group, whole) that lie in several components."""
+    component = F.coalesce("component", "whole").alias("component")
+    held = stored(crowds.join(linked.withColumnRenamed("id", "whole"), "whole", "left").select("group", "whole", component), "crowds")
+    split = stored(held.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group"), "split-crowds")
+    return held.join(split, "group").select("whole", "component").distinct()
+
+
+def bucket_counts(batches):
+    """How often a task's sets hold shingles of each bucket, from twice."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 100):
+            held = np.frombuffer(b"".join(batch.column("found").slice(at, 100).to_pylist()), np.uint64)
+            counts += np.bincount((held % BUCKETS).astype(np.int64), minlength=BUCKETS)
+    often = np.flatnonzero(counts > 1)
+    yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], names=["bucket", "n"])
+
+
+def rare_shingles(batches, seen: np.ndarray, percent: int):
+    """So many of each set's rarest shingles that the rest is too few for a link."""
+
+    def rarest(found: bytes) -> np.ndarray:
+        held = np.frombuffer(found, np.int64)
+        order = np.lexsort((held, seen[held.view(np.uint64) % BUCKETS]))
+        return held[order[: len(held) * (100 - percent) // 100 + 1]]
+
+    for batch in batches:
+        for at in range(0, batch.num_rows, 100):
+            part = batch.slice(at, 100)
+            rare = [rarest(f) for f in part.column("found").to_pylist()]
+            whole, component = (np.repeat(part.column(c).to_numpy(), [len(x) for x in rare]) for c in ("whole", "component"))
+            yield pa.RecordBatch.from_arrays([pa.array(whole), pa.array(component), pa.array(np.concatenate(rare))], names=["whole", "component", "shingle"])
+
+
+def groups_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Groups (group, whole) in which all links between components can be found. ``sets``:
+    whole, component, found.
+
+    Two linked sets share one of their rarest shingles, if so many of each are taken that the rest
+    is too few for a link. Any order does that all sets keep to, so counts of buckets of shingles tell
+    which are rare. Sets that such shingles connect are compared, all with all that are not
+    in the largest component among them, in blocks of about CROWD.
+    """
+    counts = sets.select("found").mapInArrow(bucket_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(BUCKETS, np.int64)
+    seen[counts.column("bucket").to_numpy()] = counts.column("n").to_numpy()
+    rare = sets.select("whole", "component", "found").mapInArrow(partial(rare_shingles, seen=seen, percent=percent), "whole long, component long, shingle long")
+    rare = stored(rare, "rare-shingles")
+    across = stored(rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle"), "shared-shingles")
+    connected = components(rare.join(across, "shingle").select(F.col("whole").alias("a"), F.col("shingle").alias("b")))
+    regions = stored(sets.select("whole", "component").join(connected.select(F.col("id").alias("whole"), F.col("component").alias("region")), "whole"), "regions")
+
+    counts = regions.groupBy("region", "component").agg(F.count("*").alias("n"))
+    sizes = stored(counts.groupBy("region").agg(F.sum("n").alias("n_all"), F.max(F.struct("n", "component")).alias("largest")), "region-sizes")
+    placed = regions.join(sizes, "region").withColumn("blocks", F.ceil(F.col("n_all") / CROWD)).withColumn("others", F.ceil((F.col("n_all") - F.col("largest.n")) / CROWD))
+    block, other = F.pmod(F.xxhash64("whole"), "blocks").alias("block"), F.pmod(F.xxhash64("whole"), "others").alias("other")
+    every = placed.where("others > 0").select("region", "whole", block, F.explode(F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).alias("other"))
+    outside = placed.where("component != largest.component").select("region", "whole", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), other)
+    return every.union(outside).select(F.xxhash64("region", "block", "other").alias("group"), "whole").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
@@ -241,16 +322,23 @@ def group_near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataF
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("whole", T.LongType()), T.StructField("signature", T.BinaryType())]
     digests = stored(map_texts(texts, digest_signatures, fields), "signatures")
     full = digests.where("whole is not null")
-    groups = stored(candidate_groups(full.select("whole", "signature").dropDuplicates(["whole"]), percent), "groups")
-
-    # One text for each set that is in a group, and its full set of shingles.
-    chosen = full.groupBy("whole").agg(F.min(F.struct("doc_id", "text_hash")).alias("doc")).join(groups.select("whole").distinct(), "whole")
-    source = docs.select(text_row().alias("doc"), "text").join(chosen, "doc").select("whole", "text")
-    sets = map_texts(source, digest_sets, [T.StructField("found", T.BinaryType())]).dropDuplicates(["whole"])
-    compared = groups.join(sets, "whole").select("group", "whole", "found")
-    links = compared.repartition("group").sortWithinPartitions("group").mapInArrow(partial(confirm, percent=percent), "a long, b long")
-
-    grouped = full.select("whole", "doc_id").join(components(links).withColumnRenamed("id", "whole"), "whole", "left")
+    proposed = stored(candidate_groups(full.select("whole", "signature").dropDuplicates(["whole"]), percent), "groups")
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """One text for each set that is wanted, and its full set of shingles."""
+        chosen = full.groupBy("whole").agg(F.min(F.struct("doc_id", "text_hash")).alias("doc")).join(wanted.select("whole").distinct(), "whole")
+        source = docs.select(text_row().alias("doc"), "text").join(chosen, "doc").select("whole", "text")
+        return map_texts(source, digest_sets, [T.StructField("found", T.BinaryType())]).dropDuplicates(["whole"])
+
+    groups = proposed.where("not crowd").select("group", "whole")
+    linked = components(confirmed(groups, sets_of(groups), percent))
+    apart = stored(split_crowds(proposed.where("crowd").select("group", "whole"), linked), "apart")
+    if not apart.isEmpty():
+        sets = stored(sets_of(apart).join(apart, "whole"), "crowd-sets")
+        further = confirmed(groups_by_rare_shingles(sets, percent), sets, percent)
+        linked = components(linked.select(F.col("id").alias("a"), F.col("component").alias("b")).union(further))
+
+    grouped = full.select("whole", "doc_id").join(linked.withColumnRenamed("id", "whole"), "whole", "left")
     grouped = grouped.select("whole", "doc_id", F.coalesce("component", "whole").alias("component"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = grouped.select("whole", "component").distinct().join(least, "component").select("whole", "component_id")

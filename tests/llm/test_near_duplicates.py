@@ -70,6 +70,24 @@ def test_one_of_each_stays(make_docs):
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_texts_linked_to_one_member_of_a_large_crowd_are_found(make_docs):
+    base = prose(77, 300)
+    crowd = [changed(base, 0.012, i) for i in range(2500)]
+    rows, linked = [(i, " ".join(words)) for i, words in enumerate(crowd)], []
+    for i in range(0, 2500, 5):
+        words = list(crowd[i])
+        for n, at in enumerate(range(20, 300, 35)):
+            words[at] = f"other{i}x{n}"
+            one, text = plain_set(" ".join(crowd[i])), " ".join(words)
+            if len(one & plain_set(text)) < 0.86 * len(one | plain_set(text)):
+                break
+            last = text
+        linked.append(10_000 + i)
+        rows.append((10_000 + i, last))
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(make_docs(rows)).collect()}
+    assert [i for i in linked if got[i] != got[i - 10_000]] == []
+
+
 def test_copies_between_the_two_limits_are_grouped_only_by_the_lower_one(make_docs):
     rows = []
     for k in range(40):
