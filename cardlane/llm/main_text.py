@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,12 @@ BESIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+#: Start tags that end an open paragraph.
+ENDS_P = set("address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table ul".split())
+#: Elements without a needed end tag: the open ones that a start tag ends, and those it doesn't look beyond.
+ENDS = {name: ({"p"}, {"article", "button", "caption", "table", "td", "th"}) for name in ENDS_P}
+ENDS_ITEM = {"li": ({"li"}, {"ol", "ul", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"})}
+
 SILENT = re.compile(rf"(?is)<!--.*?(?:-->|$)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>")
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""")
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
@@ -35,29 +42,60 @@ WINDOW_LINES = 3
 SURGE = 80
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
-    """Text and length of each line, and whether the page marks its article.
+class OpenElements:
+    """The elements open at a place of a page, each with the number of its first line."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int]] = []
+        self.count: Counter[str] = Counter()
+
+    def push(self, name: str, line: int) -> None:
+        self.stack.append((name, line))
+        self.count[name] += 1
+
+    def end(self, names: set[str], beyond: set[str]) -> list[tuple[str, int]]:
+        """Close the innermost element of ``names`` with all in it, unless one of ``beyond`` is nearer."""
+        if not any(self.count[n] for n in names):
+            return []
+        for at in range(len(self.stack) - 1, -1, -1):
+            name = self.stack[at][0]
+            if name in names:
+                closed = self.stack[at:]
+                del self.stack[at:]
+                self.count.subtract(n for n, _ in closed)
+                return closed
+            if name in beyond:
+                break
+        return []
+
+
+def page_lines(page: str) -> tuple[list[tuple[str, int, int]], bool]:
+    """Text and length of each line and the first line of the element around its block, and whether
+    the page marks its article.
 
     Text beside the article gives one empty line. Links add to a line's length only in a marked article.
     """
     page = SILENT.sub(" ", page)
     marked = re.search(r"(?i)<article\b", page) is not None
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, int]] = []
     text: list[str] = []
-    length = article = links = 0
-    hidden, depth = "", 0
+    length = links = 0
+    opened = OpenElements()
+    # how many elements are open around the one whose text is skipped
+    hidden: int | None = None
 
     def end_line():
         nonlocal length
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            lines.append((line, length))
+            around = [first for name, first in opened.stack[-20:] if name not in INLINE]
+            lines.append((line, length, around[-2] if len(around) > 1 else 0))
         text.clear()
         length = 0
 
     def add(part: str):
         nonlocal length
-        if not hidden and (article or not marked):
+        if hidden is None and (opened.count["article"] or not marked):
             text.append(part)
             length += 0 if links and not marked else len(part.strip())
 
@@ -66,24 +104,29 @@ def page_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
         add(page[at : tag.start()])
         at = tag.end()
         closes, name = tag[1], tag[2].lower()
-        if hidden:
-            depth += 0 if name != hidden else -1 if closes else 1
-            if not depth:
-                hidden = ""
-            continue
-        if name in INLINE:
-            links = max(0, links + (-1 if closes else 1)) if name == "a" else links
-            add(" " if name == "br" else "")
+        if hidden is None:
+            if name in INLINE:
+                links = max(0, links + (-1 if closes else 1)) if name == "a" else links
+                add(" " if name == "br" else "")
+            else:
+                end_line()
+                links = 0
+        if closes:
+            opened.end({name}, {"article"})
         else:
-            end_line()
-            links = 0
-        if name == "article":
-            article = max(0, article + (-1 if closes else 1))
-        elif not closes and name not in VOID and name not in ("html", "body", "main"):
-            if (name in BESIDE and not (name == "header" and article)) or any(BESIDE_NAMES.search(n.strip("\"'")) for n in NAMES.findall(tag[3])):
+            for ends in (ENDS, ENDS_ITEM):
+                if name in ends:
+                    opened.end(*ends[name])
+        if hidden is not None and len(opened.stack) <= hidden:
+            hidden = None
+        if closes or name in VOID:
+            continue
+        if hidden is None and name not in ("html", "body", "main", "article"):
+            if (name in BESIDE and not (name == "header" and opened.count["article"])) or any(BESIDE_NAMES.search(n.strip("\"'")) for n in NAMES.findall(tag[3])):
                 end_line()
-                lines.append(("", 0))
-                hidden, depth = name, 1
+                lines.append(("", 0, 0))
+                hidden = len(opened.stack)
+        opened.push(name, len(lines))
     add(page[at:])
     end_line()
     return lines, marked
@@ -92,7 +135,7 @@ def page_lines(page: str) -> tuple[list[tuple[str, int]], bool]:
 def main_text(page: str | None) -> str:
     """The article's lines; empty if the page has no text."""
     lines, marked = page_lines(page or "")
-    lengths = [n for _, n in lines]
+    lengths = [n for _, n, _ in lines]
     sums = [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lines))]
     best: tuple[int, int, int] = (0, 0, 0)
     for surge in (1,) if marked else (SURGE, 1):
@@ -108,7 +151,7 @@ def main_text(page: str | None) -> str:
         if best[0]:
             break
     found = [i for i in range(-best[1], best[2]) if lengths[i]]
-    return "\n".join(line for line, _ in lines[found[0] : found[-1] + 1] if line) if found else ""
+    return "\n".join(line for line, _, _ in lines[found[0] : found[-1] + 1] if line) if found else ""
 
 
 @F.pandas_udf(T.StringType())

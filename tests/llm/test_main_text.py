@@ -20,6 +20,12 @@ def test_unmarked_page_keeps_text_between_surge_and_dive():
     assert main_text("just text") == "just text"
 
 
+def test_skipped_elements_without_end_tag_end():
+    assert main_text('<article><p class="ad">Buy<p>Text</p><p>More</p></article>') == "Text\nMore"
+    assert main_text('<article><ul><li class="ad">Buy<li>Text</ul><p>More</article>') == "Text\nMore"
+    assert main_text('<article><div><p class="ad">Buy</div>Text<ul><li class="ad">Buy</ul>More</article>') == "Text\nMore"
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>x"), (3, "u", PAGE), (3, "u", PAGE), (4, "u", "<article>" + "<p>long text</p>" * 50_000 + "</article>")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
