@@ -1,8 +1,9 @@
 """Take the main text out of web pages by the distribution of text over their lines.
 
-Markup is turned into lines, one per block. Text lengths are summed over a sliding window of lines;
-the article lies between the point where the sums surge and the point where they dive again. Text in
-elements that never hold the article counts as none.
+Markup is turned into lines, one per block. Text in elements that never hold the article counts as
+none. A marked article is taken whole. On other pages, text lengths are summed over a sliding window of
+lines; the article lies between the point where the sums surge and the point where they dive for the
+last time within the element that holds it.
 """
 
 from __future__ import annotations
@@ -132,26 +133,39 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, int]], bool]:
     return lines, marked
 
 
+def surges(lengths: list[int], limit: int) -> list[tuple[int, int]]:
+    """Stretches of lines between a surge of text and the next dive."""
+    found, start = [], None
+    for i in range(len(lengths) + 1):
+        total = sum(lengths[i : i + WINDOW_LINES])
+        if start is None and total >= limit:
+            start = i
+        elif start is not None and total < limit:
+            # the last window that reached the limit ends up to two lines later
+            found.append((start, min(len(lengths), i + WINDOW_LINES - 1)))
+            start = None
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The article's lines; empty if the page has no text."""
     lines, marked = page_lines(page or "")
+    if marked:
+        return "\n".join(line for line, _, _ in lines if line)
     lengths = [n for _, n, _ in lines]
-    sums = [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lines))]
-    best: tuple[int, int, int] = (0, 0, 0)
-    for surge in (1,) if marked else (SURGE, 1):
-        start = None
-        for i, total in enumerate([*sums, 0]):
-            if start is None and total >= surge:
-                start = i
-            elif start is not None and total < surge:
-                # the last window that reached the limit ends up to two lines later
-                end = min(len(lines), i + WINDOW_LINES - 1)
-                best = max(best, (sum(lengths[start:end]), -start, end))
-                start = None
-        if best[0]:
-            break
-    found = [i for i in range(-best[1], best[2]) if lengths[i]]
-    return "\n".join(line for line, _, _ in lines[found[0] : found[-1] + 1] if line) if found else ""
+    found = surges(lengths, SURGE) or surges(lengths, 1)
+    if not found:
+        return ""
+    start, end = max(found, key=lambda f: (sum(lengths[f[0] : f[1]]), -f[0]))
+    # The element that holds most of the longest stretch holds the article's other stretches too.
+    held: Counter[int] = Counter()
+    for _, n, element in lines[start:end]:
+        held[element] += n
+    element = held.most_common(1)[0][0]
+    same = [(a, b) for a, b in found if (a, b) == (start, end) or any(e == element and n for _, n, e in lines[a:b])]
+    inside = {i for a, b in same for i in range(a, b)}
+    full = [i for i in range(same[0][0], same[-1][1]) if lengths[i]]
+    return "\n".join(lines[i][0] for i in range(full[0], full[-1] + 1) if lines[i][0] and (i in inside or lengths[i]))
 
 
 @F.pandas_udf(T.StringType())

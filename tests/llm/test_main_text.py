@@ -20,6 +20,17 @@ def test_unmarked_page_keeps_text_between_surge_and_dive():
     assert main_text("just text") == "just text"
 
 
+def test_marked_article_stays_whole_around_skipped_elements():
+    skipped = '<div class="share">Share</div><div class="ad">Buy</div><div class="newsletter">Join</div>'
+    assert main_text(f"<article><p>Short start.</p>{skipped}<p>The longer rest of it.</p></article>") == "Short start.\nThe longer rest of it."
+
+
+def test_unmarked_article_goes_on_after_short_lines():
+    text = "Many words are written here. " * 8
+    page = f"<div><a href='/'>Home</a></div><div><p>{text}</p><ul><li>One<li>Two<li>Three<li>Four<li>Five</ul><p>{text}{text}</p></div>"
+    assert main_text(page).split("\n") == [text.strip(), "One", "Two", "Three", "Four", "Five", (text + text).strip()]
+
+
 def test_skipped_elements_without_end_tag_end():
     assert main_text('<article><p class="ad">Buy<p>Text</p><p>More</p></article>') == "Text\nMore"
     assert main_text('<article><ul><li class="ad">Buy<li>Text</ul><p>More</article>') == "Text\nMore"
