@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlane.llm.storage import documents, stored, text_row
+from cardlane.llm.storage import documents, small_batches, stored, text_row
 from cardlane.llm.text import ByteHasher, line_bounds, lists, map_texts, windows
 
 WINDOW_LINES = 3
@@ -74,14 +74,15 @@ def without_cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
 
 def trimmed(docs: DataFrame) -> DataFrame:
     """Struct columns ``d``, a row of ``docs`` with what is left of its text, and ``n_removed``."""
+    small_batches(docs.sparkSession)
     joined = docs.alias("d").join(repeated_lines(docs).alias("r"), text_row("d") == F.col("r.doc"), "left")
     row = F.struct(*[without_cut("d.text", "r.cut").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
-    return joined.select(row.alias("d"), F.coalesce(F.size("r.cut"), F.lit(0)).cast("long").alias("n_removed"))
+    return joined.select(row.alias("d"), F.coalesce(F.array_size("r.cut"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated runs of lines; a document of which no word is left goes."""
-    left = trimmed(docs).where("n_removed <= 0 or d.text rlike '[^ \\\\t-\\\\r]'")
+    left = trimmed(docs).where("n_removed = 0 or d.text rlike '[^ \\\\t-\\\\r]'")
     return left.select("d.*")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlane.llm.storage import documents, stored, text_row
+from cardlane.llm.storage import documents, small_batches, stored, text_row
 from cardlane.llm.text import ByteHasher, line_bounds, lists, map_texts, windows
 
 SYMBOLS = b"#*$%&|<>"
@@ -157,6 +157,7 @@ def without_lines(texts: pd.Series, common: pd.Series) -> pd.Series:
 
 def keep_good(docs: DataFrame, **limits) -> DataFrame:
     """The documents that pass, without their common lines; all columns of ``docs`` stay."""
+    small_batches(docs.sparkSession)
     passed = judge(docs, **limits).where("kept")
     passed = passed.select(F.struct("doc_id", "text_hash").alias("doc"), "common").dropDuplicates(["doc"])
     joined = docs.alias("d").join(passed.alias("p"), text_row("d") == F.col("p.doc"))

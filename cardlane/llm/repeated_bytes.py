@@ -219,5 +219,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
 
 
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """What repeated strings of 400 bytes leave of each document of the folder."""
-    return remove_repeats(documents(spark, folder)).drop("kept")
+    """What repeated strings of 400 bytes leave of each document of the folder.
+
+    ``text`` is what is left, where a character that lost some of its bytes shows as U+FFFD.
+    """
+    return remove_repeats(documents(spark, folder)).withColumn("text", F.expr("make_valid_utf8(cast(kept as string))")).drop("kept")

@@ -11,6 +11,15 @@ from cardlane.session import job_dir, table_path
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Texts that Spark hands to a Python worker at once; its default of 10,000 takes much memory.
+TEXTS_PER_BATCH = 500
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python workers in batches that are small even for long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared working folder and read it back.
 
