@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlane import settings
 from cardlane.functions import events as ev
 from cardlane.functions.tokens import account_token, token
+from cardlane.sources import avro
 
 RAW_COLUMNS = [
     "transaction_id", "account_id_token", "account_id", "amount_cents", "amount_dollars", "currency",
@@ -37,6 +39,13 @@ def parse_envelopes(envelopes: DataFrame, schema=ev.EVENT_SCHEMA) -> DataFrame:
     )
 
 
+def is_valid_payload(value: Column) -> Column:
+    """Whether a message's payload is a valid event: one complete JSON object with a transaction id."""
+    text = ev.utf8_text(value)
+    named = F.from_json(text, T.StructType([ev.EVENT_SCHEMA["transaction_id"]]), ev.STRICT_JSON)["transaction_id"]
+    return F.coalesce(named.isNotNull(), F.lit(False)) & ev.is_json_object(text)
+
+
 def conforms(df: DataFrame | None = None) -> Column:
     """The raw table's rules: required columns present and text within its maximum length."""
     cond = F.lit(True)
@@ -85,14 +94,28 @@ def classify(
     """
     parsed = parse_envelopes(envelopes)
     flat = parsed.select("partition", "offset", "kafka_timestamp", "kafka_key", "well_formed", "data.*")
-    valid = F.col("transaction_id").isNotNull() & F.col("well_formed")
-    enriched = flat.select(
+    return route(flat.withColumn("is_valid", F.col("transaction_id").isNotNull() & F.col("well_formed")), key, native, ingested_at)
+
+
+def classify_binary(envelopes: DataFrame, key: str | bytes | None = None, native: bool = False, ingested_at: Column | None = None) -> DataFrame:
+    """The messages framed as binary records with their route, as ``classify`` gives it for JSON.
+    Every record that decodes is valid; an empty text in it is a value, not a null."""
+    messages = envelopes.select(
+        "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), ev.utf8_text(F.col("key")).alias("kafka_key"), "value"
+    )
+    return route(avro.decoded_events(messages).withColumnRenamed("decoded", "is_valid"), key, native, ingested_at)
+
+
+def route(events: DataFrame, key: str | bytes | None = None, native: bool = False, ingested_at: Column | None = None) -> DataFrame:
+    """Parsed events (coordinates, ``kafka_timestamp``, ``kafka_key``, ``is_valid`` and the event
+    fields) to the columns that ``classify`` describes."""
+    enriched = events.select(
         "partition",
         "offset",
         "kafka_timestamp",
         "kafka_key",
-        valid.alias("is_valid"),
-        F.when(valid, account_token(F.col("account_id"), key, native)).alias("account_id_token"),
+        "is_valid",
+        F.when(F.col("is_valid"), account_token(F.col("account_id"), key, native)).alias("account_id_token"),
         *enrich_columns(ingested_at),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
@@ -124,7 +147,7 @@ def dead_letters(classified: DataFrame, key: str | bytes | None = None, native:
     )
 
 
-def keep_first(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+def keep_first(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """One row per ``key``: the lowest by ``order`` (ties broken by every listed column).
 
     Written as ``row_number() == 1`` so Spark plans a partial group limit before the shuffle:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlane import settings
 from cardlane.operators import events, ingest
+from cardlane.plans.ingest import RAW_KEY, raw_table
 from cardlane.session import job_dir, prepare
 from cardlane.sources import avro, sinks, tables
 
@@ -46,23 +47,24 @@ def publish_events(spark: SparkSession, folder: str, out: str | None = None, kaf
     return messages.select("partition", "offset", "key", "value")
 
 
-def dlq_replay(spark: SparkSession, folder: str, out: str | None = None, key=None) -> DataFrame:
+def dlq_replay(spark: SparkSession, folder: str, out: str | None = None, key=None, raw_path: str | None = None) -> DataFrame:
     """Replay parse-failure dead letters after the parser fix.
 
-    Dead letters are found again in the archived messages by (partition, offset), repaired and
-    re-parsed. Recovered rows are written to a raw table as the backfill enriches them; the
-    rest stay dead, and so do those that now parse but break the table's rules. Replaying twice gives the same rows.
+    The messages that fail to parse are repaired and parsed again. Recovered rows are appended to the
+    raw table at ``raw_path`` as the backfill enriches them, unless it has them already; the rest
+    stay dead, and so do those that now parse but break the table's rules. Replaying twice gives the
+    same rows.
     """
     prepare(spark)
     out = out or job_dir(spark, "dlq_replay")
     k, native = sinks.job_key(key)
     env = tables.envelopes(spark, folder)
-    dead = ingest.classify(env, k, native).filter(F.col("dlq_reason") == settings.PARSE_FAILURE).select("partition", "offset")
-    found = env.join(dead, ["partition", "offset"], "left_semi")
-    repaired = found.withColumn("value", F.encode(events.repair_payload(F.col("value")), "UTF-8"))
+    # One look at each payload tells the dead letters, so they need no second search in the archive.
+    dead = env.filter(~ingest.is_valid_payload(F.col("value")))
+    repaired = dead.withColumn("value", F.encode(events.repair_payload(F.col("value")), "UTF-8"))
     routed = ingest.classify(repaired, k, native).persist()
     try:
-        sinks.write_table(ingest.dedup_raw(ingest.raw_rows(routed)), f"{out}/raw_transactions", ["event_date"], mode="overwrite")
+        rows = sinks.write_table(ingest.dedup_raw(ingest.raw_rows(routed)), f"{out}/recovered", ["event_date"]).select(*ingest.RAW_COLUMNS)
         sinks.write_table(routed.filter(~F.col("is_conforming")).select("partition", "offset", "kafka_timestamp", "dlq_reason"), f"{out}/still_dead", mode="overwrite")
         sinks.write_table(
             routed.select("partition", "offset", F.col("is_valid").alias("replayed"),
@@ -71,6 +73,9 @@ def dlq_replay(spark: SparkSession, folder: str, out: str | None = None, key=Non
         )
     finally:
         routed.unpersist()
+    table = raw_table(raw_path or f"{out}/raw_transactions")
+    table.create(spark, rows.schema)
+    table.append_missing(rows, RAW_KEY)
     return spark.read.parquet(f"{out}/replay")
 
 

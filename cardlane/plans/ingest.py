@@ -12,6 +12,7 @@ from cardlane import settings
 from cardlane.operators import ingest
 from cardlane.session import job_dir, prepare
 from cardlane.sources import sinks, tables
+from cardlane.sources.warehouse import WarehouseTable
 
 
 def classified_envelopes(spark: SparkSession, folder: str, key=None) -> DataFrame:
@@ -41,6 +42,38 @@ def raw_backfill(spark: SparkSession, folder: str, out: str | None = None, key=N
     return stored.select(*ingest.RAW_COLUMNS)
 
 
+def raw_table(path: str) -> WarehouseTable:
+    """The raw table stored at ``path``, for jobs that add to it."""
+    return WarehouseTable(options={"path": path}, partition_by=("event_date",))
+
+
+#: What names a raw row for good: its message, and the partition that holds it.
+RAW_KEY = ["event_date", "kafka_partition", "kafka_offset"]
+
+
+def binary_ingest(spark: SparkSession, folder: str, out: str | None = None, key=None, raw_path: str | None = None) -> DataFrame:
+    """Load the events that producers sent as binary records into the raw table at ``raw_path``.
+
+    The JSON jobs leave these messages to this one. One row per transaction id among them is
+    appended (the lowest partition and offset), unless the table has that message already, so a
+    rerun adds nothing. Records that don't decode or break the table's rules go to the dead letters.
+    Returns the rows that the table holds of these messages.
+    """
+    prepare(spark)
+    out = out or job_dir(spark, "binary_ingest")
+    k, native = sinks.job_key(key)
+    routed = ingest.classify_binary(tables.envelopes(spark, folder), k, native).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = sinks.write_table(ingest.dedup_raw(ingest.raw_rows(routed)), f"{out}/loaded", ["event_date"]).select(*ingest.RAW_COLUMNS)
+        sinks.write_table(ingest.dead_letters(routed, k, native), f"{out}/dead_letters")
+    finally:
+        routed.unpersist()
+    table = raw_table(raw_path or f"{out}/raw_transactions")
+    table.create(spark, rows.schema)
+    table.append_missing(rows, RAW_KEY)
+    return table.read(spark, rows.schema).join(rows.select(*RAW_KEY), RAW_KEY, "left_semi").select(*ingest.RAW_COLUMNS)
+
+
 def dead_letter_queue(spark: SparkSession, folder: str, out: str | None = None, key=None, kafka_options: dict | None = None) -> DataFrame:
     """Dead letters of the archived messages, with reason and coordinates, keyed by key token.
 

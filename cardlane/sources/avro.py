@@ -1,17 +1,17 @@
 """Framed binary records: a zero byte, a 4-byte big-endian schema id, then one Avro-encoded event.
 
-The header is read and written with Spark's binary functions. The record body is encoded and
-decoded by Arrow-batched pandas UDFs (the Avro binary encoding of this one fixed record:
-zig-zag varint longs, length-prefixed UTF-8 strings, one-byte booleans and a map written as
-one block). Where the ``spark-avro`` module is installed, ``from_avro``/``to_avro`` with the
-same record schema are the drop-in alternative.
+The body is the Avro binary encoding of one fixed record: zig-zag varint longs, length-prefixed
+UTF-8 strings, one-byte booleans and a map written in blocks. Records are written with Spark's
+binary functions alone. They are read field by field, each for all messages of an Arrow batch at
+once (``RecordReader``), as a field's place depends on the lengths of those before it. Where the
+``spark-avro`` module is installed, ``from_avro``/``to_avro`` with the same record schema are the
+drop-in alternative.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,113 +38,153 @@ RECORD_SCHEMA = {
     ],
 }
 _FIELDS = [(f["name"], f["type"] if isinstance(f["type"], str) else "map") for f in RECORD_SCHEMA["fields"]]
-DECODED_SCHEMA = T.StructType(
-    [T.StructField("decoded", T.BooleanType())]
-    + [T.StructField(n, T.StringType() if t in ("string", "map") else T.LongType() if t == "long" else T.BooleanType()) for n, t in _FIELDS]
-)
+_ENTRY = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+_SPARK_TYPES = {"string": T.StringType(), "long": T.LongType(), "boolean": T.BooleanType(), "map": T.ArrayType(_ENTRY)}
+DECODED_TYPE = T.StructType([T.StructField("decoded", T.BooleanType()), *(T.StructField(n, _SPARK_TYPES[t]) for n, t in _FIELDS)])
 DECODE_COLUMNS = ["partition", "offset", "schema_id", "decoded", *ev.EVENT_FIELDS]
 
 
-def _put_long(out: bytearray, n: int) -> None:
-    z = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
-    while z & ~0x7F:
-        out.append((z & 0x7F) | 0x80)
-        z >>= 7
-    out.append(z)
-
-
-def _put_string(out: bytearray, s: str) -> None:
-    b = s.encode("utf-8")
-    _put_long(out, len(b))
-    out += b
-
-
-def encode_record(row: dict) -> bytes:
-    out = bytearray()
-    for name, kind in _FIELDS:
-        v = row[name]
-        if kind == "string":
-            _put_string(out, v)
-        elif kind == "long":
-            _put_long(out, int(v))
-        elif kind == "boolean":
-            out.append(1 if v else 0)
-        else:
-            # The record's map holds text only, so entries without a value are left out.
-            entries = {k: text for k, text in json.loads(v or "{}").items() if text is not None}
-            if entries:
-                _put_long(out, len(entries))
-                for k in sorted(entries):
-                    _put_string(out, k)
-                    _put_string(out, entries[k])
-            _put_long(out, 0)
-    return bytes(out)
-
-
-def _get_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift, acc = 0, 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            raise ValueError("bad varint")
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            return (acc >> 1) ^ -(acc & 1), pos
-        shift += 7
-
-
-def _get_string(buf: bytes, pos: int) -> tuple[str, int]:
-    n, pos = _get_long(buf, pos)
-    if n < 0 or pos + n > len(buf):
-        raise ValueError("bad length")
-    return buf[pos:pos + n].decode("utf-8"), pos + n
-
-
-def decode_record(buf: bytes) -> dict | None:
-    """The record's fields when ``buf`` is exactly one record, else None."""
-    row, pos = {}, 0
+def _text_array(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Byte ranges of ``data`` as an Arrow string array, and which of them are UTF-8; the others
+    are empty."""
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    text = data[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+    good = np.ones(len(starts), bool)
+    # All at once: the joined text is UTF-8 and no string begins inside a character.
+    inside = (text[ends[:-1][lengths > 0]] & 0xC0) == 0x80
     try:
-        for name, kind in _FIELDS:
-            if kind == "string":
-                row[name], pos = _get_string(buf, pos)
-            elif kind == "long":
-                row[name], pos = _get_long(buf, pos)
-            elif kind == "boolean":
-                if pos >= len(buf) or buf[pos] > 1:
-                    raise ValueError("bad boolean")
-                row[name], pos = bool(buf[pos]), pos + 1
-            else:
-                entries = {}
-                while True:
-                    count, pos = _get_long(buf, pos)
-                    if count == 0:
-                        break
-                    if count < 0:
-                        count = -count
-                        _, pos = _get_long(buf, pos)
-                    for _ in range(count):
-                        k, pos = _get_string(buf, pos)
-                        entries[k], pos = _get_string(buf, pos)
-                row[name] = json.dumps(entries)
-    except (ValueError, UnicodeDecodeError):
-        return None
-    return row if pos == len(buf) else None
-
-
-@F.pandas_udf(T.BinaryType())
-def _encode_udf(rows: pd.DataFrame) -> pd.Series:
-    return pd.Series([encode_record(r) for r in rows.to_dict("records")])
-
-
-@F.pandas_udf(DECODED_SCHEMA)
-def _decode_udf(bodies: pd.Series) -> pd.DataFrame:
-    out = []
-    for b in bodies:
-        row = decode_record(bytes(b)) if b is not None else None
-        out.append({"decoded": True, **row} if row else {"decoded": False})
-    names = [f.name for f in DECODED_SCHEMA.fields]
-    return pd.DataFrame({n: pd.Series([r.get(n) for r in out], dtype=object) for n in names})
+        text.tobytes().decode()
+        whole = not inside.any()
+    except UnicodeDecodeError:
+        whole = False
+    if not whole:
+        for i in np.flatnonzero(np.add.reduceat(np.append(text > 127, False), ends[:-1]) * (lengths > 0)):
+            try:
+                text[ends[i]:ends[i + 1]].tobytes().decode()
+            except UnicodeDecodeError:
+                good[i] = False
+        if not good.all():
+            return _text_array(data, starts, np.where(good, lengths, 0))[0], good
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)), good
+
+
+class RecordReader:
+    """Reads one field of many records at a time.
+
+    ``at`` is the next byte of each record and ``good`` tells which have been right so far; a record
+    that goes wrong is left alone from then on.
+    """
+
+    def __init__(self, bodies: pa.Array) -> None:
+        bodies = bodies.cast(pa.binary())
+        _, offsets, data = bodies.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[bodies.offset:bodies.offset + len(bodies) + 1].astype(np.int64)
+        self.data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
+        self.at, self.end = offsets[:-1].copy(), offsets[1:]
+        self.good = np.array(bodies.is_valid().to_numpy(zero_copy_only=False), bool)
+
+    def longs(self, rows: np.ndarray) -> np.ndarray:
+        """The next number of each of ``rows`` (0 where it is broken)."""
+        out = np.zeros(len(self.at), np.uint64)
+        left = rows[self.good[rows]]
+        for shift in range(0, 70, 7):
+            if not len(left):
+                break
+            self.good[left[self.at[left] >= self.end[left]]] = False
+            left = left[self.good[left]]
+            byte = self.data[self.at[left]].astype(np.uint64)
+            self.at[left] += 1
+            if shift == 63:
+                self.good[left[byte > 1]] = False
+            out[left] |= (byte & np.uint64(0x7F)) << np.uint64(shift)
+            left = left[byte > 127]
+        out = np.where(self.good, out, 0)[rows]
+        return (out >> np.uint64(1)).astype(np.int64) ^ -(out & np.uint64(1)).astype(np.int64)
+
+    def texts(self, rows: np.ndarray) -> pa.Array:
+        """The next string of each of ``rows`` (empty where it is broken)."""
+        lengths = self.longs(rows)
+        self.good[rows[(lengths < 0) | (lengths > self.end[rows] - self.at[rows])]] = False
+        lengths = np.where(self.good[rows], lengths, 0)
+        texts, utf8 = _text_array(self.data, self.at[rows], lengths)
+        self.good[rows[~utf8]] = False
+        self.at[rows] += lengths
+        return texts
+
+    def flags(self, rows: np.ndarray) -> np.ndarray:
+        left = rows[self.good[rows]]
+        self.good[left[self.at[left] >= self.end[left]]] = False
+        left = left[self.good[left]]
+        byte = np.zeros(len(self.at), np.uint8)
+        byte[left] = self.data[self.at[left]]
+        self.good[left[byte[left] > 1]] = False
+        self.at[left] += 1
+        return byte[rows] == 1
+
+    def maps(self, rows: np.ndarray) -> pa.Array:
+        """The next map of each of ``rows``, as a list of its entries in their order."""
+        left, due = rows[self.good[rows]], np.zeros(len(self.at), np.int64)
+        owners, keys, values = [np.empty(0, np.int64)], [pa.array([], pa.string())], [pa.array([], pa.string())]
+        while len(left):
+            new = left[due[left] == 0]
+            counts = self.longs(new)
+            due[new] = np.abs(counts)
+            self.longs(new[counts < 0])  # such a block states its size in bytes, too
+            left = left[self.good[left] & (due[left] > 0)]
+            keys.append(self.texts(left))
+            values.append(self.texts(left))
+            owners.append(left)
+            due[left] -= 1
+            left = left[self.good[left]]
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        entries = pa.StructArray.from_arrays([pa.concat_arrays(keys).take(order), pa.concat_arrays(values).take(order)], ["key", "value"])
+        ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(self.at)))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)
+
+
+@F.arrow_udf(DECODED_TYPE)
+def _decode_bodies(bodies: pa.Array) -> pa.Array:
+    reader, every = RecordReader(bodies), np.arange(len(bodies))
+    read = {"string": reader.texts, "long": reader.longs, "boolean": reader.flags, "map": reader.maps}
+    columns = [read[kind](every) for _, kind in _FIELDS]
+    whole = reader.good & (reader.at == reader.end)
+    return pa.StructArray.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in (whole, *columns)], ["decoded", *(n for n, _ in _FIELDS)])
+
+
+def _varint(n: Column, size: int) -> Column:
+    """A number as zig-zag varint of at most ``size`` bytes."""
+    zigzag = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+    digits = []
+    for i in range(size):
+        rest, more = F.shiftrightunsigned(zigzag, 7 * i), F.shiftrightunsigned(zigzag, 7 * i + 7) != 0 if i < 9 else F.lit(False)
+        byte = F.substring(F.hex(rest.bitwiseAND(F.lit(127)) + F.when(more, 384).otherwise(256)), 2, 2)
+        digits.append(byte if i == 0 else F.when(rest != 0, byte).otherwise(""))
+    return F.unhex(F.concat(*digits))
+
+
+def _text(text: Column) -> Column:
+    as_bytes = F.encode(text, "UTF-8")
+    return F.concat(_varint(F.length(as_bytes).cast("bigint"), 5), as_bytes)
+
+
+def _map(entries: Column) -> Column:
+    """A map in one block in the order of its keys; entries without a value are left out, as the
+    record's map holds text only."""
+    full = F.array_sort(F.filter(F.map_entries(entries), lambda e: e["value"].isNotNull()))
+    block = F.aggregate(full, _varint(F.size(full).cast("bigint"), 5), lambda done, e: F.concat(done, _text(e["key"]), _text(e["value"])))
+    return F.concat(F.when(F.size(full) > 0, block).otherwise(F.lit(b"")), F.lit(b"\x00"))
+
+
+def encode_body(event: dict[str, Column]) -> Column:
+    """The record's bytes from a column for each of its fields."""
+    write = {
+        "string": _text,
+        "long": lambda n: _varint(n.cast("bigint"), 10),
+        "boolean": lambda flag: F.when(flag, F.lit(b"\x01")).otherwise(F.lit(b"\x00")),
+        "map": _map,
+    }
+    return F.concat(*[write[kind](event[name]) for name, kind in _FIELDS])
 
 
 def header(schema_id: int = settings.AVRO_SCHEMA_ID) -> Column:
@@ -153,8 +193,7 @@ def header(schema_id: int = settings.AVRO_SCHEMA_ID) -> Column:
 
 def encode(events: DataFrame, schema_id: int = settings.AVRO_SCHEMA_ID) -> Column:
     """Framed record bytes of the 11 event fields (none may be null)."""
-    fields = [F.col(n) for n, _ in _FIELDS if n != "metadata"] + [F.to_json(F.col("metadata")).alias("metadata")]
-    return F.concat(header(schema_id), _encode_udf(F.struct(*fields)))
+    return F.concat(header(schema_id), encode_body({n: events[n] for n, _ in _FIELDS}))
 
 
 def is_framed(value: Column) -> Column:
@@ -165,15 +204,20 @@ def schema_id(value: Column) -> Column:
     return F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint")
 
 
+def decoded_events(messages: DataFrame, schema_ids: tuple[int, ...] = settings.AVRO_SCHEMA_IDS) -> DataFrame:
+    """The framed ones of ``messages`` without their ``value``, but with ``schema_id``, ``decoded``
+    and the event fields, which are null unless ``decoded``. A repeated metadata name keeps its last
+    value."""
+    framed = messages.filter(is_framed(F.col("value"))).withColumns(
+        {"schema_id": schema_id(F.col("value")), "_event": _decode_bodies(F.expr("substring(value, 6)"))}
+    )
+    ok = F.col("_event.decoded") & F.col("schema_id").isin(*schema_ids)
+    entries = F.col("_event.metadata")
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    fields = {n: F.when(ok, F.map_from_entries(last) if kind == "map" else F.col(f"_event.{n}")) for n, kind in _FIELDS}
+    return framed.withColumns({"decoded": ok, **fields}).drop("value", "_event")
+
+
 def decode(envelopes: DataFrame, schema_ids: tuple[int, ...] = settings.AVRO_SCHEMA_IDS) -> DataFrame:
     """Framed messages with their schema id and decoded event fields (null unless ``decoded``)."""
-    framed = envelopes.filter(is_framed(F.col("value"))).select(
-        "partition", "offset", schema_id(F.col("value")).alias("schema_id"),
-        F.expr("substring(value, 6)").alias("_body"),
-    )
-    known = F.col("schema_id").isin(*schema_ids)
-    dec = framed.withColumn("_d", F.when(known, _decode_udf(F.col("_body"))))
-    ok = F.coalesce(F.col("_d.decoded"), F.lit(False))
-    cols = [F.when(ok, F.col(f"_d.{n}")).alias(n) for n, _ in _FIELDS if n != "metadata"]
-    cols.append(F.when(ok, F.from_json(F.col("_d.metadata"), ev.METADATA_TYPE)).alias("metadata"))
-    return dec.select("partition", "offset", "schema_id", ok.alias("decoded"), *cols).select(*DECODE_COLUMNS)
+    return decoded_events(envelopes.select("partition", "offset", "value"), schema_ids).select(*DECODE_COLUMNS)

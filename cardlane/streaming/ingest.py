@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cardlane import settings
 from cardlane.operators import ingest
 from cardlane.sources.sinks import as_messages, job_key
-from cardlane.streaming.batches import LOAD_ID, path_exists, spread_batch, write_batch
+from cardlane.sources.warehouse import WarehouseTable
+from cardlane.streaming.batches import LOAD_ID, load_number, path_exists, spread_batch, write_batch
 
 
 class IngestBatchWriter:
@@ -18,14 +19,16 @@ class IngestBatchWriter:
 
     Per micro-batch: parse and route every message once, keep one row per transaction id
     within the batch (lowest partition, offset), append the rows to ``{root}/raw`` partitioned
-    by event_date, the dead letters to ``{root}/dead_letters`` (and their topic messages to an
-    outbox, or the broker when ``kafka_options`` are given), and one ledger row. All writes are
-    keyed by the batch id, so a retried batch replaces its own output; empty batches write
-    nothing. The raw account id is dropped before anything is written.
+    by event_date, the dead letters to ``{root}/dead_letters`` (and as messages to the broker when
+    ``kafka_options`` are given), and one ledger row. All writes are keyed by the batch id, so a
+    retried batch replaces its own output; empty batches write nothing. The raw account id is
+    dropped before anything is written. With a ``warehouse`` table, the batch's rows are appended to
+    that, too; a retried batch adds what is missing there.
     """
 
-    def __init__(self, root: str, key=None, kafka_options: dict | None = None):
+    def __init__(self, root: str, key=None, kafka_options: dict | None = None, warehouse: WarehouseTable | None = None):
         self.root = root
+        self.warehouse = warehouse
         self.key, self.native = job_key(key)
         self.kafka_options = kafka_options
 
@@ -38,6 +41,8 @@ class IngestBatchWriter:
             raw = ingest.raw_rows(routed)
             kept = ingest.dedup_raw(raw)
             write_batch(kept, f"{self.root}/raw", batch_id, ["event_date"])
+            if self.warehouse:
+                self._append_to_warehouse(kept, batch_id)
             dead = ingest.dead_letters(routed, self.key, self.native)
             write_batch(dead, f"{self.root}/dead_letters", batch_id)
             if self.kafka_options:
@@ -55,10 +60,19 @@ class IngestBatchWriter:
             routed.unpersist()
 
 
+    def _append_to_warehouse(self, kept: DataFrame, batch_id: int) -> None:
+        spark, number = kept.sparkSession, load_number(kept.sparkSession, batch_id)
+        this_batch = F.col(LOAD_ID) == number
+        schema = kept.withColumn(LOAD_ID, F.lit(number)).schema
+        rows = spark.read.schema(schema).parquet(f"{self.root}/raw").where(this_batch)
+        self.warehouse.create(spark, schema)
+        self.warehouse.append_missing(rows, ["kafka_partition", "kafka_offset"], scope=this_batch)
+
+
 def start(envelopes: DataFrame, root: str, checkpoint: str, key=None, trigger: dict | None = None,
-          kafka_options: dict | None = None):
+          kafka_options: dict | None = None, warehouse: WarehouseTable | None = None):
     """Start the ingest stream; ``trigger`` defaults to one micro-batch every 10 seconds."""
-    writer = envelopes.writeStream.foreachBatch(IngestBatchWriter(root, key, kafka_options))
+    writer = envelopes.writeStream.foreachBatch(IngestBatchWriter(root, key, kafka_options, warehouse))
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": settings.TRIGGER_INTERVAL}))
     return writer.start()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from cardlane.operators import events
 from cardlane.sources import avro
 from tests.conftest import envelope_rows
+from tests.plain_records import decode_record, encode_record
 
 T0 = "2026-01-20T08:00:00.5"
 
@@ -92,7 +93,7 @@ def test_avro_round_trip(spark):
 
 
 def test_avro_rejects_bad_bytes(spark):
-    good = avro.encode_record({
+    good = encode_record({
         "transaction_id": "t", "account_id": "a", "amount_cents": 1, "currency": "USD", "merchant_id": "m",
         "merchant_category_code": "5411", "event_type": "FEE", "event_timestamp": "x", "card_last_four": "0000",
         "is_international": True, "metadata": "{}",
@@ -136,3 +137,44 @@ def test_metadata_variant(spark):
     df = spark.createDataFrame([('{"a": "1", "b": {"c": 2}}',), ("not json",), (None,)], "m string")
     out = df.select(F.to_json(evf.metadata_variant(F.col("m"))).alias("j")).collect()
     assert json.loads(out[0].j) == {"a": "1", "b": {"c": 2}} and out[1].j is None and out[2].j is None
+
+
+def test_columns_of_records_equal_the_plain_reading(spark):
+    import random
+
+    r = random.Random(3)
+    text = lambda: r.choice(["", "x", "é€", "long " * 40, "4111", "a\x00b"])
+    records = []
+    for _ in range(120):
+        row = {f.name: text() for f in avro.ev.EVENT_SCHEMA.fields}
+        row |= {"amount_cents": r.choice([0, -1, 63, 64, -(2**63), 2**63 - 1, r.randrange(10**9)]), "is_international": r.random() < 0.5}
+        row["metadata"] = json.dumps({text() + str(i): text() for i in range(r.choice([0, 0, 1, 5]))})
+        records.append(encode_record(row))
+    # Made up for the test: cut off, changed and lengthened records, and maps in other forms.
+    broken = [b[: r.randrange(len(b))] for b in records] + [b + b"\x00" for b in records[:5]]
+    for b in records:
+        at = r.randrange(len(b))
+        broken.append(b[:at] + bytes([r.randrange(256)]) + b[at + 1 :])
+    start = encode_record(dict.fromkeys([f.name for f in avro.ev.EVENT_SCHEMA.fields], "x") | {"amount_cents": 1, "is_international": True, "metadata": "{}"})[:-1]
+    blocks = [b"\x02\x02a\x02b\x02\x02a\x02c\x00", b"\x01\x08\x02a\x02b\x00", b"\x04\x02a\x02b\x02k\x02v\x00", b"\x02\x02a\x02\xff\x00", b"\x80" * 10 + b"\x00"]
+    bodies = records + broken + [start + b for b in blocks] + [b""]
+    env = spark.createDataFrame([(b"\x00\x00\x00\x00\x65" + b, 0, i) for i, b in enumerate(bodies)], "value binary, partition int, offset bigint")
+    got = {row.offset: row.asDict() for row in avro.decode(env.repartition(3)).collect()}
+    read = 0
+    for i, body in enumerate(bodies):
+        want = decode_record(body)
+        assert got[i]["decoded"] == (want is not None), body
+        if want is not None:
+            read += 1
+            assert {k: got[i][k] for k in want} == want | {"metadata": json.loads(want["metadata"])}
+    assert read > 120
+
+
+def test_written_records_equal_the_plain_writing(spark):
+    rows = [("t" * n, "ä" * n, amount, n % 2 == 0, {"b": "1", "a": "x" * n, "none": None} if n else {}) for n, amount in [(0, 0), (1, -64), (63, 64), (64, 2**63 - 1), (9000, -(2**63))]]
+    df = spark.createDataFrame(rows, "a string, b string, n bigint, f boolean, metadata map<string,string>")
+    texts = [f.name for f in avro.ev.EVENT_SCHEMA.fields if f.name not in ("amount_cents", "is_international", "metadata")]
+    events_in = df.select(*[F.col("ab"[i % 2]).alias(c) for i, c in enumerate(texts)], F.col("n").alias("amount_cents"), F.col("f").alias("is_international"), "metadata")
+    for row in events_in.select("*", avro.encode(events_in).alias("value")).collect():
+        plain = encode_record(row.asDict() | {"metadata": json.dumps(row.metadata)})
+        assert bytes(row.value) == b"\x00\x00\x00\x00\x65" + plain

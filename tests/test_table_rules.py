@@ -10,12 +10,12 @@ from cardlane.functions.tokens import KEY_ENV_VAR, python_token, token
 from cardlane.operators.monitor import exact_percentiles
 from cardlane.operators.scoring import half_up
 from cardlane.plans import events, fraud, ingest, staging
-from cardlane.sources.avro import decode_record, encode_record
 from cardlane.sources.landing import parsed_records
 from cardlane.sources.sinks import job_key, write_table
 from cardlane.streaming import dedup
 from cardlane.streaming.batches import write_batch
 from tests.conftest import envelope_rows
+from tests.plain_records import decode_record, encode_record
 
 
 def test_stream_with_a_new_checkpoint_keeps_earlier_rows(spark, tmp_path):
