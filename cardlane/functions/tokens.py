@@ -25,18 +25,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY_ENV_VAR = "CARDLANE_TOKEN_KEY"
+#: The key that replaces the current one at the next rotation.
+NEXT_KEY_ENV_VAR = "CARDLANE_NEXT_TOKEN_KEY"
 _BLOCK = 64
 
 
-def resolve_key(key: str | bytes | None = None) -> bytes:
+def resolve_key(key: str | bytes | None = None, variable: str = KEY_ENV_VAR) -> bytes:
     """Return the key as bytes; without an argument read it from the environment now.
 
     A missing or empty key is an error, never a silent default.
     """
     if key is None:
-        key = os.environ.get(KEY_ENV_VAR)
+        key = os.environ.get(variable)
     if key is None or len(key) == 0:
-        raise ValueError(f"no tokenization key: pass one or set {KEY_ENV_VAR}")
+        raise ValueError(f"no tokenization key: pass one or set {variable}")
     return key.encode("utf-8") if isinstance(key, str) else bytes(key)
 
 

@@ -1,28 +1,35 @@
 """Fraud model: training on labelled outcomes, scoring with a saved model, rule recalibration.
 
 Training and scoring stay in the JVM (MLlib pipelines); the model is a saved
-``PipelineModel`` that any job can load by path.
+``PipelineModel`` that any job can load by path. A classifier trained elsewhere may come as a pickled
+object with ``predict_proba``, which Python workers apply to batches of rows.
 """
 
 from __future__ import annotations
 
 import logging
+import pickle
 
+import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlane import settings
 from cardlane.functions import risk
-from cardlane.operators.scoring import model_inputs, outcomes
+from cardlane.operators.scoring import MODEL_FEATURES, model_inputs, outcomes
 
 log = logging.getLogger(__name__)
 
 MODEL_NAME = "fraud_gbt_v1"
+OBJECT_SUFFIX = ".pkl"
+#: The model features under the names that classifier objects know.
+CLASSIFIER_FEATURES = ["is_high_value" if c == "is_high_risk_amount" else c for c in MODEL_FEATURES]
 _TEMP = ["features", "rawPrediction", "probability", "prediction"]
 
 
@@ -64,19 +71,59 @@ def save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load(path: str) -> tuple[PipelineModel, str] | None:
-    """The model saved at ``path`` and its name (the last path element), or None."""
+def load(path: str) -> tuple[PipelineModel | Broadcast, str] | None:
+    """The model saved at ``path`` and its name, or None when it does not load.
+
+    A path that ends in ``.pkl`` leads to a classifier object (see ``load_classifier``). The name is
+    the path's last element without that ending.
+    """
+    name = path.rstrip("/").rsplit("/", 1)[-1]
     try:
-        model = PipelineModel.load(path)
+        if name.endswith(OBJECT_SUFFIX):
+            return load_classifier(path), name.removesuffix(OBJECT_SUFFIX)
+        return PipelineModel.load(path), name
     except Exception as exc:  # a missing or unreadable model falls back to the rules
         log.warning("could not load fraud model from %s: %s", path, exc)
         return None
-    return model, path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def with_model_score(featured: DataFrame, model: PipelineModel, version: str) -> DataFrame:
+def load_classifier(path: str) -> Broadcast:
+    """A pickled classifier's file, sent to the executors once.
+
+    The file may lie in any store that Spark reads. Unpickling runs code from the file, so load only
+    files that you trust. It is tried here first: one that does not load, or has no
+    ``predict_proba``, fails before any row is scored.
+    """
+    spark = SparkSession.active()
+    file = bytes(spark.read.format("binaryFile").load(path).select("content").first().content)
+    if not callable(getattr(pickle.loads(file), "predict_proba", None)):
+        raise TypeError("the object has no predict_proba")
+    return spark.sparkContext.broadcast({"file": file})
+
+
+def classifier_probability(df: DataFrame, classifier: Broadcast) -> DataFrame:
+    """Adds ``fraud_probability``, the second column of ``predict_proba`` over the features.
+
+    The classifier gets a table with the columns ``CLASSIFIER_FEATURES``; flags are 0 or 1, null
+    flags 0. A worker process unpickles it once and keeps it for its later tasks.
+    """
+
+    @F.pandas_udf("double")
+    def probability(features: pd.DataFrame) -> pd.Series:
+        kept = classifier.value
+        if "object" not in kept:
+            kept["object"] = pickle.loads(kept["file"])
+        return pd.Series(kept["object"].predict_proba(features)[:, 1])
+
+    kinds = dict(df.dtypes)
+    columns = [F.coalesce(F.col(c).cast("int"), F.lit(0)) if kinds[c] == "boolean" else F.col(c) for c in MODEL_FEATURES]
+    return df.withColumn("fraud_probability", probability(F.struct(*[c.alias(n) for c, n in zip(columns, CLASSIFIER_FEATURES)])))
+
+
+def with_model_score(featured: DataFrame, model: PipelineModel | Broadcast, version: str) -> DataFrame:
     """Score with the model: uncapped class-1 probability, the shared labels, the model name."""
-    scored = fraud_probability(model, featured).withColumnRenamed("fraud_probability", "fraud_score")
+    probability = fraud_probability(model, featured) if isinstance(model, PipelineModel) else classifier_probability(featured, model)
+    scored = probability.withColumnRenamed("fraud_probability", "fraud_score")
     return scored.withColumns(
         {
             "fraud_label": risk.fraud_label(F.col("fraud_score")),

@@ -20,8 +20,9 @@ MODEL_FEATURES = [
 ROUTES = {"ALLOW": "PASS", "REVIEW": "REVIEW_QUEUE", "BLOCK": "DECLINE"}
 
 
-def with_features(df: DataFrame) -> DataFrame:
-    """The six rule features from amount, countries, event time, category and previous time."""
+def with_features(df: DataFrame, risks: dict[str, float] | None = None) -> DataFrame:
+    """The six rule features from amount, countries, event time, category and previous time.
+    ``risks`` replaces the risk scores per merchant category."""
     hour = risk.hour_utc(F.col("event_ts"))
     return df.withColumns(
         {
@@ -29,7 +30,7 @@ def with_features(df: DataFrame) -> DataFrame:
             "is_cross_border": risk.cross_border(F.col("card_country"), F.col("merchant_country")),
             "txn_hour_utc": hour,
             "is_night_transaction": risk.night(hour),
-            "mcc_risk_score": risk.category_risk(F.col("mcc_category")),
+            "mcc_risk_score": risk.category_risk(F.col("mcc_category"), risks),
             "days_since_last_txn": risk.days_since(F.col("event_ts"), F.col("previous_txn_timestamp")),
         }
     )

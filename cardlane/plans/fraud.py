@@ -47,6 +47,17 @@ def write_raw(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame
     return sinks.write_table(raw, path, ["event_date"]).select(*ingest.RAW_COLUMNS)
 
 
+CATEGORY_RISK_CONF = "spark.cardlane.categoryRiskPath"
+
+
+def category_risks(spark: SparkSession) -> dict[str, float] | None:
+    """Calibrated risk per merchant category from the lookup that the session setting
+    ``spark.cardlane.categoryRiskPath`` names; None (the built-in scores) without it. The lookup has
+    a row for each of the fixed categories at most."""
+    path = spark.conf.get(CATEGORY_RISK_CONF, None)
+    return {r.mcc_category: r.risk_score for r in spark.read.parquet(path).collect()} if path else None
+
+
 def score(
     df: DataFrame, model_path: str | None = None
 ) -> DataFrame:
@@ -54,7 +65,7 @@ def score(
 
     A model that fails to load is reported with a warning and the rules are used instead.
     """
-    featured = scoring.with_features(df)
+    featured = scoring.with_features(df, category_risks(df.sparkSession))
     if model_path:
         from cardlane.operators import model as fraud_model
 
@@ -136,7 +147,7 @@ def int_transaction_signals(spark: SparkSession, folder: str, out: str | None =
 def fct_frame(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
     stg = write_staging(spark, folder, out, key)
     accounts, merchants = dimensions(spark, folder)
-    return scoring.with_rule_score(scoring.with_features(signals.with_signals(stg, accounts, merchants))).select(*FCT_COLUMNS)
+    return scoring.with_rule_score(scoring.with_features(signals.with_signals(stg, accounts, merchants), category_risks(spark))).select(*FCT_COLUMNS)
 
 
 def write_fct(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:

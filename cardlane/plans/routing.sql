@@ -32,7 +32,10 @@ WITH raw AS (
              THEN json_extract_string(o, '$.event_timestamp') END AS event_timestamp,
         CASE WHEN json_type(o, '$.metadata') = 'OBJECT'
                   AND coalesce(json_type(o, '$.metadata.device_fingerprint'), 'NULL') <> 'NULL'
-             THEN json_extract_string(o, '$.metadata.device_fingerprint') END AS device_fingerprint
+             THEN json_extract_string(o, '$.metadata.device_fingerprint') END AS device_fingerprint,
+        CASE WHEN json_type(o, '$.metadata') = 'OBJECT'
+                  AND coalesce(json_type(o, '$.metadata.original_transaction_id'), 'NULL') <> 'NULL'
+             THEN json_extract_string(o, '$.metadata.original_transaction_id') END AS original_transaction_id
     FROM obj
 ), timed AS (
     SELECT *,

@@ -4,7 +4,7 @@
 , stream_candidates AS (
     SELECT transaction_id,
            CASE WHEN account_id IS NULL OR account_id = '' THEN '' ELSE {account_token} END AS account_id_token,
-           amount_cents, currency, merchant_id, merchant_category_code, event_type, event_ts, device_fingerprint,
+           amount_cents, currency, merchant_id, merchant_category_code, event_type, event_ts, device_fingerprint, original_transaction_id,
            'stream' AS source, kafka_timestamp AT TIME ZONE 'UTC' AS arrived_at,
            "partition" AS kafka_partition, "offset" AS kafka_offset,
            NULL::VARCHAR AS source_file, NULL::BIGINT AS file_row_number
@@ -62,11 +62,13 @@
 ), record_devices AS (
     SELECT *,
         CASE WHEN json_type(meta) = 'OBJECT' AND coalesce(json_type(meta, '$.device_fingerprint'), 'NULL') <> 'NULL'
-             THEN json_extract_string(meta, '$.device_fingerprint') END AS device_fingerprint
+             THEN json_extract_string(meta, '$.device_fingerprint') END AS device_fingerprint,
+        CASE WHEN json_type(meta) = 'OBJECT' AND coalesce(json_type(meta, '$.original_transaction_id'), 'NULL') <> 'NULL'
+             THEN json_extract_string(meta, '$.original_transaction_id') END AS original_transaction_id
     FROM record_timed
 ), file_candidates AS (
     SELECT transaction_id, account_id_token, amount_cents, currency, merchant_id, merchant_category_code, event_type, event_ts,
-           device_fingerprint, 'file' AS source, landed_at AS arrived_at, NULL::INTEGER AS kafka_partition, NULL::BIGINT AS kafka_offset,
+           device_fingerprint, original_transaction_id, 'file' AS source, landed_at AS arrived_at, NULL::INTEGER AS kafka_partition, NULL::BIGINT AS kafka_offset,
            path AS source_file, pos::BIGINT AS file_row_number
     FROM record_devices
     WHERE transaction_id IS NOT NULL AND account_id_token IS NOT NULL AND account_id_token <> ''
