@@ -34,7 +34,7 @@ def test_components_equal_the_eigenvectors_of_the_covariance(spark):
     assert np.allclose([r.explained for r in rows[:16]], explained, rtol=1e-10) and rows[0].identity_error < 1e-10
 
 
-@pytest.mark.parametrize("vectors, components", [([], 0), ([[1.0, 2.0]] * 3, 0), ([None], 0), ([[0.0, 1.0], [1.0, 1.0]], 1), ([[1.0], [2.0], [4.0]], 1), ([[i, i, 2 * i] for i in range(9)], 1)])
+@pytest.mark.parametrize("vectors, components", [([], 0), ([[1.0, 2.0]] * 3, 0), ([None], 0), ([[0.0, 1.0], [1.0, 1.0]], 1), ([[1.0], [2.0], [4.0]], 1), ([[float(i), float(i), 2.0 * i] for i in range(9)], 1)])
 def test_directions_without_variance_are_no_components(spark, vectors, components):
     rows = whiten_embeddings(table(spark, vectors)).collect()
     assert len(rows) == components * len(vectors)
