@@ -7,7 +7,7 @@ function serves the batch backfill and each streaming micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,6 +136,12 @@ def raw_rows(classified: DataFrame) -> DataFrame:
     return classified.filter("is_conforming").select(*RAW_COLUMNS)
 
 
+def no_rows(spark: SparkSession) -> DataFrame:
+    """A raw table without rows, for streams that have not written any yet."""
+    messages = spark.createDataFrame([], "key binary, value binary, partition int, offset bigint, timestamp timestamp")
+    return raw_rows(classify(messages, settings.PUBLIC_TEST_KEY, native=True))
+
+
 def dead_letters(classified: DataFrame, key: str | bytes | None = None, native: bool = False) -> DataFrame:
     """Dead-letter rows keyed by the token of the message key; the raw key is dropped here."""
     return classified.filter(F.col("dlq_reason").isNotNull()).select(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlane.operators.signals import broadcast_if_small
+
 STG_COLUMNS = [
     "transaction_id", "account_id_token", "amount_cents", "amount_dollars", "currency", "merchant_id",
     "merchant_category_code", "mcc_category", "event_type", "event_ts", "event_date", "card_last_four",
@@ -78,9 +80,13 @@ def upsert(target: DataFrame, updates: DataFrame) -> DataFrame:
 
     An unseen id is inserted, a known one replaced when the update ranks higher, and several
     updates for one id resolve to the highest. Rows whose id no update names pass through
-    unchanged. Applying the same updates again changes nothing.
+    unchanged, and without a shuffle as long as the updates' ids are few enough to broadcast.
+    Applying the same updates again changes nothing. ``updates`` should be a stored table.
     """
-    return latest_per_transaction(target.select(*CANDIDATE_COLUMNS).unionByName(updates.select(*CANDIDATE_COLUMNS)))
+    ids = broadcast_if_small(updates.select("transaction_id").distinct())
+    target, updates = target.select(*CANDIDATE_COLUMNS), updates.select(*CANDIDATE_COLUMNS)
+    changed = latest_per_transaction(target.join(ids, "transaction_id", "left_semi").unionByName(updates))
+    return target.join(ids, "transaction_id", "left_anti").unionByName(changed)
 
 
 def key_audit(candidates: DataFrame) -> DataFrame:

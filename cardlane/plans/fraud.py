@@ -168,11 +168,11 @@ def _usd(col: str = "amount_dollars"):
 def monthly_compliance(spark: SparkSession, folder: str, key=None) -> DataFrame:
     """Per calendar month: transactions, distinct cardholders, US-dollar volume, dispute rate."""
     prepare(spark)
-    fct = fct_frame(spark, folder, job_dir(spark, "monthly_compliance"), key)
+    stg = write_staging(spark, folder, job_dir(spark, "monthly_compliance"), key)
     month = F.trunc(F.to_date(F.col("event_ts")), "month").alias("event_month")
     holder = F.when(F.col("account_id_token") != "", F.col("account_id_token"))
     chargeback = F.upper(F.trim(F.col("event_type"))) == "CHARGEBACK"
-    agg = fct.groupBy(month).agg(
+    agg = stg.groupBy(month).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_distinct(holder).alias("cardholders"),
         F.coalesce(F.sum(_usd()), F.lit(0)).cast("decimal(38,2)").alias("volume_usd"),
@@ -212,10 +212,10 @@ def monthly_cardholders_approx(spark: SparkSession, folder: str, rsd: float = 0.
     cost does not depend on how many cardholders there are; ``rsd`` is its relative error.
     """
     prepare(spark)
-    fct = fct_frame(spark, folder, job_dir(spark, "monthly_cardholders_approx"), key)
+    stg = write_staging(spark, folder, job_dir(spark, "monthly_cardholders_approx"), key)
     month = F.trunc(F.to_date(F.col("event_ts")), "month").alias("event_month")
     holder = F.when(F.col("account_id_token") != "", F.col("account_id_token"))
-    return fct.groupBy(month).agg(
+    return stg.groupBy(month).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.approx_count_distinct(holder, rsd).alias("cardholders_approx"),
     )

@@ -14,6 +14,7 @@ from cardlane.operators import staging
 from cardlane.plans.ingest import ROUTING_SQL, classified_envelopes, hmac_sql
 from cardlane.session import job_dir, prepare
 from cardlane.sources import landing, sinks, tables
+from cardlane.streaming.batches import read_batches
 from cardlane.streaming.landing import LandingLoader
 
 
@@ -26,8 +27,12 @@ def landing_auto_ingest(spark: SparkSession, folder: str, out: str | None = None
     """
     prepare(spark)
     out = out or job_dir(spark, "landing_auto_ingest")
-    LandingLoader(out)(tables.landing_files(spark, folder), 0)
-    return spark.read.parquet(f"{out}/raw").select(*landing.LANDING_COLUMNS)
+    notifications = tables.landing_files(spark, folder)
+    LandingLoader(out)(notifications, 0)
+    rows = read_batches(spark, f"{out}/raw")
+    if rows is None:  # no file had a row to load
+        rows = landing.loaded_rows(landing.record_rows(landing.explode_files(notifications.limit(0))))
+    return rows.select(*landing.LANDING_COLUMNS)
 
 
 def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +76,7 @@ def merge_late(
     cands = candidates(spark, folder, key)
     target = staging.latest_per_transaction(cands.filter(F.col("arrived_at") < cut))
     target = sinks.write_table(target, f"{out}/target", ["event_date"])
-    updates = cands.filter(F.col("arrived_at") >= cut)
+    updates = sinks.write_table(cands.filter(F.col("arrived_at") >= cut), f"{out}/updates")
     merged = staging.upsert(target, updates)
     return sinks.write_table(merged, f"{out}/merged", ["event_date"]).select(*staging.STG_COLUMNS)
 

@@ -11,7 +11,7 @@ from cardlane import settings
 from cardlane.operators import ingest
 from cardlane.sources.sinks import as_messages, job_key
 from cardlane.sources.warehouse import WarehouseTable
-from cardlane.streaming.batches import LOAD_ID, load_number, path_exists, spread_batch, write_batch
+from cardlane.streaming.batches import LOAD_ID, load_number, path_exists, read_batches, spread_batch, write_batch
 
 
 class IngestBatchWriter:
@@ -54,6 +54,7 @@ class IngestBatchWriter:
                 "rows_kept",
                 "duplicates_dropped",
                 (F.col("parse_failures") + F.col("constraint_violations")).alias("dead_letters"),
+                loaded_at.alias("loaded_at"),
             )
             write_batch(counts, f"{self.root}/ledger", batch_id)
         finally:
@@ -78,14 +79,16 @@ def start(envelopes: DataFrame, root: str, checkpoint: str, key=None, trigger: d
 
 
 def raw_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/raw").select(*ingest.RAW_COLUMNS)
+    rows = read_batches(spark, f"{root}/raw")
+    return (ingest.no_rows(spark) if rows is None else rows).select(*ingest.RAW_COLUMNS)
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Per written batch: rows in, kept, dropped, with running rows and batch counts."""
+    """Per written batch: rows in, kept, dropped, with running rows and batch counts in the order of
+    writing. (A stream that starts with a new checkpoint numbers its batches from 0 again.)"""
     if not path_exists(spark, f"{root}/ledger"):
         return spark.createDataFrame([], "batch_id bigint, rows_in bigint, rows_kept bigint, duplicates_dropped bigint, running_rows bigint, running_batches bigint")
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.orderBy("loaded_at", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
     return spark.read.parquet(f"{root}/ledger").drop(LOAD_ID).select(
         "batch_id", "rows_in", "rows_kept", "duplicates_dropped",
         F.sum("rows_kept").over(w).alias("running_rows"),

@@ -4,20 +4,20 @@ Candidates from both streams (broker messages and landing files) are kept per tr
 by Spark's streaming aggregation: the state holds the top-ranked candidate of each id, so a
 late or corrected arrival replaces it only when it ranks higher. Each micro-batch writes the
 ids it changed to a change log keyed by batch id (a retry rewrites its own rows); the staging
-table is the latest change of every id. Readers can compact the log into a snapshot at any
+table is the change of every id that ranks highest, whichever query wrote it. Readers can compact the log into a snapshot at any
 time with ``snapshot``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlane import settings
 from cardlane.operators import ingest, staging
 from cardlane.sources import landing
 from cardlane.sources.sinks import job_key
-from cardlane.streaming.batches import LOAD_ID, write_batch
+from cardlane.streaming.batches import write_batch
 
 _PAYLOAD = [c for c in staging.STG_COLUMNS if c not in ("transaction_id", "arrived_at", "source")]
 
@@ -42,7 +42,7 @@ def best_candidates(candidates: DataFrame) -> DataFrame:
         "source", *_PAYLOAD,
     )
     best = candidates.groupBy("transaction_id").agg(F.max(rank).alias("b"))
-    return best.select("transaction_id", *[F.col(f"b.{c}").alias(c) for c in ("arrived_at", "source", *_PAYLOAD)])
+    return best.select("transaction_id", *[F.col(f"b.{c}").alias(c) for c in staging.CANDIDATE_COLUMNS if c != "transaction_id"])
 
 
 class ChangeLogWriter:
@@ -50,7 +50,7 @@ class ChangeLogWriter:
         self.root = root
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.select(*staging.STG_COLUMNS), f"{self.root}/changes", batch_id)
+        write_batch(changed.select(*staging.CANDIDATE_COLUMNS), f"{self.root}/changes", batch_id)
 
 
 def start(envelopes: DataFrame, notifications: DataFrame, root: str, checkpoint: str, key=None, trigger: dict | None = None):
@@ -62,10 +62,8 @@ def start(envelopes: DataFrame, notifications: DataFrame, root: str, checkpoint:
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
-    """The staging table: the latest change of every transaction id."""
-    changes = spark.read.parquet(f"{root}/changes")
-    latest = Window.partitionBy("transaction_id").orderBy(F.col(LOAD_ID).desc())
-    return changes.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").select(*staging.STG_COLUMNS)
+    """The staging table: the highest-ranking change of every transaction id."""
+    return staging.staging(spark.read.parquet(f"{root}/changes"))
 
 
 def snapshot(spark: SparkSession, root: str, out: str) -> None:

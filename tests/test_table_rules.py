@@ -1,5 +1,6 @@
 """Rules that keep tables whole: restarts, rebuilds, strict input and single rounding."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,10 +10,12 @@ from cardlane.functions.events import is_json_object
 from cardlane.functions.tokens import KEY_ENV_VAR, python_token, token
 from cardlane.operators.monitor import exact_percentiles
 from cardlane.operators.scoring import half_up
-from cardlane.plans import events, fraud, ingest, staging
+from cardlane.operators.staging import CANDIDATE_COLUMNS, upsert
+from cardlane.plans import events, fraud, ingest, monitoring, staging
 from cardlane.sources.landing import parsed_records
 from cardlane.sources.sinks import job_key, write_table
-from cardlane.streaming import dedup
+from cardlane.streaming import dedup, monitors
+from cardlane.streaming import ingest as stream_ingest
 from cardlane.streaming.batches import write_batch
 from tests.conftest import envelope_rows
 from tests.plain_records import decode_record, encode_record
@@ -112,14 +115,54 @@ def test_record_leaves_out_metadata_without_a_value():
     assert decode_record(encode_record(row))["metadata"] == '{"b": "c"}'
 
 
+def deduplicated(spark, tmp_path, arrivals):
+    """Ids that the deduplicating stream keeps of (id, broker time, event day), one micro-batch each."""
+    out, writer = str(tmp_path / "out"), dedup.DedupBatchWriter(str(tmp_path / "out"))
+    for number, (name, at, day) in enumerate(arrivals):
+        row = spark.createDataFrame([(name, f"2026-01-02 {at}:00", f"{day} 12:00:00")], "transaction_id string, b string, c string")
+        rows = row.select("transaction_id", F.to_timestamp("b").alias("kafka_timestamp"), F.to_timestamp("c").alias("event_ts"))
+        writer(rows, number)
+        writer(rows, number)  # as a retry
+    return sorted(r.transaction_id for r in spark.read.parquet(out).collect())
+
+
 def test_stream_keeps_late_transactions_and_drops_repeats(spark, tmp_path):
-    source, out = str(tmp_path / "in"), str(tmp_path / "out")
-    # Each file is a batch: a first event, a repeat five minutes later, and one that happened a day before it was sent.
+    # A first event, a repeat five minutes later, and one that happened a day before it was sent.
     arrivals = [("a", "12:00", "2026-01-02"), ("b", "12:04", "2026-01-02"), ("a", "12:05", "2026-01-02"), ("late", "12:30", "2026-01-01")]
-    schema = "transaction_id string, kafka_timestamp timestamp, event_ts timestamp"
-    for name, at, day in arrivals:
-        row = spark.createDataFrame([(name, f"2026-01-02 {at}:00", f"{day} 12:00:00")], "a string, b string, c string")
-        row.select(F.col("a").alias("transaction_id"), F.to_timestamp("b").alias("kafka_timestamp"), F.to_timestamp("c").alias("event_ts")).coalesce(1).write.mode("append").parquet(source)
-    stream = dedup.dedup_within_horizon(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source))
-    stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start().awaitTermination()
-    assert sorted(r.transaction_id for r in spark.read.parquet(out).collect()) == ["a", "b", "late"]
+    assert deduplicated(spark, tmp_path, arrivals) == ["a", "b", "late"]
+
+
+def test_stream_keeps_what_a_lagging_partition_sends(spark, tmp_path):
+    day = "2026-01-02"
+    # The partition of "slow" is 36 minutes behind; "a" comes again there within its ten minutes, "b" after them.
+    arrivals = [("a", "12:00", day), ("b", "12:40", day), ("c", "12:41", day), ("slow", "12:05", day), ("a", "12:06", day), ("b", "12:52", day)]
+    assert deduplicated(spark, tmp_path, arrivals) == ["a", "b", "b", "c", "slow"]
+
+
+def test_counts_written_last_are_current_after_a_new_checkpoint(spark, tmp_path):
+    writer = monitors.MinuteCountsWriter(str(tmp_path))
+    start = dt.datetime(2026, 1, 2)
+    for number, messages in ((7, 100), (0, 3)):
+        writer(spark.createDataFrame([(start, start, messages, messages, 0)], "window_start timestamp, window_end timestamp, messages bigint, valid bigint, dead_letters bigint"), number)
+    assert [r.messages for r in monitors.current_counts(spark, str(tmp_path)).collect()] == [3]
+
+
+def test_streams_without_rows_give_empty_tables(spark, small, tmp_path):
+    spark.read.parquet(os.path.join(small, "landing_files.parquet")).limit(0).write.parquet(str(tmp_path / "landing_files.parquet"))
+    assert staging.landing_auto_ingest(spark, str(tmp_path)).count() == 0
+    assert stream_ingest.raw_table(spark, str(tmp_path / "none")).count() == dedup.read(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_an_alert_is_sent_once(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    for _ in range(2):
+        found = monitoring.sla_alerts(spark, folder, alerts_path=str(tmp_path / "alerts")).count()
+        assert spark.read.parquet(str(tmp_path / "alerts")).count() == found > 0
+
+
+def test_upsert_shuffles_only_what_updates_name(spark):
+    columns = "transaction_id string, arrived_at timestamp, source string, kafka_partition int, kafka_offset bigint, source_file string, file_row_number bigint"
+    rest = [c for c in CANDIDATE_COLUMNS if c not in columns]
+    table = lambda ids, day: spark.createDataFrame([(i, dt.datetime(2026, 1, day), "stream", 0, 1, None, None) for i in ids], columns).withColumns({c: F.lit("v") for c in rest})
+    merged = upsert(table("abc", 1), table("cd", 2))
+    assert sorted((r.transaction_id, r.arrived_at.day) for r in merged.collect()) == [("a", 1), ("b", 1), ("c", 2), ("d", 2)]
