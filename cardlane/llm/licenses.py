@@ -3,7 +3,8 @@
 Every two consecutive words of a text vote for a notice's wording and for the diagonal (place in the
 text less place in the wording) on which it would stand. A short phrase counts where all its votes
 meet on one diagonal. For longer wordings, neighbouring diagonals are merged, as added or missing
-words shift the rest, and a span counts if it has most of the votes.
+words shift the rest. A span is a notice if it has most of the wording's places; a place counts once,
+however often the text repeats its words.
 """
 
 from __future__ import annotations
@@ -20,8 +21,19 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 WORDINGS = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0": "apache",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "spdx license identifier mit": "mit",
+    "licensed under the apache license": "apache",
+    "you may not use this file except in compliance with the license": "apache",
+    "spdx license identifier apache 2 0": "apache",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": "bsd",
+    "spdx license identifier bsd": "bsd",
+    "this program is free software you can redistribute it and or modify it under the terms of": "gpl",
+    "spdx license identifier gpl": "gpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this work is licensed under a creative commons attribution": "cc-by",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
 }
 
@@ -56,7 +68,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, wordings:
     # The wordings are a fixed, small table.
     votes = placed.join(F.broadcast(known.withColumn("pair", F.xxhash64("one", "two"))), "pair")
     votes = votes.where("wording is null or (words[place - 1] = one and words[place] = two)")
-    diagonals = votes.groupBy("row", "doc_id", "n_words", "wording", "label", "phrase", "votes", F.expr("place - 1 - at").alias("diagonal")).agg(F.count("*").alias("got"))
+    diagonals = votes.groupBy("row", "doc_id", "n_words", "wording", "label", "phrase", "votes", F.expr("place - 1 - at").alias("diagonal")).agg(F.collect_set("at").alias("places"))
 
     beside = Window.partitionBy("row", "wording").orderBy("diagonal")
     starts = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal", 1, -10).over(beside) > MAX_SHIFT)
@@ -64,9 +76,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, wordings:
         diagonals.withColumn("starts", F.coalesce(starts, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("starts").over(beside))
         .groupBy("row", "doc_id", "n_words", "wording", "label", "phrase", "votes", "span")
-        .agg(F.sum("got").alias("got"), F.min("diagonal").cast("long").alias("begin"))
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("got"), F.min("diagonal").cast("long").alias("begin"))
         .withColumn("share", F.least(F.lit(1.0), F.col("got") / F.greatest("votes", F.lit(1))))
-        .withColumn("found", F.when(F.col("phrase"), F.col("got") == F.col("votes")).otherwise(F.col("share") >= MIN_COVERED) & F.col("label").isNotNull())
+        .withColumn("found", F.when(F.col("phrase"), F.col("got") == F.greatest("votes", F.lit(1))).otherwise(F.col("share") >= MIN_COVERED) & F.col("label").isNotNull())
     )
     base = F.when(F.col("found") & F.col("phrase"), F.col("begin"))
     names = lambda of: F.array_join(F.array_sort(F.collect_set(F.when(of.isNotNull(), F.col("label")))), ",")

@@ -1,9 +1,10 @@
 """Take the main text out of web pages by the distribution of text over their lines.
 
 Markup is turned into lines, one per block. Text in elements that never hold the article counts as
-none. A marked article is taken whole. On other pages, text lengths are summed over a sliding window of
-lines; the article lies between the point where the sums surge and the point where they dive for the
-last time within the element that holds it.
+none. Text lengths are summed over a sliding window of lines, and the longest stretch between a surge
+and a dive of the sums tells where the article is. Where it lies in a marked article, that one is taken
+whole, and others (teasers) are left out. On other pages, the article lies between the surge and the
+last dive within the element that holds the stretch.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from cardlane.session import table_path
 #: Elements whose content is never text for readers, or never the article's.
 UNREAD = "script|style|noscript|template|svg|iframe|object|textarea|select|title"
 BESIDE = {"nav", "footer", "aside", "form", "header", "menu", "dialog", "button", "head"}
-#: Words in an element's class or id that say the same.
-BESIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?=$|[\s_-])", re.I)
+#: Names in an element's class, id or role that say the same, and parts that such a name may have
+#: besides. A name with any other part means something else: has-sidebar, share-price.
+BESIDE_WORDS = r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe"
+PLACE_WORDS = r"area|bar|block|bottom|box|buttons?|container|form|group|icons|inner|items?|left|links?|list|module|outer|page|panel|posts?|primary|right|section|secondary|signup|site|slot|top|unit|widget|wrap|wrapper|[0-9]+"
+BESIDE_NAMES = re.compile(rf"(?i)(?:(?:{PLACE_WORDS})[_-]+)*(?:{BESIDE_WORDS})(?:[_-]+(?:{BESIDE_WORDS}|{PLACE_WORDS}))*")
 #: Elements that stand within a line.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -71,8 +75,8 @@ class OpenElements:
 
 
 def page_lines(page: str) -> tuple[list[tuple[str, int, int]], bool]:
-    """Text and length of each line and the first line of the element around its block, and whether
-    the page marks its article.
+    """Text and length of each line and the first line of the element around its block (of the
+    outermost article on a page that marks any), and whether the page does.
 
     Text beside the article gives one empty line. Links add to a line's length only in a marked article.
     """
@@ -89,8 +93,11 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, int]], bool]:
         nonlocal length
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            around = [first for name, first in opened.stack[-20:] if name not in INLINE]
-            lines.append((line, length, around[-2] if len(around) > 1 else 0))
+            if marked:
+                lines.append((line, length, next(first for name, first in opened.stack if name == "article")))
+            else:
+                around = [first for name, first in opened.stack[-20:] if name not in INLINE]
+                lines.append((line, length, around[-2] if len(around) > 1 else 0))
         text.clear()
         length = 0
 
@@ -123,7 +130,7 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, int]], bool]:
         if closes or name in VOID:
             continue
         if hidden is None and name not in ("html", "body", "main", "article"):
-            if (name in BESIDE and not (name == "header" and opened.count["article"])) or any(BESIDE_NAMES.search(n.strip("\"'")) for n in NAMES.findall(tag[3])):
+            if (name in BESIDE and not (name == "header" and opened.count["article"])) or any(BESIDE_NAMES.fullmatch(own) for names in NAMES.findall(tag[3]) for own in names.strip("\"'").split()):
                 end_line()
                 lines.append(("", 0, 0))
                 hidden = len(opened.stack)
@@ -150,8 +157,6 @@ def surges(lengths: list[int], limit: int) -> list[tuple[int, int]]:
 def main_text(page: str | None) -> str:
     """The article's lines; empty if the page has no text."""
     lines, marked = page_lines(page or "")
-    if marked:
-        return "\n".join(line for line, _, _ in lines if line)
     lengths = [n for _, n, _ in lines]
     found = surges(lengths, SURGE) or surges(lengths, 1)
     if not found:
@@ -162,6 +167,8 @@ def main_text(page: str | None) -> str:
     for _, n, element in lines[start:end]:
         held[element] += n
     element = held.most_common(1)[0][0]
+    if marked:
+        return "\n".join(line for line, _, e in lines if line and e == element)
     same = [(a, b) for a, b in found if (a, b) == (start, end) or any(e == element and n for _, n, e in lines[a:b])]
     inside = {i for a, b in same for i in range(a, b)}
     full = [i for i in range(same[0][0], same[-1][1]) if lengths[i]]

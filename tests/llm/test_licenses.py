@@ -30,3 +30,9 @@ def test_changed_wordings(make_docs):
     assert got[1][0] == "mit" and 0.7 <= got[1][2] < 1 and got[2] == ("", "", 0.0)
     assert got[3] == ("apache,cc-by", "cc-by", 1.0) and got[4] == ("mit", "", 1.0)
     assert find_licenses(make_docs(rows).limit(0)).count() == 0
+
+
+def test_repeated_words_are_no_notice(make_docs):
+    rows = [(1, "of the " * 20), (2, "to any " * 11), (3, "in source and " * 30), (4, "SPDX-License-Identifier: Apache-2.0"), (5, "SPDX-License-Identifier: MIT"), (6, "It is licensed under the Apache License."), (7, "the terms of the license " * 9)]
+    got = {r.doc_id: r.labels for r in find_licenses(make_docs(rows)).collect()}
+    assert got == {1: "", 2: "", 3: "", 4: "apache", 5: "mit", 6: "apache", 7: ""}

@@ -41,3 +41,19 @@ def test_odd_rows(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p>x"), (3, "u", PAGE), (3, "u", PAGE), (4, "u", "<article>" + "<p>long text</p>" * 50_000 + "</article>")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted((str(r.page_id), r.n_chars) for r in got) == sorted([("1", 0), ("2", 0), ("None", 1), ("3", len(main_text(PAGE))), ("3", len(main_text(PAGE))), ("4", 500_000 - 50_001 + 50_000)])
+
+
+def test_only_whole_names_tell_what_stands_beside():
+    text = "Many words are written here. " * 4
+    for name in ("layout has-sidebar", "no-sidebar", "content-sidebar-wrap"):
+        assert main_text(f'<div class="{name}"><article><p>{text}</p></article><div class="sidebar left">Other</div></div>') == text.strip()
+    kept = f'<article><h2 class="share-price">Price</h2><p id="notice-of-intent">Intent</p><p>{text}</p><div class="share-buttons top">Share</div><p class="site-notice">Closed</p></article>'
+    assert main_text(kept) == f"Price\nIntent\n{text.strip()}"
+
+
+def test_the_longest_stretch_chooses_among_articles():
+    text = "Many words are written here. " * 8
+    teaser = '<article class="teaser"><h3>Next story</h3><p>Read what happened then in the town.</p></article>'
+    story = f"<article><h1>Title</h1><p>{text}</p><p>End.</p></article>"
+    assert main_text(teaser + story + teaser) == f"Title\n{text.strip()}\nEnd."
+    assert main_text(f"<article><p>{text}</p><article><p>Part of it.</p></article></article>") == f"{text.strip()}\nPart of it."
