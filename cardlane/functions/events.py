@@ -28,6 +28,9 @@ EVENT_SCHEMA = T.StructType(
 )
 EVENT_FIELDS = [f.name for f in EVENT_SCHEMA.fields]
 
+# The same with the metadata as it was sent: numbers, flags and nested objects keep their type.
+VARIANT_EVENT_SCHEMA = T.StructType([T.StructField("metadata", T.VariantType()) if f.name == "metadata" else f for f in EVENT_SCHEMA.fields])
+
 # The newer event version adds two optional fields.
 EVENT_SCHEMA_V2 = T.StructType(
     EVENT_SCHEMA.fields

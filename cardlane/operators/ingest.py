@@ -84,6 +84,7 @@ def classify(
     key: str | bytes | None = None,
     native: bool = False,
     ingested_at: Column | None = None,
+    schema: T.StructType = ev.EVENT_SCHEMA,
 ) -> DataFrame:
     """Every message with its route.
 
@@ -92,7 +93,7 @@ def classify(
     conforming rows). Valid means the payload is one complete JSON object with a non-null
     ``transaction_id``.
     """
-    parsed = parse_envelopes(envelopes)
+    parsed = parse_envelopes(envelopes, schema)
     flat = parsed.select("partition", "offset", "kafka_timestamp", "kafka_key", "well_formed", "data.*")
     return route(flat.withColumn("is_valid", F.col("transaction_id").isNotNull() & F.col("well_formed")), key, native, ingested_at)
 

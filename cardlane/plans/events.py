@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlane import settings
+from cardlane.functions.events import VARIANT_EVENT_SCHEMA, metadata_variant
 from cardlane.operators import events, ingest
+from cardlane.operators.catalog import field_catalog
 from cardlane.plans.ingest import RAW_KEY, raw_table
 from cardlane.session import job_dir, prepare
 from cardlane.sources import avro, sinks, tables
@@ -90,3 +92,18 @@ def avro_encode(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     evs = events.publishable(tables.envelopes(spark, folder)).filter(F.size("violations") == 0)
     return evs.select("partition", "offset", avro.encode(evs).alias("value"))
+
+
+def metadata_catalog(spark: SparkSession, folder: str, out: str | None = None, key=None) -> DataFrame:
+    """Which metadata fields producers really send, with their types and period.
+
+    The raw table is stored with its metadata as a semi-structured value instead of text, so that this
+    and later readers get at single fields without parsing text again.
+    """
+    prepare(spark)
+    out = out or job_dir(spark, "metadata_catalog")
+    k, native = sinks.job_key(key)
+    raw = ingest.raw_rows(ingest.classify(tables.envelopes(spark, folder), k, native, schema=VARIANT_EVENT_SCHEMA))
+    stored = ingest.dedup_raw(raw).withColumn("metadata", metadata_variant(F.col("metadata")))
+    table = sinks.write_table(stored, f"{out}/raw_transactions", ["event_date"])
+    return field_catalog(table, "metadata", ["kafka_partition", "kafka_offset"], "event_ts")
