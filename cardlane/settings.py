@@ -109,6 +109,6 @@ INGEST_GROUP = "card-ingest"
 AVRO_SCHEMA_ID = 101
 AVRO_SCHEMA_IDS = (101, 102)
 
-# Public test key the sample tables were tokenized with. Jobs fall back to it only when no key
-# is passed and CARDLANE_TOKEN_KEY is unset; it is not a secret, so it may be evaluated natively.
+# Public test key the sample tables were tokenized with. It is not a secret, so it may be evaluated
+# natively. Jobs never fall back to it.
 PUBLIC_TEST_KEY = "fixture-key-v1"

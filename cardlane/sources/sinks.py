@@ -59,8 +59,8 @@ def as_messages(df: DataFrame, key_col: str, topic: str) -> DataFrame:
 
 
 def publish(messages: DataFrame, kafka_options: dict | None, outbox_path: str | None = None) -> None:
-    """Send messages to the broker when connection options are given, else append them to an
-    outbox table that a relay publishes later."""
+    """Send messages to the broker when connection options are given, else write them as an
+    outbox table of this run, which a relay publishes later."""
     if kafka_options:
         messages.write.format("kafka").options(**kafka_options).save()
     elif outbox_path:
