@@ -6,9 +6,11 @@ a large share of all rows is reduced map-side and never lands whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlane.operators.monitor import against_preceding, every_hour
+
 FLAGGED_LABELS = ("BLOCK", "REVIEW")
 BASELINE_HOURS = 24
 
@@ -68,9 +70,7 @@ def fraud_alerts(fct: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Per hour of event time: transactions, those labelled BLOCK or REVIEW, and whether the
     flagged count rose ``threshold`` standard deviations above the preceding 24 hours.
 
-    Hours without transactions count as 0. The hourly counts are a partial aggregate; the
-    ordered window runs over the hour series, which grows with the covered time span, not
-    with the data.
+    Hours without transactions count as 0.
     """
     hour = F.floor(F.unix_seconds("event_ts") / 3600).cast("bigint")
     counts = fct.groupBy(hour.alias("h")).agg(
@@ -78,24 +78,10 @@ def fraud_alerts(fct: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.count_if(F.col("fraud_label").isin(*FLAGGED_LABELS)).alias("flagged"),
         F.count_if(F.col("fraud_label") == "BLOCK").alias("blocked"),
     )
-    # Every hour from the first to the last, built from the one-row span so the plan stays lazy.
-    hours = counts.agg(F.min("h").alias("lo"), F.max("h").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("h")
-    )
-    series = hours.join(counts, "h", "left").select(
-        "h", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("transactions", "flagged", "blocked"))
-    )
-    w = Window.orderBy("h").rowsBetween(-BASELINE_HOURS, -1)
-    stats = series.select(
+    series = every_hour(counts, ["transactions", "flagged", "blocked"])
+    stats = against_preceding(series, "flagged", BASELINE_HOURS)
+    return stats.select(
         F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"),
-        "transactions", "flagged", "blocked",
-        F.avg("flagged").over(w).alias("baseline_mean"),
-        F.stddev_samp("flagged").over(w).alias("baseline_stddev"),
-    )
-    z = F.when(
-        F.col("baseline_stddev").isNotNull() & (F.col("baseline_stddev") != 0),
-        (F.col("flagged") - F.col("baseline_mean")) / F.col("baseline_stddev"),
-    )
-    return stats.withColumn("z_score", z).withColumn(
-        "is_alert", F.coalesce(F.col("z_score") >= F.lit(threshold), F.lit(False))
+        "transactions", "flagged", "blocked", "baseline_mean", "baseline_stddev", "z_score",
+        F.coalesce(F.col("z_score") >= F.lit(threshold), F.lit(False)).alias("is_alert"),
     )

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlane import settings
 from cardlane.functions.events import event_time
 from cardlane.operators import staging
+from cardlane.operators.monitor import against_preceding, every_hour
 from cardlane.plans.ingest import ROUTING_SQL, classified_envelopes, hmac_sql
 from cardlane.session import job_dir, prepare
 from cardlane.sources import landing, sinks, tables
@@ -124,33 +125,17 @@ def _drop_partitions(spark: SparkSession, table: str, column: str, values: list)
 def volume_anomaly(spark: SparkSession, folder: str, threshold: float = 3.0, out: str | None = None, key=None) -> DataFrame:
     """Hours whose transaction count departs from the preceding 24 hours by |z| >= threshold.
 
-    Hourly counts are a partial aggregate; the hour series (one row per hour of the covered
-    span, bounded by time, not by data volume) fills empty hours with 0 and is scanned by one
-    ordered window.
+    Hours without transactions, from the first to the last with one, count as 0.
     """
     prepare(spark)
     out = out or job_dir(spark, "volume_anomaly")
-    stg = write_staging(spark, folder, out, key)
     hour = F.floor(F.unix_seconds("event_ts") / 3600).cast("bigint")
-    counts = stg.groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("txn_count")).persist()
-    bounds = counts.agg(F.min("h").alias("lo"), F.max("h").alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        counts.unpersist()
-        return spark.createDataFrame(
-            [], "hour_start timestamp, txn_count bigint, baseline_mean double, baseline_stddev double, z_score double, is_anomaly boolean"
-        )
-    hours = spark.range(bounds.lo, bounds.hi + 1).withColumnRenamed("id", "h")
-    series = hours.join(counts, "h", "left").withColumn("txn_count", F.coalesce("txn_count", F.lit(0)).cast("bigint"))
-    w = Window.orderBy("h").rowsBetween(-24, -1)
-    stats = series.select(
-        F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"),
-        "txn_count",
-        F.avg("txn_count").over(w).alias("baseline_mean"),
-        F.stddev_samp("txn_count").over(w).alias("baseline_stddev"),
+    counts = write_staging(spark, folder, out, key).groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("txn_count"))
+    stats = against_preceding(every_hour(counts, ["txn_count"]), "txn_count")
+    return stats.select(
+        F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"), "txn_count", "baseline_mean", "baseline_stddev", "z_score",
+        F.coalesce(F.abs("z_score") >= F.lit(threshold), F.lit(False)).alias("is_anomaly"),
     )
-    z = F.when(F.col("baseline_stddev").isNotNull() & (F.col("baseline_stddev") != 0),
-               (F.col("txn_count") - F.col("baseline_mean")) / F.col("baseline_stddev"))
-    return stats.withColumn("z_score", z).withColumn("is_anomaly", F.coalesce(F.abs(F.col("z_score")) >= F.lit(threshold), F.lit(False)))
 
 
 def _sql(name: str) -> str:
