@@ -180,6 +180,7 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
     ).first()
     block_t = float(q.q[0]) if block_share > 0 and q.q else settings.BLOCK_THRESHOLD
     review_t = float(q.q[1]) if flag_share > 0 and q.q else settings.REVIEW_THRESHOLD
+    block_t = max(block_t, review_t)  # where the rules block nothing yet, their old limit may be the lower one
     rows = [(f"weight:{n}", float(c), float(k), int(counts.n or 0)) for n, c, k in zip(names, current, calibrated)]
     rows += [
         ("threshold:review", settings.REVIEW_THRESHOLD, review_t, int(counts.n or 0)),
