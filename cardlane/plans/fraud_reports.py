@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlane.operators import reports
+from cardlane.operators import attacks, reports
 from cardlane.plans.fraud import STAGED_SCORES_SQL, fct_frame
+from cardlane.plans.staging import STAGING_SQL, write_staging
 from cardlane.session import job_dir, prepare
 
 
@@ -34,6 +35,35 @@ def hourly_fraud_alerts(spark: SparkSession, folder: str, threshold: float = 3.0
     return reports.fraud_alerts(fct_frame(spark, folder, job_dir(spark, "hourly_fraud_alerts"), key), threshold)
 
 
+def card_testing_attacks(spark: SparkSession, folder: str, out: str | None = None, key=None) -> DataFrame:
+    """Attacks in which many accounts send tiny authorisations to one merchant within minutes, and the
+    large payments of these accounts in the day after. Online payments come from the gateway's files."""
+    prepare(spark)
+    out = out or job_dir(spark, "card_testing_attacks")
+    return attacks.card_testing(write_staging(spark, folder, out, key, feeds=("landing_files", "gateway_files")))
+
+
+# Card-testing attacks in DuckDB SQL over envelopes, landing_files and gateway_files.
+CARD_TESTING_ATTACKS_SQL = STAGING_SQL.replace("FROM landing_files", """FROM (
+        SELECT path, landed_at, body FROM landing_files UNION ALL SELECT path, landed_at, body FROM gateway_files)""") + """
+, authorised AS (
+    SELECT * FROM stg WHERE upper(trim(event_type)) = 'AUTHORIZATION' AND account_id_token <> ''
+), tries AS (
+    SELECT *, coalesce(event_ts - lag(event_ts) OVER (PARTITION BY merchant_id ORDER BY event_ts) > INTERVAL 300 SECONDS, true) AS begins
+    FROM authorised WHERE amount_cents BETWEEN 0 AND 200
+), series AS (
+    SELECT *, max(event_ts) FILTER (WHERE begins) OVER (PARTITION BY merchant_id ORDER BY event_ts) AS attack_start FROM tries
+), accounts AS (
+    SELECT merchant_id, attack_start, account_id_token, count(*) AS tries, max(event_ts) AS last_try,
+           count(*) OVER (PARTITION BY merchant_id, attack_start) AS attack_accounts
+    FROM series GROUP BY merchant_id, attack_start, account_id_token
+)
+SELECT merchant_id, attack_start, account_id_token, attack_accounts, tries,
+       (SELECT count(*) FROM authorised p WHERE p.account_id_token = a.account_id_token AND p.amount_cents >= 50000
+        AND p.event_ts > a.last_try AND p.event_ts <= a.last_try + INTERVAL 24 HOURS) AS large_payments
+FROM accounts a WHERE attack_accounts >= 5
+"""
+
 # Merchant risk profile over the staged and scored transactions in DuckDB SQL.
 MERCHANT_RISK_PROFILE_SQL = STAGED_SCORES_SQL + """
 SELECT merchant_id, count(*) AS transactions,

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlane.functions.events import event_time
+from cardlane.operators import drift
 from cardlane.operators import model as fraud_model
-from cardlane.plans.fraud import SCORE_COLUMNS, score, scored_transactions
+from cardlane.plans.fraud import RAW_SCORES_SQL, SCORE_COLUMNS, score, scored_transactions
 from cardlane.session import job_dir, prepare
 from cardlane.sources import sinks, tables
 
@@ -90,3 +91,33 @@ def calibrate_rule_weights(spark: SparkSession, folder: str, out: str | None = N
     prepare(spark)
     out = out or job_dir(spark, "calibrate_rule_weights")
     return fraud_model.calibrate(_scores(spark, folder, out, key), _labels(spark, folder))
+
+
+def feature_drift(spark: SparkSession, folder: str, trained_until: str = HOLDOUT_FROM, out: str | None = None, key=None) -> DataFrame:
+    """Weekly drift of the model's inputs from its training period, to know when to retrain it."""
+    prepare(spark)
+    out = out or job_dir(spark, "feature_drift")
+    return drift.feature_drift(_scores(spark, folder, out, key), event_time(F.lit(trained_until)))
+
+
+# Drift per model feature and week in DuckDB SQL.
+FEATURE_DRIFT_SQL = RAW_SCORES_SQL + """
+, inputs AS (
+    SELECT CASE WHEN event_ts >= TIMESTAMP '2026-01-15' THEN date_trunc('week', event_ts)::DATE END AS week_start,
+           unnest(['amount_cents', 'is_high_risk_amount', 'is_cross_border', 'is_night_transaction', 'mcc_risk_score', 'days_since_last_txn', 'is_new_merchant']) AS feature,
+           coalesce(unnest([amount_cents::DOUBLE, is_high_risk_amount::INT, is_cross_border::INT, is_night_transaction::INT, mcc_risk_score, days_since_last_txn, is_new_merchant::INT]), 0) AS value
+    FROM labelled
+), sorted AS (
+    SELECT feature, list(value ORDER BY value) AS v FROM inputs WHERE week_start IS NULL GROUP BY feature
+), binned AS (
+    SELECT i.feature, week_start, len([k for k in range(1, 10) if v[k * len(v) // 10 + 1] < value]) AS bin
+    FROM inputs i LEFT JOIN sorted s ON s.feature = i.feature
+), shares AS (
+    SELECT feature, week_start, n, b.bin, greatest(len([x for x in bins if x = b.bin]) / n, 0.0001) AS share
+    FROM (SELECT feature, week_start, count(*) AS n, list(bin) AS bins FROM binned GROUP BY ALL), range(10) b(bin)
+)
+SELECT w.feature, w.week_start, any_value(w.n), sum((w.share - t.share) * ln(w.share / t.share)) AS psi, coalesce(psi >= 0.2, false)
+FROM shares w LEFT JOIN shares t ON t.feature = w.feature AND t.bin = w.bin AND t.week_start IS NULL
+WHERE w.week_start IS NOT NULL
+GROUP BY w.feature, w.week_start
+"""

@@ -43,18 +43,18 @@ def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return landing.rejects(exploded, landing.record_rows(exploded)).select(*landing.REJECT_COLUMNS)
 
 
-def candidates(spark: SparkSession, folder: str, key=None) -> DataFrame:
-    """Every staging candidate: conforming broker messages and loaded landing records."""
+def candidates(spark: SparkSession, folder: str, key=None, feeds: tuple[str, ...] = ("landing_files",)) -> DataFrame:
+    """Every staging candidate: conforming broker messages and loaded records of the file feeds."""
     routed = classified_envelopes(spark, folder, key)
     stream = staging.stream_candidates(routed.filter("is_conforming"))
-    exploded = landing.explode_files(landing.file_versions(tables.landing_files(spark, folder)))
+    exploded = landing.explode_files(landing.file_versions(tables.landing_files(spark, folder, feeds)))
     files = staging.file_candidates(landing.loaded_rows(landing.record_rows(exploded)))
     return stream.unionByName(files)
 
 
-def write_staging(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
+def write_staging(spark: SparkSession, folder: str, out: str, key=None, feeds: tuple[str, ...] = ("landing_files",)) -> DataFrame:
     """Build the staging table and write it to ``stg_transactions`` in ``out``, by event_date."""
-    table = staging.staging(candidates(spark, folder, key))
+    table = staging.staging(candidates(spark, folder, key, feeds))
     return sinks.write_table(table, f"{out}/stg_transactions", ["event_date"]).select(*staging.STG_COLUMNS)
 
 

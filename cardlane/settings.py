@@ -65,6 +65,15 @@ RULE_MODEL_VERSION = "rule_based_v1"
 VELOCITY_WINDOW_SECONDS = 300
 HIGH_VELOCITY_COUNT = 5
 
+# Card testing: tries of at most this amount, the longest pause between two of one series, and the
+# accounts that make a series an attack.
+CARD_TEST_MAX_CENTS = 200
+CARD_TEST_GAP_SECONDS = 300
+CARD_TEST_MIN_ACCOUNTS = 5
+
+# Population stability index from which a model feature counts as drifted.
+DRIFT_LIMIT = 0.2
+
 # Raw table rules: columns that must be present, and maximum lengths in characters.
 REQUIRED_COLUMNS = ["event_ts", "amount_cents", "currency", "merchant_id", "merchant_category_code", "event_type"]
 MAX_LENGTHS: dict[str, int] = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ def envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read(spark, folder, "envelopes", ENVELOPE_COLUMNS))
 
 
-def landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing-file notifications: path, landed_at and the whole body."""
-    return spread(read(spark, folder, "landing_files", ["path", "landed_at", "body"]))
+def landing_files(spark: SparkSession, folder: str, feeds: tuple[str, ...] = ("landing_files",)) -> DataFrame:
+    """Landing-file notifications of one or more feeds: path, landed_at and the whole body."""
+    files = [read(spark, folder, feed, ["path", "landed_at", "body"]) for feed in feeds]
+    return spread(reduce(DataFrame.unionByName, files))
 
 
 def clean_country(col):
