@@ -13,7 +13,7 @@ from cardlane.operators import data_tests as checks
 from cardlane.operators import ingest, rings
 from cardlane.operators.signals import broadcast_if_small
 from cardlane.operators.staging import STG_COLUMNS
-from cardlane.plans.staging import STAGING_SQL, write_staging
+from cardlane.plans.staging import STAGING_SQL, current_transactions, write_staging
 from cardlane.session import job_dir, prepare
 from cardlane.sources import sinks, tables
 
@@ -68,7 +68,7 @@ def device_rings(spark: SparkSession, folder: str, out: str | None = None, key=N
     """Rings of accounts that used the same devices, directly or through other accounts."""
     prepare(spark)
     out = out or job_dir(spark, "device_rings")
-    return rings.device_rings(write_staging(spark, folder, out, key), f"{out}/rings")
+    return rings.device_rings(current_transactions(spark, folder, out, key), f"{out}/rings")
 
 
 def trace_reversals(stg: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def trace_reversals(stg: DataFrame) -> DataFrame:
 def dispute_links(spark: SparkSession, folder: str, out: str | None = None, key=None) -> DataFrame:
     """Trace each refund and chargeback to the transaction it reverses."""
     prepare(spark)
-    return trace_reversals(write_staging(spark, folder, out or job_dir(spark, "dispute_links"), key))
+    return trace_reversals(current_transactions(spark, folder, out or job_dir(spark, "dispute_links"), key))
 
 
 def calibrated_risks(stg: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def mcc_risk_calibration(spark: SparkSession, folder: str, out: str | None = Non
     """
     prepare(spark)
     out = out or job_dir(spark, "mcc_risk_calibration")
-    report = sinks.write_table(calibrated_risks(write_staging(spark, folder, out, key)), f"{out}/report")
+    report = sinks.write_table(calibrated_risks(current_transactions(spark, folder, out, key)), f"{out}/report")
     sinks.write_table(report.select("mcc_category", F.col("calibrated_risk_score").alias("risk_score")), f"{out}/category_risks")
     return report
 

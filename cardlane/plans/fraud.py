@@ -12,9 +12,10 @@ from cardlane.operators import ingest, scoring, signals
 from cardlane.operators.staging import STG_COLUMNS
 from cardlane import settings
 from cardlane.plans.ingest import ROUTING_SQL, classified_envelopes, hmac_sql
-from cardlane.plans.staging import STAGING_SQL, write_staging
+from cardlane.plans.staging import STAGING_SQL, current_transactions, write_staging
 from cardlane.session import job_dir, prepare
 from cardlane.sources import sinks, tables
+from cardlane.sources.dated import DatedTable
 
 log = logging.getLogger(__name__)
 
@@ -150,6 +151,12 @@ def fct_frame(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame
     return scoring.with_rule_score(scoring.with_features(signals.with_signals(stg, accounts, merchants), category_risks(spark))).select(*FCT_COLUMNS)
 
 
+def current_facts(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
+    """Fact rows for a report: the stored table if the session's settings name one, else built here."""
+    table = DatedTable.configured(spark)
+    return table.read(spark).select(*FCT_COLUMNS) if table else fct_frame(spark, folder, out, key)
+
+
 def write_fct(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
     return sinks.write_table(fct_frame(spark, folder, out, key), f"{out}/fct_transactions", ["event_date"]).select(*FCT_COLUMNS)
 
@@ -168,7 +175,7 @@ def _usd(col: str = "amount_dollars"):
 def monthly_compliance(spark: SparkSession, folder: str, key=None) -> DataFrame:
     """Per calendar month: transactions, distinct cardholders, US-dollar volume, dispute rate."""
     prepare(spark)
-    stg = write_staging(spark, folder, job_dir(spark, "monthly_compliance"), key)
+    stg = current_transactions(spark, folder, job_dir(spark, "monthly_compliance"), key)
     month = F.trunc(F.to_date(F.col("event_ts")), "month").alias("event_month")
     holder = F.when(F.col("account_id_token") != "", F.col("account_id_token"))
     chargeback = F.upper(F.trim(F.col("event_type"))) == "CHARGEBACK"
@@ -187,7 +194,7 @@ def monthly_compliance(spark: SparkSession, folder: str, key=None) -> DataFrame:
 def executive_kpis(spark: SparkSession, folder: str, key=None) -> DataFrame:
     """Per event date: transactions, active accounts, US-dollar volume, average ticket, block rate."""
     prepare(spark)
-    fct = fct_frame(spark, folder, job_dir(spark, "executive_kpis"), key)
+    fct = current_facts(spark, folder, job_dir(spark, "executive_kpis"), key)
     holder = F.when(F.col("account_id_token") != "", F.col("account_id_token"))
     agg = fct.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -212,7 +219,7 @@ def monthly_cardholders_approx(spark: SparkSession, folder: str, rsd: float = 0.
     cost does not depend on how many cardholders there are; ``rsd`` is its relative error.
     """
     prepare(spark)
-    stg = write_staging(spark, folder, job_dir(spark, "monthly_cardholders_approx"), key)
+    stg = current_transactions(spark, folder, job_dir(spark, "monthly_cardholders_approx"), key)
     month = F.trunc(F.to_date(F.col("event_ts")), "month").alias("event_month")
     holder = F.when(F.col("account_id_token") != "", F.col("account_id_token"))
     return stg.groupBy(month).agg(

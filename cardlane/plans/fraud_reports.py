@@ -1,7 +1,7 @@
 """Fraud report jobs over the fact table: merchant risk, account velocity and hourly fraud alerts.
 
-Each job builds the fact rows (staging, signals, rule scores) of a folder of source tables and
-aggregates them with the operators of ``cardlane.operators.reports``.
+Each job takes the stored fact table, or builds the fact rows (staging, signals, rule scores) of a folder
+of source tables, and aggregates them with the operators of ``cardlane.operators.reports``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlane.operators import attacks, reports
-from cardlane.plans.fraud import STAGED_SCORES_SQL, fct_frame
+from cardlane.plans.fraud import STAGED_SCORES_SQL, current_facts
 from cardlane.plans.staging import STAGING_SQL, write_staging
 from cardlane.session import job_dir, prepare
 
@@ -18,21 +18,21 @@ def merchant_risk_profile(spark: SparkSession, folder: str, key=None) -> DataFra
     """Per merchant: volume, cardholders, cross-border and chargeback shares, mean fraud score,
     blocked and review counts, for merchant monitoring."""
     prepare(spark)
-    return reports.merchant_risk(fct_frame(spark, folder, job_dir(spark, "merchant_risk_profile"), key))
+    return reports.merchant_risk(current_facts(spark, folder, job_dir(spark, "merchant_risk_profile"), key))
 
 
 def account_velocity_report(spark: SparkSession, folder: str, key=None) -> DataFrame:
     """Accounts whose five-minute velocity reached the suspicious count, with their windows and
     amounts, for analyst review."""
     prepare(spark)
-    return reports.velocity_accounts(fct_frame(spark, folder, job_dir(spark, "account_velocity_report"), key))
+    return reports.velocity_accounts(current_facts(spark, folder, job_dir(spark, "account_velocity_report"), key))
 
 
 def hourly_fraud_alerts(spark: SparkSession, folder: str, threshold: float = 3.0, key=None) -> DataFrame:
     """Hours whose BLOCK and REVIEW count rose ``threshold`` standard deviations above the
     preceding 24 hours, to alert on fraud bursts."""
     prepare(spark)
-    return reports.fraud_alerts(fct_frame(spark, folder, job_dir(spark, "hourly_fraud_alerts"), key), threshold)
+    return reports.fraud_alerts(current_facts(spark, folder, job_dir(spark, "hourly_fraud_alerts"), key), threshold)
 
 
 def card_testing_attacks(spark: SparkSession, folder: str, out: str | None = None, key=None) -> DataFrame:

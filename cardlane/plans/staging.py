@@ -15,6 +15,7 @@ from cardlane.operators.monitor import against_preceding, every_hour
 from cardlane.plans.ingest import ROUTING_SQL, classified_envelopes, hmac_sql
 from cardlane.session import job_dir, prepare
 from cardlane.sources import landing, sinks, tables
+from cardlane.sources.dated import DatedTable
 from cardlane.streaming.batches import read_batches
 from cardlane.streaming.landing import LandingLoader
 
@@ -58,6 +59,13 @@ def write_staging(spark: SparkSession, folder: str, out: str, key=None, feeds: t
     return sinks.write_table(table, f"{out}/stg_transactions", ["event_date"]).select(*staging.STG_COLUMNS)
 
 
+def current_transactions(spark: SparkSession, folder: str, out: str, key=None) -> DataFrame:
+    """Staged rows for a report: those of the stored fact table if the session's settings name one,
+    else of a staging table built here."""
+    table = DatedTable.configured(spark)
+    return table.read(spark).select(*staging.STG_COLUMNS) if table else write_staging(spark, folder, out, key)
+
+
 def stg_transactions(spark: SparkSession, folder: str, out: str | None = None, key=None) -> DataFrame:
     """Staging layer: one current row per transaction from the stream and the file feed."""
     prepare(spark)
@@ -130,7 +138,7 @@ def volume_anomaly(spark: SparkSession, folder: str, threshold: float = 3.0, out
     prepare(spark)
     out = out or job_dir(spark, "volume_anomaly")
     hour = F.floor(F.unix_seconds("event_ts") / 3600).cast("bigint")
-    counts = write_staging(spark, folder, out, key).groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("txn_count"))
+    counts = current_transactions(spark, folder, out, key).groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("txn_count"))
     stats = against_preceding(every_hour(counts, ["txn_count"]), "txn_count")
     return stats.select(
         F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"), "txn_count", "baseline_mean", "baseline_stddev", "z_score",

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "table_version"
+#: Session setting with the path of a stored fact table, which reports then read instead of building one.
+FACT_TABLE_CONF = "spark.cardlane.factTablePath"
 
 
 class DatedTable:
@@ -22,6 +24,12 @@ class DatedTable:
     def __init__(self, path: str):
         self.path = path
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> DatedTable | None:
+        """The fact table that the session's settings name, if any."""
+        path = spark.conf.get(FACT_TABLE_CONF, None)
+        return cls(path) if path else None
+
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, of which there may be none."""
         rows.limit(0).write.parquet(f"{self.path}/columns")
