@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlane.llm.storage import documents
-from cardlane.llm.text import ByteHasher, mix
+from cardlane.llm.text import ByteHasher, mix, windows
 from cardlane.session import table_path
 
 #: Words inserted, dropped or replaced, per word of the item.
 MAX_EDIT_SHARE = 0.15
-#: Shorter items say too little to tell a leak from chance.
-MIN_ITEM_WORDS = 8
+#: Shorter items are found only where all their words stand unchanged: with edits, chance would find them.
+MIN_EDITED_WORDS = 8
+#: Documents are dropped for items from this length on. Anyone may write fewer equal words.
+MIN_DROPPED_WORDS = 5
 #: Places sampled of an embedding, and independent embeddings. An item with a tenth of its words
 #: changed is found with a probability of over 0.95.
 SAMPLED, REPEATS = 4, 16
@@ -123,13 +125,18 @@ class ItemFinder:
         self.maybe[self.vocabulary & np.uint64((1 << 20) - 1)] = True
         self.items = [self.symbols(w) for w in words]
         self.different = [set(w.tolist()) for w in self.items]
-        usable = sorted((len(w), i) for i, w in enumerate(words) if len(w) >= MIN_ITEM_WORDS)
+        usable = sorted((len(w), i) for i, w in enumerate(words) if len(w) >= MIN_EDITED_WORDS)
         groups = []
         while usable:
             groups.append([i for n, i in usable if 4 * n <= 5 * usable[0][0]])
             usable = usable[len(groups[-1]) :]
         self.walks = Walks(len(self.vocabulary), max((3 * len(words[g[0]]) // 2 for g in groups), default=0))
         self.sizes = [Size([(i, self.items[i]) for i in g], self.walks) for g in groups]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, item in enumerate(self.items):
+            if 0 < len(item) < MIN_EDITED_WORDS:
+                key = int(windows(item.view(np.uint64), len(item))[0])
+                self.short.setdefault(len(item), {}).setdefault(key, []).append(i)
 
     def symbols(self, words: np.ndarray) -> np.ndarray:
         """Numbers of words from 1; 0 for those in no item."""
@@ -147,21 +154,24 @@ class ItemFinder:
         Texts are searched as one, with gaps between them that no item can bridge.
         """
         best: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
-        if not self.sizes:
+        if not self.sizes and not self.short:
             return [[] for _ in texts]
         gap = np.zeros(2 * max(len(w) for w in self.items), np.int64)
         parts = [self.symbols(self.hasher.words((t or "").encode())) for t in texts]
         line = np.concatenate([gap, *[x for p in parts for x in (p, gap)]])
         starts = np.cumsum([len(gap), *[len(p) + len(gap) for p in parts]])[:-1]
         places = [(start, start + len(p)) for start, p in zip(starts.tolist(), parts)]
+        for text, i, at in self.whole(line, starts):
+            best[text][i] = (0, at, len(self.items[i]))
         known = np.concatenate([[0], np.cumsum(line > 0)])
-        windows = [size.windows(known, places) for size in self.sizes]
+        begins = [size.windows(known, places) for size in self.sizes]
         found = [np.empty((0, 2), np.int64)]
         for r in range(REPEATS):
             moves = self.walks.over(line, r)
-            found += [size.candidates(line, moves, begin, r) for size, begin in zip(self.sizes, windows)]
+            found += [size.candidates(line, moves, begin, r) for size, begin in zip(self.sizes, begins)]
         pairs = np.unique(np.concatenate(found), axis=0)
-        of = np.maximum(np.searchsorted(starts, pairs[:, 1] + self.sizes[0].window // 2, "right") - 1, 0)
+        middle = self.sizes[0].window // 2 if self.sizes else 0
+        of = np.maximum(np.searchsorted(starts, pairs[:, 1] + middle, "right") - 1, 0)
         for (i, begin), text in zip(pairs.tolist(), of.tolist()):
             item, (first, last) = self.items[i], places[text]
             allowed = int(MAX_EDIT_SHARE * len(item))
@@ -178,6 +188,17 @@ class ItemFinder:
                 best[text][i] = min(least, (edits, low - first + start, end - start))
         return [[{"item_id": self.ids[i], "first_word": at, "n_words": n, "edits": edits} for i, (edits, at, n) in sorted(b.items())] for b in best]
 
+    def whole(self, line: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, item and first place in the text of each short item, word for word."""
+        for size, items in self.short.items():
+            own = windows(line.view(np.uint64), size)
+            at = np.flatnonzero(np.isin(own, np.array(list(items), np.uint64)))
+            text = np.searchsorted(starts, at, "right") - 1
+            _, first = np.unique(np.stack([text.astype(np.uint64), own[at]]), axis=1, return_index=True)
+            for t, place in zip(text[first].tolist(), at[first].tolist()):
+                for i in items[int(own[place])]:
+                    yield t, i, place - int(starts[t])
+
 
 def items_in(text, items: list[tuple[int | None, str]]):
     """Column with the items found in a text column."""
@@ -207,15 +228,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and item in it: doc_id, item_id, first_word, n_words, edits.
 
     Words are runs of letters and digits, in any case. Texts and items that are null or empty hold
-    and match nothing; repeated rows are reported each.
+    and match nothing; repeated rows are reported each. Items of under eight words are found unchanged only.
     """
     found = docs.select("doc_id", F.explode(found_items(F.col("text"), benchmark)).alias("f"))
     return found.select("doc_id", "f.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold an item."""
-    return docs.where(F.size(found_items(F.col("text"), benchmark)) == 0)
+    """``docs`` without those that hold an item; matches of fewer than five words don't count."""
+    return docs.where(~F.exists(found_items(F.col("text"), benchmark), lambda f: f.n_words >= MIN_DROPPED_WORDS))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,3 +62,20 @@ def test_exact_and_edited_items_are_found(spark, make_docs, odd_texts):
     assert [(x.doc_id, x.item_id) for x in decontamination.find_leaks(odd, benchmark).collect()] == [(9, None)]
     assert decontamination.find_leaks(odd, benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(odd.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark, make_docs):
+    items = ["Who was it?", "who WAS it", "one", "a b c d e", "one two three four five six seven"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEM_SCHEMA)
+    texts = ["he asked who was it, who was it", "who it was", "a, b c. d e", "one two three four five six", "one two three four five six seven", "a b c d", "d e"]
+    docs = make_docs(list(enumerate(texts)))
+
+    def plain(item, text):
+        words = lambda t: "".join(c if c.isalnum() else " " for c in t.lower()).split()
+        item, text = words(item), words(text)
+        return next((i for i in range(len(text)) if text[i : i + len(item)] == item), None)
+
+    places = {(d, i): plain(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    want = {(*k, at, 0) for k, at in places.items() if at is not None}
+    assert {(x.doc_id, x.item_id, x.first_word, x.edits) for x in decontamination.find_leaks(docs, benchmark).collect()} == want
+    assert {x.doc_id for x in decontamination.drop_leaks(docs, benchmark).collect()} == {0, 1, 3, 5, 6}
