@@ -43,3 +43,20 @@ def test_unruled_addresses_are_told_apart(spark):
 def test_without_examples(spark):
     assert judged(spark, ["http://a.org/", None])[0].verdict == "allow"
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_models_use_long_contexts_and_hold_hosts_out(spark):
+    r = random.Random(2)
+    # Both kinds have the same letters and pairs of letters; only the order of longer parts tells them apart.
+    good, bad = ["abcab", "bcabc"], ["acbac", "cbacb"]
+    host = lambda parts: "".join(r.choice(parts) for _ in range(4)) + str(r.randrange(1000))
+    rules = [("com", "/", "allow"), ("biz", "/", "block")]
+    urls = [f"http://{host(good)}.com/" for _ in range(300)] + [f"http://{host(bad)}.biz/" for _ in range(300)]
+    urls += [f"http://{host(good)}.org/" for _ in range(50)] + [f"http://{host(bad)}.org/" for _ in range(50)] + ["http://x.org/" + "long/" * 40_000]
+    got = judged(spark, urls, rules=rules)
+    assert len(got) == len(urls)
+    assert sum(got[i].verdict == ("allow" if i < 650 else "block") for i in range(600, 700)) >= 95
+    held = [r for r in got.values() if r.held_out]
+    assert 60 < len(held) < 200 and all(r.rule for r in held)
+    split = (min(r.score for r in held if r.verdict == "allow"), max(r.score for r in held if r.verdict == "block"))
+    assert split[0] > split[1]
