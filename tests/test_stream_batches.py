@@ -4,8 +4,10 @@ import datetime as dt
 
 
 from cardlane import settings
+from cardlane.operators import scoring as rules
 from cardlane.session import job_dir
 from cardlane.streaming import batches, monitors
+from cardlane.streaming.scoring import named_in
 
 MESSAGES = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 NOTES = "path string, landed_at timestamp, body string"
@@ -25,3 +27,18 @@ def test_a_query_gets_as_many_partitions_as_a_batch_fills(spark):
     finally:
         spark.conf.set(name, before)
     assert [r.dead_letters for r in monitors.throughput(spark, f"{root}/out").collect()] == [1]
+
+
+def test_a_batch_takes_the_dimension_rows_that_it_names(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("x",)], "account_id_token string")
+    accounts = spark.createDataFrame([("a", "US"), ("b", "DE")], "account_id_token string, card_country string")
+    assert [tuple(r) for r in named_in(rows, accounts, "account_id_token").collect()] == [("a", "US")]
+    assert named_in(rows, None, "account_id_token") is None
+
+
+def test_the_summary_reads_what_the_batch_wrote(spark):
+    path = job_dir(spark, "stream-summary")
+    scored = spark.createDataFrame([("BLOCK", 1.0), ("ALLOW", 0.5)], "fraud_label string, fraud_score double")
+    batches.write_batch(scored.limit(1), path, 0)
+    batches.write_batch(scored, path, 1)
+    assert rules.summary(batches.read_batch(spark, path, 1, scored.schema)).first().total_transactions == 2
