@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlane import settings
 from cardlane.operators import ingest
 from cardlane.sources.sinks import job_key
-from cardlane.streaming.batches import read_batches, spread_batch, write_batch
+from cardlane.streaming.batches import LOAD_ID, read_batches, spread_batch, start_query, write_batch
 
 HORIZON_SECONDS = 600
 ARRIVAL_HOUR = "arrival_hour"
+KNOWN_COLUMNS = f"transaction_id string, kafka_timestamp timestamp, {ARRIVAL_HOUR} bigint, {LOAD_ID} bigint"
 
 
 def hour_number(seconds: F.Column) -> F.Column:
@@ -48,9 +48,10 @@ class DedupBatchWriter:
             around = F.sequence(hour_number(arrived - self.seconds), hour_number(arrived + self.seconds))
             # A trigger takes a bounded number of messages, so the hours around them are few.
             hours = [r.hour for r in rows.select(F.explode(around).alias("hour")).distinct().collect()]
-            earlier = read_batches(rows.sparkSession, self.path, before=batch_id) if hours else None
+            folders = [f"{ARRIVAL_HOUR}={hour}" for hour in hours]
+            earlier = read_batches(rows.sparkSession, self.path, KNOWN_COLUMNS, batch_id, folders) if hours else None
             if earlier is not None:
-                known = earlier.where(F.col(ARRIVAL_HOUR).isin(hours)).select("transaction_id", F.unix_micros("kafka_timestamp").alias("known_at"))
+                known = earlier.select("transaction_id", F.unix_micros("kafka_timestamp").alias("known_at"))
                 apart = F.abs(F.unix_micros("kafka_timestamp") - F.col("known_at"))
                 same = (F.col("r.transaction_id") == F.col("k.transaction_id")) & (apart <= self.seconds * 1_000_000)
                 fresh = rows.alias("r").join(known.alias("k"), same, "left_anti")
@@ -75,8 +76,8 @@ class TransactionDedupWriter(DedupBatchWriter):
 
 def start(envelopes: DataFrame, out: str, checkpoint: str, key=None, seconds: int = HORIZON_SECONDS, trigger: dict | None = None):
     """Conforming transactions, deduplicated within the horizon, as a Parquet table at ``out``."""
-    writer = envelopes.writeStream.foreachBatch(TransactionDedupWriter(out, key, seconds)).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": settings.TRIGGER_INTERVAL})).start()
+    writer = envelopes.writeStream.foreachBatch(TransactionDedupWriter(out, key, seconds))
+    return start_query(writer, envelopes.sparkSession, checkpoint, trigger)
 
 
 def read(spark: SparkSession, out: str) -> DataFrame:

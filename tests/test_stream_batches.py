@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from cardlane import settings
 from cardlane.operators import scoring as rules
 from cardlane.session import job_dir
 from cardlane.streaming import batches, monitors
+from cardlane.streaming.dedup import ARRIVAL_HOUR
 from cardlane.streaming.scoring import named_in
 
 MESSAGES = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -29,6 +31,16 @@ def test_a_query_gets_as_many_partitions_as_a_batch_fills(spark):
     assert [r.dead_letters for r in monitors.throughput(spark, f"{root}/out").collect()] == [1]
 
 
+def test_only_named_folders_are_read(spark):
+    path = job_dir(spark, "stream-folders")
+    for batch, hour in enumerate((7, 8, 9)):
+        batches.write_batch(spark.range(hour, hour + 1).withColumn(ARRIVAL_HOUR, F.lit(hour)), path, batch, [ARRIVAL_HOUR])
+    found = batches.read_batches(spark, path, before=2, folders=[f"{ARRIVAL_HOUR}={h}" for h in (6, 8, 9)])
+    assert {f.split("/")[-3] for f in found.inputFiles()} == {f"{ARRIVAL_HOUR}=8", f"{ARRIVAL_HOUR}=9"}
+    assert [r.id for r in found.collect()] == [8]
+    assert batches.read_batches(spark, path, folders=[f"{ARRIVAL_HOUR}=6"]) is None
+
+
 def test_a_batch_takes_the_dimension_rows_that_it_names(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("x",)], "account_id_token string")
     accounts = spark.createDataFrame([("a", "US"), ("b", "DE")], "account_id_token string, card_country string")
