@@ -1,25 +1,21 @@
 """Continuous staging: each micro-batch upserts its transactions into the staging table.
 
-Candidates from both streams (broker messages and landing files) are kept per transaction id
-by Spark's streaming aggregation: the state holds the top-ranked candidate of each id, so a
-late or corrected arrival replaces it only when it ranks higher. Each micro-batch writes the
-ids it changed to a change log keyed by batch id (a retry rewrites its own rows); the staging
-table is the change of every id that ranks highest, whichever query wrote it. Readers can compact the log into a snapshot at any
-time with ``snapshot``.
+Candidates from both streams (broker messages and landing files) are ranked as in the batch
+build. Each micro-batch appends its highest-ranking candidate of each transaction to a change log
+keyed by batch id (a retry rewrites its own rows); the staging table is the change of every id that
+ranks highest, whichever batch or query wrote it. So a late or corrected arrival replaces a row only
+when it ranks higher, and the stream keeps no state that grows with the number of transactions.
+Readers can compact the log into a snapshot at any time with ``snapshot``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardlane import settings
 from cardlane.operators import ingest, staging
 from cardlane.sources import landing
 from cardlane.sources.sinks import job_key
-from cardlane.streaming.batches import write_batch
-
-_PAYLOAD = [c for c in staging.STG_COLUMNS if c not in ("transaction_id", "arrived_at", "source")]
+from cardlane.streaming.batches import batch_tasks, start_query, write_batch
 
 
 def envelope_candidates(envelopes: DataFrame, key=None) -> DataFrame:
@@ -32,33 +28,23 @@ def notification_candidates(notifications: DataFrame) -> DataFrame:
     return staging.file_candidates(landing.loaded_rows(landing.record_rows(exploded)))
 
 
-def best_candidates(candidates: DataFrame) -> DataFrame:
-    """Streaming top-1 per transaction id in the staging rank order (a max over a struct led
-    by the rank columns, which orders exactly like the batch ranking)."""
-    rank = F.struct(
-        F.col("arrived_at"),
-        F.when(F.col("source") == "stream", 1).otherwise(0).alias("src"),
-        "kafka_partition", "kafka_offset", "source_file", "file_row_number",
-        "source", *_PAYLOAD,
-    )
-    best = candidates.groupBy("transaction_id").agg(F.max(rank).alias("b"))
-    return best.select("transaction_id", *[F.col(f"b.{c}").alias(c) for c in staging.CANDIDATE_COLUMNS if c != "transaction_id"])
-
-
 class ChangeLogWriter:
+    """``foreachBatch`` handler: the batch's highest-ranking candidate of each transaction."""
+
     def __init__(self, root: str):
         self.root = root
 
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.select(*staging.CANDIDATE_COLUMNS), f"{self.root}/changes", batch_id)
+    def __call__(self, candidates: DataFrame, batch_id: int) -> None:
+        write_batch(staging.latest_per_transaction(candidates).select(*staging.CANDIDATE_COLUMNS), f"{self.root}/changes", batch_id)
 
 
 def start(envelopes: DataFrame, notifications: DataFrame, root: str, checkpoint: str, key=None, trigger: dict | None = None):
     """One query over both streams; ``trigger`` defaults to every 10 seconds."""
-    cands = envelope_candidates(envelopes, key).unionByName(notification_candidates(notifications))
-    writer = best_candidates(cands).writeStream.outputMode("update").foreachBatch(ChangeLogWriter(root))
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": settings.TRIGGER_INTERVAL}))
-    return writer.start()
+    spark = envelopes.sparkSession
+    # A micro-batch may arrive as one file, which one task would parse alone.
+    envelopes, notifications = (df.repartition(batch_tasks(spark)) for df in (envelopes, notifications))
+    candidates = envelope_candidates(envelopes, key).unionByName(notification_candidates(notifications))
+    return start_query(candidates.writeStream.foreachBatch(ChangeLogWriter(root)), spark, checkpoint, trigger)
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cardlane import settings
 from cardlane.operators import scoring as rules
 from cardlane.session import job_dir
-from cardlane.streaming import batches, monitors
+from cardlane.streaming import batches, monitors, staging
 from cardlane.streaming.dedup import ARRIVAL_HOUR
 from cardlane.streaming.scoring import named_in
 
@@ -31,6 +31,21 @@ def test_a_query_gets_as_many_partitions_as_a_batch_fills(spark):
     assert [r.dead_letters for r in monitors.throughput(spark, f"{root}/out").collect()] == [1]
 
 
+def test_staging_keeps_no_state_of_transactions(spark):
+    root = job_dir(spark, "stream-stateless")
+    event = '{"transaction_id": "t1", "account_id": "a", "amount_cents": %d, "currency": "USD", "merchant_id": "m", "merchant_category_code": "5411", "event_type": "FEE", "event_timestamp": "2026-01-01T00:00:00Z"}'
+    rows = [(b"a", (event % cents).encode(), "t", 0, cents, dt.datetime(2026, 1, 1, 0, cents)) for cents in (3, 1, 2)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], MESSAGES).write.parquet(f"{root}/in/{i}")
+    spark.createDataFrame([], NOTES).write.parquet(f"{root}/notes")
+    envelopes = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
+    notes = spark.readStream.schema(NOTES).parquet(f"{root}/notes")
+    query = staging.start(envelopes, notes, f"{root}/out", f"{root}/checkpoint", settings.PUBLIC_TEST_KEY, {"availableNow": True})
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    assert [r.amount_cents for r in staging.current(spark, f"{root}/out").collect()] == [3]
+
+
 def test_only_named_folders_are_read(spark):
     path = job_dir(spark, "stream-folders")
     for batch, hour in enumerate((7, 8, 9)):
