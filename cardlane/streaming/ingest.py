@@ -11,7 +11,7 @@ from cardlane import settings
 from cardlane.operators import ingest
 from cardlane.sources.sinks import as_messages, job_key
 from cardlane.sources.warehouse import WarehouseTable
-from cardlane.streaming.batches import LOAD_ID, load_number, path_exists, read_batches, spread_batch, write_batch
+from cardlane.streaming.batches import LOAD_ID, load_number, path_exists, read_batches, spread_batch, start_query, write_batch
 
 
 class IngestBatchWriter:
@@ -74,8 +74,7 @@ def start(envelopes: DataFrame, root: str, checkpoint: str, key=None, trigger: d
           kafka_options: dict | None = None, warehouse: WarehouseTable | None = None):
     """Start the ingest stream; ``trigger`` defaults to one micro-batch every 10 seconds."""
     writer = envelopes.writeStream.foreachBatch(IngestBatchWriter(root, key, kafka_options, warehouse))
-    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": settings.TRIGGER_INTERVAL}))
-    return writer.start()
+    return start_query(writer, envelopes.sparkSession, checkpoint, trigger)
 
 
 def raw_table(spark: SparkSession, root: str) -> DataFrame:
