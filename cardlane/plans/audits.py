@@ -172,7 +172,9 @@ def rotate_account_tokens(spark: SparkSession, folder: str, out: str | None = No
     used = used.select(token, "new_account_id_token", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("staged_transactions", "account_rows")])
     report = sinks.write_table(used, f"{out}/tokens")
 
-    changed = broadcast_if_small(report.where("new_account_id_token is not null").select(token, "new_account_id_token"))
+    # There are as many pairs as accounts, so none of them pass through the driver for a broadcast,
+    # unless they are few.
+    changed = report.where("new_account_id_token is not null").select(token, "new_account_id_token")
     for rows, name, partitions in ((stg, "stg_transactions", ["event_date"]), (accounts, "accounts", None)):
         renewed = rows.join(changed, token, "left").withColumn(token, F.coalesce("new_account_id_token", token)).select(*rows.columns)
         sinks.write_table(renewed, f"{out}/rotated/{name}", partitions)
