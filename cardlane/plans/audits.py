@@ -11,7 +11,6 @@ from cardlane.functions import risk
 from cardlane.functions.tokens import NEXT_KEY_ENV_VAR, account_token, resolve_key
 from cardlane.operators import data_tests as checks
 from cardlane.operators import ingest, rings
-from cardlane.operators.signals import broadcast_if_small
 from cardlane.operators.staging import STG_COLUMNS
 from cardlane.plans.staging import STAGING_SQL, current_transactions, write_staging
 from cardlane.session import job_dir, prepare
