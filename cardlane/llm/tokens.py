@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import json
 import os
 from array import array
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_lowercase
 from unicodedata import is_normalized
 
 TOKENIZER = "word_bpe_49k.json"
@@ -26,15 +26,6 @@ def tokenizer_json(path: str | None = None) -> str:
 MARKS = b".,:;!?%*$#&|"
 
 
-def word_vocabulary(vocabulary: str) -> str:
-    """The tokenizer without its text clean-up and word splitting, which leave a word of lower-case
-    letters as it is but take most of the time."""
-    parts = json.loads(vocabulary)
-    steps = parts["pre_tokenizer"].get("pretokenizers", [parts["pre_tokenizer"]]) if parts["pre_tokenizer"] else []
-    parts |= {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [p for p in steps if p["type"] != "Split"]}}
-    return json.dumps(parts)
-
-
 def is_plain(word: bytes) -> bool:
     """Whether a word has lower-case letters only, in their composed form."""
     if word.isascii():
@@ -43,6 +34,23 @@ def is_plain(word: bytes) -> bool:
     return text.isalpha() and text == text.lower() and is_normalized("NFC", text)
 
 
+class Letters(dict):
+    """What a tokenizer's clean-up and word splitting make of each letter, as a table for ``str.translate``."""
+
+    def __init__(self, tokenizer) -> None:
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.keeps_ascii = all(self[ord(c)] == c for c in ascii_lowercase)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.parts(chr(code))
+        return self[code]
+
+    def parts(self, word: str) -> str:
+        """The parts of a word, one to a line."""
+        clean = self.normalizer.normalize_str(word) if self.normalizer else word
+        return "\n".join(p for p, _ in self.pre_tokenizer.pre_tokenize_str(clean)) if self.pre_tokenizer else clean
+
+
 class TextEncoder:
     """Encodes texts without special tokens; ids are little-endian unsigned 32-bit integers.
 
@@ -58,25 +66,41 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         apart, once, upper, marked, mark = self._ids(["xyzzy\n\t xyzzy", "xyzzy", "XYZZY", "xyzzy!!", "!!"])
         self.by_word = apart == once + once and marked == once + mark and upper == once
-        self.word_tokenizer = Tokenizer.from_str(word_vocabulary(vocabulary)) if self.by_word else self.tokenizer
+        # Whether a word of letters is mapped letter by letter and never holds an added token.
+        self.letters, sample = Letters(self.tokenizer), "xyzzyéß中"
+        added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_letter = self.letters.parts(sample) == sample.translate(self.letters) and not any(map(is_plain, added))
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {}
+        self.marks: dict[bytes, bytes] = {}
 
-    def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _plain_ids(self, word: bytes) -> bytes:
+        """Ids of a plain word, from the model alone: the steps before it take most of the time."""
+        text = word.decode()
+        if not (self.letters.keeps_ascii and word.isascii()):
+            text = text.translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
+
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words; what stands before closing marks only once, whatever marks follow."""
-        stems = {w: w.rstrip(MARKS) for w in words}
-        stems = {w: s if s[-1:].isalnum() or s.decode()[-1:].isalpha() else w for w, s in stems.items()}
-        parts = set(stems.values()) | {w[len(s) :] for w, s in stems.items()}
-        new = {s for s in parts if s not in self.stems}
-        plain = [s for s in new if is_plain(s)]
-        other = list(new.difference(plain))
-        self.stems.update(zip(plain, self._ids([s.decode() for s in plain], self.word_tokenizer)))
-        self.stems.update(zip(other, self._ids([s.decode() for s in other])))
-        self.known.update({w: self.stems[s] + self.stems[w[len(s) :]] for w, s in stems.items()})
+        """Encode new words; closing marks apart from what stands before them."""
+        known, marks_ids, whole = self.known, self.marks, []
+        for word in words:
+            stem = word.rstrip(MARKS).lower()  # bytes: A-Z only
+            if not (self.by_letter and is_plain(stem)):
+                whole.append(word)
+                continue
+            ids = known.get(stem) or self._plain_ids(stem)
+            if len(stem) < len(word):
+                marks = word[len(stem) :]
+                if marks not in marks_ids:
+                    marks_ids[marks] = self._ids([marks.decode()])[0]
+                ids += marks_ids[marks]
+            known[word] = ids
+        known.update(zip(whole, self._ids([w.decode() for w in whole])))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
@@ -85,8 +109,8 @@ class TextEncoder:
         words = [(t.lower() if t.isascii() and b"<" not in t else t).split() for t in texts]
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-            self.stems.clear()
-        self._learn({w for w in set().union(*words) if w not in self.known})
+            self.marks.clear()
+        self._learn(set().union(*words).difference(self.known))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 

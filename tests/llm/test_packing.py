@@ -29,6 +29,15 @@ def test_encoder_equals_the_library(tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_only_words_with_other_signs_take_every_step(tokenizer, monkeypatch):
+    encoder, whole = TextEncoder(tokenizer_json()), []
+    every_step = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: whole.extend(texts) or every_step(texts))
+    text = "The straße, naïve übermäßig 中文 words... don't 3rd words!"
+    assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(whole) == ["!", ",", "...", "3rd", "don't"]
+
+
 def test_bound_and_packing_on_small_cases():
     r = random.Random(3)
     for _ in range(300):
