@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from cardlane import settings
 from cardlane.functions import events
 from cardlane.operators import scoring as rules
+from cardlane.operators import signals
 from cardlane.session import job_dir
 from cardlane.streaming import batches, monitors, staging
 from cardlane.streaming.dedup import ARRIVAL_HOUR
-from cardlane.streaming.scoring import named_in
+from cardlane.streaming.scoring import named_in, needed_history
 
 MESSAGES = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 NOTES = "path string, landed_at timestamp, body string"
@@ -90,3 +91,24 @@ def test_the_summary_reads_what_the_batch_wrote(spark):
     batches.write_batch(scored.limit(1), path, 0)
     batches.write_batch(scored, path, 1)
     assert rules.summary(batches.read_batch(spark, path, 1, scored.schema)).first().total_transactions == 2
+
+
+def test_scoring_needs_little_of_a_long_history(spark):
+    columns = "transaction_id string, account_id_token string, event_ts timestamp, merchant_id string, amount_cents bigint, metadata string"
+    start = dt.datetime(2026, 1, 1)
+    # Made-up payments: "busy" has one a minute, "rare" one every five hours; some share a time.
+    row = lambda i, account, minute, merchant: (f"t{i:04}", account, start + dt.timedelta(minutes=minute), merchant, 100 + i, None)
+    earlier = [row(i, "busy", i // 2 * 2, f"m{i % 7}") for i in range(2000)] + [row(3000 + i, "rare", 300 * i, f"m{i}") for i in range(6)]
+    batch = [
+        row(5000, "busy", 1990, "m1"), row(5001, "busy", 1995, "m9"), row(5002, "busy", 2500, "m9"), row(5003, "rare", 1505, "m5"),
+        row(5004, "rare", 1500, "m5"), row(5005, "rare", 900, "m4"), row(5006, "new", 7, "m1"), row(5007, "", 8, "m1"),
+    ]
+    earlier, batch = spark.createDataFrame(earlier, columns), spark.createDataFrame(batch, columns)
+    needed = needed_history(earlier, batch, settings.VELOCITY_WINDOW_SECONDS)
+    assert needed.count() < 30
+
+    def history(past):
+        found = signals.with_signals(batch.unionByName(past, allowMissingColumns=True), None, None).filter("transaction_id >= 't5'")
+        return sorted(map(tuple, found.select("transaction_id", "previous_txn_timestamp", "is_new_merchant", "velocity_5min", "velocity_amount_5min").collect()))
+
+    assert history(needed) == history(earlier)
